@@ -1,0 +1,62 @@
+"""A table kept as numbered snapshots, for merges and idempotent batches.
+
+Plain Parquet cannot be rewritten in place while it is being read, so a merge
+writes the new state as the next snapshot folder and then appends one row to
+the table's commit log. Readers use the highest committed snapshot; a folder
+left behind by a failed merge is never committed and is overwritten by the
+next attempt. The log also records which batches went into the table, so a
+batch that is merged again, as after a restart, changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+LOG_SCHEMA = "version bigint, batch string"
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    @property
+    def _log_path(self) -> str:
+        return f"{self.path}/_commits"
+
+    def _data_path(self, version: int) -> str:
+        return f"{self.path}/data/v={version:012d}"
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path)
+        except AnalysisException:
+            return None
+
+    def version(self) -> int | None:
+        """The highest committed snapshot, None for a table never written."""
+        log = self._log()
+        if log is None:
+            return None
+        return log.agg(F.max("version")).head()[0]
+
+    def has_batch(self, batch: str) -> bool:
+        log = self._log()
+        return log is not None and not log.filter(F.col("batch") == batch).isEmpty()
+
+    def read(self) -> DataFrame | None:
+        version = self.version()
+        if version is None:
+            return None
+        return self.spark.read.parquet(self._data_path(version))
+
+    def commit(self, df: DataFrame, batch: str | None = None) -> int:
+        """Write ``df`` as the next snapshot and record ``batch`` with it."""
+        current = self.version()
+        version = 0 if current is None else current + 1
+        df.write.mode("overwrite").parquet(self._data_path(version))
+        entry = self.spark.createDataFrame([(version, batch)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self._log_path)
+        return version
