@@ -43,7 +43,8 @@ def parse_records(
     positions = layout.positions(wanted)
     carried = list(keep) if keep is not None else list(df.columns)
     pieces = split_trailing(F.col(col), sep)
-    staged = df.select(*[F.col(c) for c in carried], pieces.alias(PIECES))
+    raw = [F.col(col).alias("_raw")] if strict else []
+    staged = df.select(*[F.col(c) for c in carried], *raw, pieces.alias(PIECES))
     out = [F.col(c) for c in carried]
     for name, pos in zip(wanted, positions):
         value = field_at(PIECES, pos)
@@ -53,7 +54,7 @@ def parse_records(
                 F.raise_error(
                     F.concat(
                         F.lit(f"line lacks field {name!r} (piece {pos + 1}): "),
-                        F.coalesce(F.col(col), F.lit("NULL line")),
+                        F.coalesce(F.col("_raw"), F.lit("NULL line")),
                     )
                 ),
             ).otherwise(value).cast(StringType())

@@ -21,14 +21,25 @@ from linetally.plans.merge_jobs import merge_counts, merge_first_lines, replace_
 from linetally.sinks.snapshots import SnapshotTable
 from linetally.streaming.common import FEED_LATENESS, FEED_SCHEMA, MESSAGE_ID, parquet_stream, run_to_end
 
+EVENT_TIME = "event_time"
+
 
 def feed_stream(spark: SparkSession, data_dir: str, glob: str | None = "feed_messages.parquet", files_per_batch: int | None = None) -> DataFrame:
     return parquet_stream(spark, data_dir, FEED_SCHEMA, glob, files_per_batch)
 
 
+def with_event_time(messages: DataFrame, lateness: str) -> DataFrame:
+    """Add ``event_time``, the producer time as a TIMESTAMP, with a watermark ``lateness`` behind it.
+
+    Watermarks need TIMESTAMP; the feed's times have no time zone, so they
+    are read in the session time zone and converted back on output.
+    """
+    return messages.withColumn(EVENT_TIME, F.col("produced_at").cast("timestamp")).withWatermark(EVENT_TIME, lateness)
+
+
 def distinct_messages(messages: DataFrame, lateness: str = FEED_LATENESS) -> DataFrame:
     """Drop redelivered copies; a copy is recognised while its first delivery is within ``lateness``."""
-    return messages.withWatermark("produced_at", lateness).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    return with_event_time(messages, lateness).dropDuplicatesWithinWatermark(MESSAGE_ID)
 
 
 def decoded_lines(messages: DataFrame) -> DataFrame:
@@ -132,10 +143,10 @@ def feed_late_drop_stream(
     """
     out, ckpt = _folders(spark, out_dir, checkpoint, "feed_late_drop")
     table = SnapshotTable(spark, f"{out}/table")
-    messages = feed_stream(spark, data_dir, glob).withWatermark("produced_at", allowed_delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    messages = with_event_time(feed_stream(spark, data_dir, glob), allowed_delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
     lines = decoded_lines(messages)
-    counts = lines.groupBy(F.window("produced_at", "1 hour").alias("w"), _site().alias("site")).agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.select(F.col("w.start").alias("window_start"), "site", "n")
+    counts = lines.groupBy(F.window(EVENT_TIME, "1 hour").alias("w"), _site().alias("site")).agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "site", "n")
 
     def merge(batch: DataFrame, batch_id: str) -> None:
         replace_rows(table, batch, ["window_start", "site"])
@@ -196,7 +207,8 @@ def feed_validation_stream(
         batch.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
 
     _merge_each_batch(checked, ckpt, write)
-    return spark.read.schema("topic_name string, part_no int, msg_offset bigint, reason string").parquet(f"{out}/checked")
+    checked_rows = spark.read.schema("topic_name string, part_no int, msg_offset bigint, reason string").parquet(f"{out}/checked")
+    return checked_rows.select(*MESSAGE_ID, "reason")
 
 
 def _final(spark: SparkSession, table: SnapshotTable, schema: str) -> DataFrame:
