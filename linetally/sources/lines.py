@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
 
+# Split statistics are broadcast to the lines while there are at most this many splits.
+MAX_BROADCAST_SPLITS = 200_000
+
 
 def from_lines(spark: SparkSession, lines: Iterable[str | None], seq_col: str = "seq", value_col: str = "value") -> DataFrame:
     """A distributed table of the given strings, keeping list order in ``seq``.
@@ -69,6 +72,9 @@ def read_lines(spark: SparkSession, path: str, ordered: bool = True) -> DataFram
         "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
+    # One row per file split: at most one per input partition plus one per file.
+    if raw.rdd.getNumPartitions() + len(raw.inputFiles()) <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
     out = tagged.join(splits, ["_path", "_block"])
     index = F.col("_offset") + F.col("_row") - F.col("_first")
     return out.select(
