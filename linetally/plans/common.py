@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linetally.operators.layouts import Layout, load_layout
-from linetally.session import new_folder
+from linetally.session import ensure_checkpoint_dir, new_folder
 from linetally.sources.tables import read_table
 
 RECORD_COLUMNS = ["file_name", "line_no", "value"]
@@ -27,3 +27,14 @@ def layout(spark: SparkSession, data_dir: str, name: str = REC7) -> Layout:
 
 def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir if out_dir is not None else new_folder(spark, name)
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """Materialise an aggregated result in the shared checkpoint folder.
+
+    A job that writes its result and also returns it would otherwise run the
+    aggregation twice; the checkpoint also cuts the lineage, so a lost
+    executor does not send the job back to the input.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -18,7 +18,7 @@ from linetally.operators.counts import count_by, count_by_label
 from linetally.operators.first import any_per_key, first_per_key, random_per_key
 from linetally.operators.ranking import number_rows
 from linetally.operators.records import drop_matching, keep_matching, parse_records, split_matching, with_key_label
-from linetally.plans.common import FILE_ORDER, RECORD_COLUMNS, REC7, layout, output_folder, record_lines
+from linetally.plans.common import FILE_ORDER, RECORD_COLUMNS, REC7, computed_once, layout, output_folder, record_lines
 from linetally.session import ensure_checkpoint_dir
 from linetally.sinks.text import count_line, write_lines, write_tagged
 
@@ -96,7 +96,7 @@ def record_count_job(
 ) -> DataFrame:
     """Count lines per key and write one ``<label> : <n>`` line per key."""
     parsed = parsed_lines(spark, data_dir, keys, layout_name)
-    counts = record_counts(parsed, list(keys))
+    counts = computed_once(record_counts(parsed, list(keys)))
     write_lines(counts, output_folder(spark, out_dir, "record_count_job"), count_line("label", "n"))
     return counts
 
@@ -110,7 +110,7 @@ def record_sample_job(
 ) -> DataFrame:
     """Pick the first line in file order of every key and write the picked lines."""
     parsed = parsed_lines(spark, data_dir, keys, layout_name)
-    firsts = first_per_key(parsed, list(keys), FILE_ORDER, ["value"])
+    firsts = computed_once(first_per_key(parsed, list(keys), FILE_ORDER, ["value"]))
     write_lines(firsts, output_folder(spark, out_dir, "record_sample_job"), "value")
     return firsts
 

@@ -12,7 +12,7 @@ from linetally.operators.first import first_per_key
 from linetally.operators.ranking import number_rows
 from linetally.operators.records import drop_matching, keep_matching, with_key_label
 from linetally.operators.text import tokenize, top_by_count, word_count
-from linetally.plans.common import output_folder
+from linetally.plans.common import computed_once, output_folder
 from linetally.sinks.text import count_line, pair_line, write_lines
 from linetally.sources.tables import read_table
 
@@ -98,13 +98,13 @@ def _event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_type_pairs_written(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save event counts per type as ``(type,n)`` lines in a new folder."""
-    lines = _event_type_counts(spark, data_dir).select(pair_line("event_type", "n").alias("line"))
+    lines = computed_once(_event_type_counts(spark, data_dir).select(pair_line("event_type", "n").alias("line")))
     write_lines(lines, output_folder(spark, out_dir, "event_type_pairs_written"), "line")
     return lines
 
 
 def event_type_count_lines_written(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save event counts per type as ``count: type : n`` lines in a new folder."""
-    lines = _event_type_counts(spark, data_dir).select(count_line("event_type", "n", prefix="count: ").alias("line"))
+    lines = computed_once(_event_type_counts(spark, data_dir).select(count_line("event_type", "n", prefix="count: ").alias("line")))
     write_lines(lines, output_folder(spark, out_dir, "event_type_count_lines_written"), "line")
     return lines

@@ -15,7 +15,7 @@ from linetally.operators.counts import count_map_by
 from linetally.operators.ranking import number_rows
 from linetally.operators.sketches import heavy_hitters
 from linetally.operators.text import tokenize, top_by_count, word_count
-from linetally.plans.common import output_folder, text_lines
+from linetally.plans.common import computed_once, output_folder, text_lines
 from linetally.sinks.text import count_line, pair_line, write_lines
 
 
@@ -47,7 +47,7 @@ def word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = output_folder(spark, out_dir, "word_count_job")
     tokens = text_tokens(spark, data_dir)
     write_lines(tokens, f"{out}/words", "word")
-    counts = word_count(tokens)
+    counts = computed_once(word_count(tokens))
     write_lines(counts, f"{out}/pairs", pair_line("word", "n"))
     return counts
 
@@ -86,14 +86,14 @@ def word_count_map_per_doc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_pairs_written(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the word counts as ``(word,n)`` lines in a new folder."""
-    lines = text_word_counts(spark, data_dir).select(pair_line("word", "n").alias("line"))
+    lines = computed_once(text_word_counts(spark, data_dir).select(pair_line("word", "n").alias("line")))
     write_lines(lines, output_folder(spark, out_dir, "word_pairs_written"), "line")
     return lines
 
 
 def word_count_lines_written(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the word counts as tagged ``count: word : n`` lines in a new folder."""
-    lines = text_word_counts(spark, data_dir).select(count_line("word", "n", prefix="count: ").alias("line"))
+    lines = computed_once(text_word_counts(spark, data_dir).select(count_line("word", "n", prefix="count: ").alias("line")))
     write_lines(lines, output_folder(spark, out_dir, "word_count_lines_written"), "line")
     return lines
 
