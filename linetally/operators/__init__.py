@@ -12,7 +12,7 @@ from linetally.operators.records import (
     split_matching,
     with_key_label,
 )
-from linetally.operators.text import tokenize, top_by_count, word_count
+from linetally.operators.text import sort_by_count, tokenize, top_by_count, word_count
 
 __all__ = [
     "Layout",
@@ -31,6 +31,7 @@ __all__ = [
     "number_rows",
     "parse_records",
     "random_per_key",
+    "sort_by_count",
     "split_matching",
     "tokenize",
     "top_by_count",

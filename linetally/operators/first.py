@@ -18,7 +18,7 @@ def _payload(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], payloa
 def first_per_key(
     df: DataFrame,
     keys: Sequence[str],
-    order_by: Sequence[str],
+    order_by: Sequence[str] | None,
     payload: Sequence[str] | None = None,
 ) -> DataFrame:
     """The whole first row of every key, by ``order_by`` ascending.
@@ -29,7 +29,10 @@ def first_per_key(
     sends one row per partition, unlike a window that sorts the whole group
     in one task. With no keys the result is the single first row.
     Output: the keys, then the order columns and the payload columns.
+    ``order_by=None`` asks for any row per key instead (see ``any_per_key``).
     """
+    if order_by is None:
+        return any_per_key(df, keys, payload)
     rest = _payload(df, keys, order_by, payload)
     picked = F.struct(*[F.col(c) for c in [*order_by, *rest]])
     if not keys:

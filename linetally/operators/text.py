@@ -39,3 +39,14 @@ def top_by_count(counts: DataFrame, keys: Sequence[str], k: int, n: str = "n", r
     order = _count_order(n, keys)
     top = counts.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias(rank), *keys, n)
+
+
+def sort_by_count(counts: DataFrame, keys: Sequence[str], limit: int | None = None, n: str = "n") -> DataFrame:
+    """Keys by descending count, ties by key ascending; ``limit`` keeps the first ones.
+
+    With a limit this is a per-partition top-k; without one it is a
+    range-partitioned sort of the whole table.
+    """
+    order = _count_order(n, keys)
+    ordered = counts.orderBy(*order)
+    return ordered.limit(limit) if limit is not None else ordered

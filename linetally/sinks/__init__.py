@@ -1,6 +1,6 @@
 """Ways out: text lines and snapshot tables."""
 
-from linetally.sinks.text import count_line, pair_line, write_lines, write_tagged
+from linetally.sinks.text import count_line, field_line, pair_line, write_lines, write_pairs, write_tagged
 from linetally.sinks.snapshots import SnapshotTable
 
-__all__ = ["SnapshotTable", "count_line", "pair_line", "write_lines", "write_tagged"]
+__all__ = ["SnapshotTable", "count_line", "field_line", "pair_line", "write_lines", "write_pairs", "write_tagged"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,16 @@ def count_line(key: str | Column, n: str | Column, prefix: str = "", sep: str =
     return F.concat(F.lit(prefix), null_as_text(key), F.lit(sep), as_column(n).cast("string"))
 
 
+def field_line(fields: Sequence[str | Column], sep: str = ",", prefix: str = "") -> Column:
+    """``<prefix>`` followed by the fields joined with ``sep``; NULL fields are written ``null``."""
+    return F.concat(F.lit(prefix), F.concat_ws(sep, *[null_as_text(f) for f in fields]))
+
+
+def write_pairs(counts: DataFrame, path: str, key: str = "word", n: str = "n") -> None:
+    """Save counts as ``(key,n)`` lines in the new folder ``path``."""
+    write_lines(counts, path, pair_line(key, n))
+
+
 def write_lines(df: DataFrame, path: str, line: str | Column = "value") -> None:
     """Write one text line per row to the new folder ``path``.
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.errors import PySparkException
 
-from linetally.sinks import pair_line, write_lines
+from linetally.sinks import field_line, pair_line, write_lines
 from linetally.sources import read_lines, read_pairs
 from linetally.sources.pairs import split_pairs
 
@@ -60,3 +60,10 @@ def test_malformed_pairs_are_rejected(spark):
     pairs, rejects = split_pairs(lines)
     assert sorted(tuple(r) for r in pairs.collect()) == [(",", 7), ("a", 1)]
     assert rejects.count() == 4
+
+
+def test_field_lines_write_null_as_text(spark, scratch):
+    df = spark.createDataFrame([("a", None, "c")], "x string, y string, z string")
+    out = os.path.join(scratch, "fields")
+    write_lines(df, out, field_line(["x", "y", "z"], sep=" : ", prefix="tag: "))
+    assert [r["value"] for r in spark.read.text(out).collect()] == ["tag: a : null : c"]

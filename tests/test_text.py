@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from linetally.operators import count_map_by, list_by, number_rows, tokenize, top_by_count, word_count
+from linetally.operators import count_map_by, list_by, number_rows, sort_by_count, tokenize, top_by_count, word_count
 from linetally.sources import from_lines
 
 
@@ -66,3 +66,9 @@ def test_empty_input_gives_no_rows(spark):
     assert tokens.count() == 0
     assert word_count(tokens).count() == 0
     assert top_by_count(word_count(tokens), ["word"], 5).count() == 0
+
+
+def test_sort_by_count_with_and_without_limit(spark):
+    counts = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5), ("d", 1)], "word string, n long")
+    assert [r["word"] for r in sort_by_count(counts, ["word"]).collect()] == ["c", "a", "b", "d"]
+    assert [r["word"] for r in sort_by_count(counts, ["word"], limit=2).collect()] == ["c", "a"]
