@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.labels import key_label
@@ -270,3 +270,36 @@ def lines_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("line_no").alias("n_lines"),
         F.max("line_no").alias("max_line_no"),
     )
+
+
+def top_sites_per_kind(spark: SparkSession, data_dir: str, k: int = 3, layout_name: str = REC7) -> DataFrame:
+    """For every kind, the ``k`` sites with the most lines, ties by site with NULL last.
+
+    Lines are counted per (kind, site) first, so the ranking window sees one
+    row per site of a kind, never the lines themselves; Spark limits each
+    kind to ``k`` candidates per partition before the shuffle.
+    """
+    parsed = parsed_lines(spark, data_dir, ["kind", "site"], layout_name)
+    counts = count_by(parsed, ["kind", "site"])
+    order = Window.partitionBy("kind").orderBy(F.col("n").desc(), F.col("site").asc_nulls_last())
+    ranked = counts.withColumn("rank_no", F.row_number().over(order)).filter(F.col("rank_no") <= k)
+    return ranked.select("kind", "rank_no", "site", "n")
+
+
+def stale_readings_per_site(spark: SparkSession, data_dir: str, days: int = 7, layout_name: str = REC7) -> DataFrame:
+    """Per site, how many lines report a reading day more than ``days`` days before their file was loaded.
+
+    The reading day is the ``day`` field when it is exactly a ``yyyy-MM-dd``
+    date, with no spaces; lines whose day is not count as lines but not as
+    stale. ``max_lag_days`` is
+    the largest gap between load date and reading day among the site's lines.
+    """
+    parsed = parsed_lines(spark, data_dir, ["site", "day"], layout_name, extra=["loaded_at"])
+    well_formed = F.col("day").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    reading_day = F.when(well_formed, F.try_to_date(F.col("day"), "yyyy-MM-dd"))
+    lag = F.datediff(F.to_date("loaded_at"), reading_day)
+    return parsed.groupBy("site").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(lag > days).alias("n_stale"),
+        F.max(lag).alias("max_lag_days"),
+    )
