@@ -14,10 +14,14 @@ MESSAGE_ID = ["topic_name", "part_no", "msg_offset"]
 
 
 def distinct_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per distinct decodable message: its id and decoded line."""
+    """One row per distinct decodable message: its id and decoded line.
+
+    Redelivered copies of a message are identical, so a plain ``distinct``
+    over the id and the line removes them with a hash aggregation.
+    """
     messages = read_table(spark, data_dir, "feed_messages", [*MESSAGE_ID, "payload"])
     lines = messages.select(*MESSAGE_ID, decode_utf8("payload").alias("line")).filter(F.col("line").isNotNull())
-    return lines.dropDuplicates(MESSAGE_ID)
+    return lines.distinct()
 
 
 def feed_site_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.operators.counts import count_by
 from linetally.operators.first import first_per_key
 from linetally.sinks.snapshots import SnapshotTable
 
@@ -36,10 +35,6 @@ def merge_first_lines(table: SnapshotTable, batch_lines: DataFrame, keys: Sequen
     return table.read()
 
 
-def count_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return count_by(lines, list(keys))
-
-
 def replace_rows(table: SnapshotTable, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Upsert rows by key: an updated key's row replaces the stored one.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions.split import split_words
 from linetally.operators.records import keep_matching, parse_records
-from linetally.plans.common import REC7, RECORD_COLUMNS, layout, output_folder
+from linetally.plans.common import REC7, RECORD_COLUMNS, layout
 from linetally.plans.merge_jobs import merge_counts
 from linetally.sinks.snapshots import SnapshotTable
 from linetally.streaming.common import RECORD_SCHEMA, TEXT_SCHEMA, parquet_stream, run_to_end
