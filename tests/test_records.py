@@ -1,4 +1,4 @@
-"""Record operators on the ten demo records and on edge cases."""
+"""Record operators on ten small records and on edge cases."""
 
 import pytest
 from pyspark.errors import PySparkException
@@ -17,6 +17,7 @@ from linetally.operators import (
 )
 from linetally.sources import from_lines
 
+# Ten made-up records of seven fields, named A to G.
 TEN = [
     "a1,b2,c3,d4,e5,f6,g7",
     "a3,b2,c3,d4,e2,f3,g5",

@@ -32,6 +32,7 @@ def test_read_lines_keeps_file_and_line_order(spark, scratch):
 
 
 def test_read_lines_terminators_and_byte_order_mark(spark, scratch):
+    # Made-up file bytes: a byte-order mark and all three line terminators.
     root = os.path.join(scratch, "in")
     _write(os.path.join(root, "x.txt"), "\ufeffa\r\nb\rc\n\nd".encode("utf-8"))
     rows = read_lines(spark, root).orderBy("line_index").collect()

@@ -12,6 +12,7 @@ SCHEMA = "row_key string, region string, site string, kind string, status string
 
 
 def version(key, hour, status, deleted=False):
+    """A made-up store row version for the tests."""
     return (key, "r", key.split("|")[0], "k", status, dt.date(2026, 1, 1), 1, "n", dt.datetime(2026, 1, 1, hour), deleted)
 
 

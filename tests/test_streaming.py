@@ -5,7 +5,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from linetally.streaming.feed import feed_ingest_exactly_once, feed_first_per_site_stream, feed_validation_stream
+from linetally.streaming.feed import feed_first_per_site_stream, feed_ingest_exactly_once, feed_late_drop_stream, feed_validation_stream
 from linetally.streaming.files import record_count_stream_upsert, record_files_incremental_keep, text_word_count_stream
 from tests.compare import multiset
 
@@ -31,6 +31,7 @@ def _landing(scratch):
     return land
 
 
+# Made-up record lines for the test, with a repeated row, a NULL line and wrong-case values.
 BATCH_1 = [
     ("f1", 1, "north,s0042,pump,fail,2026-01-01,1,a b"),
     ("f1", 2, "north,s0042,pump,fail,2026-01-01,1,a b"),
@@ -134,3 +135,20 @@ def test_feed_first_per_site_and_validation(spark, scratch):
     checked = feed_validation_stream(spark, land, out_dir=os.path.join(scratch, "valid"), glob="m-*.parquet")
     reasons = sorted(((r["part_no"], r["msg_offset"]), r["reason"] or "") for r in checked.collect())
     assert reasons == [((0, 1), ""), ((0, 2), ""), ((0, 3), ""), ((1, 1), "tombstone"), ((1, 2), "bad_utf8"), ((1, 3), "short")]
+
+
+def test_late_drop_stream_drops_only_messages_behind_the_watermark(spark, scratch):
+    land = os.path.join(scratch, "feed")
+    os.makedirs(land)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    # Made-up messages: after the first batch the newest time is 10:30, so with a one-hour
+    # delay anything produced before 9:30 that arrives later is dropped.
+    _feed(os.path.join(land, "m-1.parquet"), [("t", 0, 1, b"a", b"r,a", _t(10)), ("t", 0, 2, b"b", b"r,b", _t(10, 30))])
+    feed_late_drop_stream(spark, land, allowed_delay="1 hour", out_dir=out, checkpoint=ckpt, glob="m-*.parquet")
+    _feed(
+        os.path.join(land, "m-2.parquet"),
+        [("t", 0, 3, b"a", b"r,a", _t(9)), ("t", 0, 4, b"c", b"r,c", _t(9, 45)), ("t", 0, 5, b"a", b"r,a", _t(11))],
+    )
+    final = feed_late_drop_stream(spark, land, allowed_delay="1 hour", out_dir=out, checkpoint=ckpt, glob="m-*.parquet")
+    got = sorted((r["window_start"].hour, r["site"], r["n"]) for r in final.collect())
+    assert got == [(9, "c", 1), (10, "a", 1), (10, "b", 1), (11, "a", 1)]

@@ -21,6 +21,7 @@ def _lines(spark, rows):
 def test_parsed_table_replaces_only_loaded_days(spark, scratch):
     day1, day2 = dt.datetime(2026, 1, 1, 8), dt.datetime(2026, 1, 2, 8)
     path = os.path.join(scratch, "parsed")
+    # Made-up export lines: a redelivered copy and a short line.
     first = [("a", 1, "s1,ok,x", day1), ("a", 1, "s1,ok,x", day1), ("b", 1, "s2,fail", day2)]
     write_parsed_records(_lines(spark, first), path, REC3)
     write_parsed_records(_lines(spark, first), path, REC3)
