@@ -19,7 +19,6 @@ from linetally.operators.first import any_per_key, first_per_key, random_per_key
 from linetally.operators.ranking import number_rows
 from linetally.operators.records import drop_matching, keep_matching, parse_records, split_matching, with_key_label
 from linetally.plans.common import FILE_ORDER, RECORD_COLUMNS, REC7, computed_once, layout, output_folder, record_lines
-from linetally.session import ensure_checkpoint_dir
 from linetally.sinks.text import count_line, write_lines, write_tagged
 
 FAILED_PUMPS = {"status": "fail", "kind": "pump"}
@@ -125,20 +124,23 @@ def record_operator_demo_job(
 ) -> DataFrame:
     """One read of the lines feeding four tagged outputs: all, kept, count and first.
 
-    The parsed lines are checkpointed to the shared folder once, and the four
-    outputs are computed from that copy and written in one job, each tag to
+    The lines are read and parsed once into a Parquet table in the shared
+    folder. The four outputs are computed from that table, each branch
+    reading only the columns it needs, and written in one job, each tag to
     its own folder ``<out>/tag=<tag>``.
     """
-    ensure_checkpoint_dir(spark)
+    out = output_folder(spark, out_dir, "record_operator_demo_job")
     parsed = parsed_lines(spark, data_dir, [*conditions, *keys], layout_name)
-    staged = parsed.select(*RECORD_COLUMNS, *dict.fromkeys([*conditions, *keys])).checkpoint(eager=True)
+    stage = f"{out}/_parsed"
+    parsed.select(*RECORD_COLUMNS, *dict.fromkeys([*conditions, *keys])).write.mode("errorifexists").parquet(stage)
+    staged = spark.read.parquet(stage)
     every = staged.select(F.lit("all").alias("tag"), F.col("value").alias("line"))
     kept = keep_matching(staged, conditions).select(F.lit("kept").alias("tag"), F.col("value").alias("line"))
     labelled = count_by_label(staged, list(keys))
     counts = labelled.select(F.lit("count").alias("tag"), count_line("label", "n").alias("line"))
     firsts = first_per_key(staged, list(keys), FILE_ORDER, ["value"]).select(F.lit("first").alias("tag"), F.col("value").alias("line"))
     tagged = every.unionByName(kept).unionByName(counts).unionByName(firsts)
-    write_tagged(tagged, output_folder(spark, out_dir, "record_operator_demo_job"))
+    write_tagged(tagged, f"{out}/lines")
     return tagged
 
 

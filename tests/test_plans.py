@@ -1,5 +1,8 @@
 """Physical plans: filters reach the scan, one exchange per aggregation, no Python in the hot path."""
 
+import contextlib
+import io
+
 from linetally.operators import count_by, first_per_key, keep_matching, parse_records
 from linetally.plans import record_jobs, table_jobs, text_jobs
 from linetally.plans.common import layout, record_lines
@@ -7,13 +10,17 @@ from linetally.sources import read_table
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_conditions_are_pushed_to_parquet(spark, sf0001):
     orders = read_table(spark, sf0001, "orders")
     text = plan(keep_matching(orders, {"o_orderstatus": "F", "o_orderpriority": "1-URGENT"}).select("o_orderkey"))
-    assert "PushedFilters: [IsNotNull" in text or "EqualNullSafe(o_orderstatus,F)" in text
+    assert "EqualNullSafe(o_orderstatus,F)" in text
     assert "EqualNullSafe(o_orderpriority,1-URGENT)" in text
 
 
