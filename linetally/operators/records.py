@@ -67,9 +67,18 @@ def parsed_field(layout: Layout, field: str, pieces: str = PIECES) -> Column:
     return field_at(pieces, layout.position(field))
 
 
+def _field(df: DataFrame, name: str):
+    """The schema field of column ``name``, matched ignoring case as Spark resolves names."""
+    hits = [f for f in df.schema.fields if f.name.lower() == name.lower()]
+    if not hits:
+        raise ValueError(f"condition names unknown column {name!r}; columns are {df.columns}")
+    return hits[0]
+
+
 def _as_text(df: DataFrame, name: str) -> Column:
-    col = F.col(name)
-    if isinstance(df.schema[name].dataType, StringType):
+    field = _field(df, name)
+    col = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, StringType):
         return col
     return col.cast("string")
 
@@ -82,11 +91,7 @@ def match_all(df: DataFrame, conditions: Mapping[str, str | None]) -> Column:
     with None. Non-string columns are compared as text, as the values are.
     No conditions match every row.
     """
-    terms = []
-    for name, wanted in conditions.items():
-        if name not in df.columns:
-            raise ValueError(f"condition names unknown column {name!r}; columns are {df.columns}")
-        terms.append(_as_text(df, name).eqNullSafe(F.lit(wanted).cast("string")))
+    terms = [_as_text(df, name).eqNullSafe(F.lit(wanted).cast("string")) for name, wanted in conditions.items()]
     return reduce(lambda a, b: a & b, terms, F.lit(True))
 
 

@@ -14,9 +14,14 @@ MESSAGE_ID = ["topic_name", "part_no", "msg_offset"]
 FEED_LATENESS = "6 hours"
 
 
+# Files whose modification time is older than the newest file by more than this are skipped
+# after the first batch; a generous age keeps late copies of old files from being lost.
+MAX_FILE_AGE = "365d"
+
+
 def parquet_stream(spark: SparkSession, folder: str, schema: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files landing in ``folder`` as a stream; ``glob`` picks file names."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:

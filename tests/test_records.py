@@ -161,3 +161,8 @@ def test_typed_columns_compare_as_text(spark):
     df = spark.createDataFrame([(1, "01"), (2, "1")], "k int, s string")
     assert keep_matching(df, {"k": "1"}).count() == 1
     assert [r["k"] for r in keep_matching(df, {"s": "1"}).collect()] == [2]
+
+
+def test_condition_names_resolve_ignoring_case(spark):
+    df = spark.createDataFrame([("c3", "g7"), ("c3", "g1")], "C string, `G.x` string")
+    assert keep_matching(df, {"c": "c3", "g.X": "g7"}).count() == 1
