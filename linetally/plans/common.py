@@ -13,12 +13,32 @@ FILE_ORDER = ["file_name", "line_no"]
 REC7 = "rec7"
 
 
-def record_lines(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    return read_table(spark, data_dir, "record_lines", columns or RECORD_COLUMNS)
+def use_all_cores(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A table stored as a few files of few row groups is scanned by a few
+    tasks, and the per-line work that follows (splitting, unfolding into
+    rules or key sets, partial aggregation) would run in those tasks only.
+    Below the session's default parallelism the rows are first spread
+    round-robin over all cores; a scan of many files keeps its partitions
+    and pays no shuffle. Worth it only for jobs that multiply rows (words,
+    rules, key sets, field profiles); a plain filter or count is cheaper
+    without the extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def record_lines(spark: SparkSession, data_dir: str, columns: list[str] | None = None, spread: bool = False) -> DataFrame:
+    """The record lines; ``spread`` for jobs that unfold every line into many rows."""
+    lines = read_table(spark, data_dir, "record_lines", columns or RECORD_COLUMNS)
+    return use_all_cores(lines) if spread else lines
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines", ["doc_name", "line_no", "text"])
+    return use_all_cores(read_table(spark, data_dir, "text_lines", ["doc_name", "line_no", "text"]))
 
 
 def layout(spark: SparkSession, data_dir: str, name: str = REC7) -> Layout:

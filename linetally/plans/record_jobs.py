@@ -24,10 +24,12 @@ from linetally.sinks.text import count_line, write_lines, write_tagged
 FAILED_PUMPS = {"status": "fail", "kind": "pump"}
 
 
-def parsed_lines(spark: SparkSession, data_dir: str, fields: Sequence[str], layout_name: str = REC7, extra: Sequence[str] = ()) -> DataFrame:
+def parsed_lines(
+    spark: SparkSession, data_dir: str, fields: Sequence[str], layout_name: str = REC7, extra: Sequence[str] = (), spread: bool = False
+) -> DataFrame:
     """record_lines with the chosen layout fields; unknown fields fail before any row is read."""
     lay = layout(spark, data_dir, layout_name)
-    lines = record_lines(spark, data_dir, [*RECORD_COLUMNS, *extra])
+    lines = record_lines(spark, data_dir, [*RECORD_COLUMNS, *extra], spread=spread)
     return parse_records(lines, lay, fields=list(dict.fromkeys(fields)), keep=[*RECORD_COLUMNS, *extra])
 
 
@@ -130,7 +132,7 @@ def record_operator_demo_job(
     its own folder ``<out>/tag=<tag>``.
     """
     out = output_folder(spark, out_dir, "record_operator_demo_job")
-    parsed = parsed_lines(spark, data_dir, [*conditions, *keys], layout_name)
+    parsed = parsed_lines(spark, data_dir, [*conditions, *keys], layout_name, spread=True)
     stage = f"{out}/_parsed"
     parsed.select(*RECORD_COLUMNS, *dict.fromkeys([*conditions, *keys])).write.mode("errorifexists").parquet(stage)
     staged = spark.read.parquet(stage)
@@ -238,7 +240,7 @@ def field_value_profile(spark: SparkSession, data_dir: str, layout_name: str = R
     one aggregation, so the input is read once for all fields.
     """
     lay = layout(spark, data_dir, layout_name)
-    pieces = record_lines(spark, data_dir, ["value"]).select(split_fields("value").alias("_p"))
+    pieces = record_lines(spark, data_dir, ["value"], spread=True).select(split_fields("value").alias("_p"))
     pairs = F.array(*[F.struct(F.lit(f).alias("field_name"), F.get("_p", i).alias("field_value")) for i, f in enumerate(lay.fields)])
     unfolded = pieces.select(F.inline(pairs))
     return count_by(unfolded, ["field_name", "field_value"])

@@ -12,7 +12,7 @@ from linetally.operators.first import first_per_key
 from linetally.operators.ranking import number_rows
 from linetally.operators.records import drop_matching, keep_matching, with_key_label
 from linetally.operators.text import tokenize, top_by_count, word_count
-from linetally.plans.common import computed_once, output_folder
+from linetally.plans.common import computed_once, output_folder, use_all_cores
 from linetally.sinks.text import count_line, pair_line, write_lines
 from linetally.sources.tables import read_table
 
@@ -49,7 +49,7 @@ def order_key_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tokenize(read_table(spark, data_dir, "documents", ["doc_id", "text"]), "text", keep=["doc_id"])
+    return tokenize(use_all_cores(read_table(spark, data_dir, "documents", ["doc_id", "text"])), "text", keep=["doc_id"])
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
