@@ -12,9 +12,13 @@ from linetally.operators import (
     drop_matching,
     first_per_key,
     keep_matching,
+    list_by,
     parse_records,
+    tokenize,
     with_key_label,
+    word_count,
 )
+from linetally.sinks import pair_line
 from linetally.sources import from_lines
 
 # Ten made-up records of seven fields, named A to G.
@@ -166,3 +170,14 @@ def test_typed_columns_compare_as_text(spark):
 def test_condition_names_resolve_ignoring_case(spark):
     df = spark.createDataFrame([("c3", "g7"), ("c3", "g1")], "C string, `G.x` string")
     assert keep_matching(df, {"c": "c3", "g.X": "g7"}).count() == 1
+
+
+def test_word_count_of_the_ten_records(spark):
+    lines = from_lines(spark, TEN)
+    tokens = tokenize(lines, "value", keep=["seq"])
+    counts = word_count(tokens)
+    assert sorted((r["word"], r["n"]) for r in counts.collect()) == sorted((line, 1) for line in TEN)
+    gathered = list_by(tokens.withColumn("all", F.lit(1)), "word", ["seq", "pos"], ["all"]).head()["items"]
+    assert gathered == TEN
+    pair = counts.filter(F.col("word") == TEN[0]).select(pair_line("word", "n").alias("p")).head()["p"]
+    assert pair == "(a1,b2,c3,d4,e5,f6,g7,1)"
