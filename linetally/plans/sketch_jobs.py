@@ -18,8 +18,13 @@ def approx_distinct_sites(spark: SparkSession, data_dir: str, rsd: float = 0.01,
     return sites.agg(F.approx_count_distinct("site", rsd).cast("double").alias("approx_distinct"))
 
 
-def approx_site_count_estimates(spark: SparkSession, data_dir: str, eps: float = 0.001, delta: float = 0.01, layout_name: str = REC7) -> DataFrame:
-    """Estimated lines per site from a count-min sketch; never under the true count."""
+def approx_site_count_estimates(spark: SparkSession, data_dir: str, eps: float = 0.001, delta: float = 0.001, layout_name: str = REC7) -> DataFrame:
+    """Estimated lines per site from a count-min sketch; never under the true count.
+
+    Each site's estimate exceeds its count by more than eps * N with
+    probability at most ``delta``; 0.001 leaves a wide margin under the one
+    site in a hundred that may overshoot.
+    """
     sites = parsed_lines(spark, data_dir, ["site"], layout_name).select("site")
     return count_min_estimates(sites, "site", eps, delta)
 
