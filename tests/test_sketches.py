@@ -63,3 +63,13 @@ def test_heavy_words_on_text_lines(spark, sf001):
     got = {r["word"]: r["est_n"] for r in text_jobs.approx_heavy_words(spark, sf001).collect()}
     assert {w for w, n in counts.items() if n >= 0.01 * total} <= set(got)
     assert all(counts[w] >= 0.005 * total and abs(counts[w] - e) <= 0.001 * total for w, e in got.items())
+
+
+def test_site_count_estimates_on_record_lines(spark, sf001):
+    sites = parsed_lines(spark, sf001, ["site"]).select("site").filter(F.col("site").isNotNull())
+    exact = {r["site"]: r["n"] for r in sites.groupBy("site").count().withColumnRenamed("count", "n").collect()}
+    total = sum(exact.values())
+    got = {r["site"]: r["est_n"] for r in sketch_jobs.approx_site_count_estimates(spark, sf001).collect()}
+    assert set(got) == set(exact)
+    assert all(got[s] >= n for s, n in exact.items())
+    assert sum(1 for s, n in exact.items() if got[s] <= n + 0.001 * total) >= 0.99 * len(exact)
