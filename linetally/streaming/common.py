@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from linetally.plans.common import output_folder
+from linetally.sinks.snapshots import SnapshotTable
+
 FEED_SCHEMA = "topic_name string, part_no int, msg_offset bigint, msg_key binary, payload binary, produced_at timestamp_ntz"
 RECORD_SCHEMA = "file_name string, line_no bigint, value string, loaded_at timestamp_ntz"
 TEXT_SCHEMA = "doc_name string, line_no bigint, text string"
@@ -36,3 +39,15 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
+
+
+def job_folders(spark: SparkSession, out_dir: str | None, checkpoint: str | None, name: str) -> tuple[str, str]:
+    """The job's output folder and its checkpoint folder (inside the output unless given)."""
+    out = output_folder(spark, out_dir, name)
+    return out, checkpoint or f"{out}/_checkpoint"
+
+
+def table_or_empty(spark: SparkSession, table: SnapshotTable, schema: str) -> DataFrame:
+    """The table's latest snapshot, or an empty frame of ``schema`` before the first commit."""
+    df = table.read()
+    return df if df is not None else spark.createDataFrame([], schema)

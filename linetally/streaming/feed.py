@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from linetally.functions.codec import decode_utf8
 from linetally.functions.split import field_at, split_fields, split_words
 from linetally.operators.records import match_all
-from linetally.plans.common import REC7, layout, output_folder
+from linetally.plans.common import REC7, layout
 from linetally.plans.merge_jobs import merge_counts, merge_first_lines, replace_rows
 from linetally.sinks.snapshots import SnapshotTable
-from linetally.streaming.common import FEED_LATENESS, FEED_SCHEMA, MESSAGE_ID, parquet_stream, run_to_end
+from linetally.streaming.common import FEED_LATENESS, FEED_SCHEMA, MESSAGE_ID, job_folders, parquet_stream, run_to_end, table_or_empty
 
 EVENT_TIME = "event_time"
 
@@ -47,11 +47,6 @@ def decoded_lines(messages: DataFrame) -> DataFrame:
     return messages.withColumn("line", decode_utf8("payload")).filter(F.col("line").isNotNull())
 
 
-def _folders(spark: SparkSession, out_dir: str | None, checkpoint: str | None, name: str) -> tuple[str, str]:
-    out = output_folder(spark, out_dir, name)
-    return out, checkpoint or f"{out}/_checkpoint"
-
-
 def feed_ingest_exactly_once(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, glob: str | None = "feed_messages.parquet") -> DataFrame:
     """Land every distinct decodable message as a record line in a Parquet table.
 
@@ -59,7 +54,7 @@ def feed_ingest_exactly_once(spark: SparkSession, data_dir: str, out_dir: str |
     the source progress and the deduplication state, so any number of stops
     and restarts gives the same table.
     """
-    out, ckpt = _folders(spark, out_dir, checkpoint, "feed_ingest")
+    out, ckpt = job_folders(spark, out_dir, checkpoint, "feed_ingest")
     lines = decoded_lines(distinct_messages(feed_stream(spark, data_dir, glob))).select(*MESSAGE_ID, "line", "produced_at")
     run_to_end(lines.writeStream.format("parquet").option("path", f"{out}/table"), ckpt)
     return spark.read.parquet(f"{out}/table")
@@ -77,7 +72,7 @@ def feed_keep_stream(
     """Pass on the distinct messages whose record fields equal every condition value."""
     lay = layout(spark, data_dir, layout_name)
     positions = dict(zip(conditions, lay.positions(list(conditions))))
-    out, ckpt = _folders(spark, out_dir, checkpoint, "feed_keep")
+    out, ckpt = job_folders(spark, out_dir, checkpoint, "feed_keep")
     lines = decoded_lines(distinct_messages(feed_stream(spark, data_dir, glob)))
     fields = lines.select(*MESSAGE_ID, "line", *[field_at(split_fields("line"), p).alias(f) for f, p in positions.items()])
     kept = fields.filter(match_all(fields, conditions)).select(*MESSAGE_ID, "line")
@@ -91,7 +86,7 @@ def _merge_each_batch(stream: DataFrame, ckpt: str, merge) -> None:
 
 def feed_word_count_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, glob: str | None = "feed_messages.parquet") -> DataFrame:
     """Word counts over the distinct messages' lines, merged into a table after every batch."""
-    out, ckpt = _folders(spark, out_dir, checkpoint, "feed_word_count")
+    out, ckpt = job_folders(spark, out_dir, checkpoint, "feed_word_count")
     table = SnapshotTable(spark, f"{out}/table")
     lines = decoded_lines(distinct_messages(feed_stream(spark, data_dir, glob))).select("line")
 
@@ -100,7 +95,7 @@ def feed_word_count_stream(spark: SparkSession, data_dir: str, out_dir: str | No
         merge_counts(table, words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), ["word"], batch_id)
 
     _merge_each_batch(lines, ckpt, merge)
-    return _final(spark, table, "word string, n bigint")
+    return table_or_empty(spark, table, "word string, n bigint")
 
 
 def _site(line: str = "line"):
@@ -114,7 +109,7 @@ def feed_window_counts_stream(spark: SparkSession, data_dir: str, out_dir: str |
     hour whenever it arrives; the deduplication state alone follows the
     watermark.
     """
-    out, ckpt = _folders(spark, out_dir, checkpoint, "feed_window_counts")
+    out, ckpt = job_folders(spark, out_dir, checkpoint, "feed_window_counts")
     table = SnapshotTable(spark, f"{out}/table")
     lines = decoded_lines(distinct_messages(feed_stream(spark, data_dir, glob)))
     keyed = lines.select(F.window("produced_at", "1 hour").start.alias("window_start"), _site().alias("site"))
@@ -124,7 +119,7 @@ def feed_window_counts_stream(spark: SparkSession, data_dir: str, out_dir: str |
         merge_counts(table, counts, ["window_start", "site"], batch_id)
 
     _merge_each_batch(keyed, ckpt, merge)
-    return _final(spark, table, "window_start timestamp_ntz, site string, n bigint")
+    return table_or_empty(spark, table, "window_start timestamp_ntz, site string, n bigint")
 
 
 def feed_late_drop_stream(
@@ -141,7 +136,7 @@ def feed_late_drop_stream(
     watermark are dropped by Spark, and every batch's updated windows replace
     their rows in the result table.
     """
-    out, ckpt = _folders(spark, out_dir, checkpoint, "feed_late_drop")
+    out, ckpt = job_folders(spark, out_dir, checkpoint, "feed_late_drop")
     table = SnapshotTable(spark, f"{out}/table")
     messages = with_event_time(feed_stream(spark, data_dir, glob), allowed_delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
     lines = decoded_lines(messages)
@@ -152,7 +147,7 @@ def feed_late_drop_stream(
         replace_rows(table, batch, ["window_start", "site"])
 
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: merge(b, str(i))), ckpt)
-    return _final(spark, table, "window_start timestamp_ntz, site string, n bigint")
+    return table_or_empty(spark, table, "window_start timestamp_ntz, site string, n bigint")
 
 
 def feed_first_per_site_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, glob: str | None = "feed_messages.parquet") -> DataFrame:
@@ -162,7 +157,7 @@ def feed_first_per_site_stream(spark: SparkSession, data_dir: str, out_dir: str
     The table is the per-key state: each batch's earliest messages are merged
     with it by keeping the smaller, which a replayed batch cannot change.
     """
-    out, ckpt = _folders(spark, out_dir, checkpoint, "feed_first_per_site")
+    out, ckpt = job_folders(spark, out_dir, checkpoint, "feed_first_per_site")
     table = SnapshotTable(spark, f"{out}/table")
     keyed = feed_stream(spark, data_dir, glob).filter(F.col("msg_key").isNotNull()).select(
         F.col("msg_key").cast("string").alias("site_key"), "produced_at", *MESSAGE_ID
@@ -173,7 +168,7 @@ def feed_first_per_site_stream(spark: SparkSession, data_dir: str, out_dir: str
         merge_first_lines(table, batch, ["site_key"], order, [], batch_id)
 
     _merge_each_batch(keyed, ckpt, merge)
-    result = _final(spark, table, "site_key string, produced_at timestamp_ntz, topic_name string, part_no int, msg_offset bigint")
+    result = table_or_empty(spark, table, "site_key string, produced_at timestamp_ntz, topic_name string, part_no int, msg_offset bigint")
     return result.select("site_key", "topic_name", "part_no", "msg_offset", "produced_at")
 
 
@@ -192,7 +187,7 @@ def feed_validation_stream(
     batch is replayed.
     """
     width = len(layout(spark, data_dir, layout_name).fields)
-    out, ckpt = _folders(spark, out_dir, checkpoint, "feed_validation")
+    out, ckpt = job_folders(spark, out_dir, checkpoint, "feed_validation")
     messages = distinct_messages(feed_stream(spark, data_dir, glob))
     text = F.col("payload").cast("string")
     reason = (
@@ -209,8 +204,3 @@ def feed_validation_stream(
     _merge_each_batch(checked, ckpt, write)
     checked_rows = spark.read.schema("topic_name string, part_no int, msg_offset bigint, reason string").parquet(f"{out}/checked")
     return checked_rows.select(*MESSAGE_ID, "reason")
-
-
-def _final(spark: SparkSession, table: SnapshotTable, schema: str) -> DataFrame:
-    df = table.read()
-    return df if df is not None else spark.createDataFrame([], schema)

@@ -16,8 +16,7 @@ from linetally.operators.records import keep_matching, parse_records
 from linetally.plans.common import REC7, RECORD_COLUMNS, layout
 from linetally.plans.merge_jobs import merge_counts
 from linetally.sinks.snapshots import SnapshotTable
-from linetally.streaming.common import RECORD_SCHEMA, TEXT_SCHEMA, parquet_stream, run_to_end
-from linetally.streaming.feed import _final, _folders
+from linetally.streaming.common import RECORD_SCHEMA, TEXT_SCHEMA, job_folders, parquet_stream, run_to_end, table_or_empty
 
 
 def record_files_incremental_keep(
@@ -32,7 +31,7 @@ def record_files_incremental_keep(
 ) -> DataFrame:
     """Keep matching lines of record files as they land, appending them to a Parquet folder."""
     lay = layout(spark, data_dir, layout_name)
-    out, ckpt = _folders(spark, out_dir, checkpoint, "record_files_keep")
+    out, ckpt = job_folders(spark, out_dir, checkpoint, "record_files_keep")
     lines = parquet_stream(spark, data_dir, RECORD_SCHEMA, glob, files_per_batch)
     parsed = parse_records(lines, lay, fields=list(conditions), keep=RECORD_COLUMNS)
     kept = keep_matching(parsed, conditions).select(*RECORD_COLUMNS)
@@ -52,7 +51,7 @@ def record_count_stream_upsert(
 ) -> DataFrame:
     """Line counts per key, merged into the count table after every batch of landed files."""
     lay = layout(spark, data_dir, layout_name)
-    out, ckpt = _folders(spark, out_dir, checkpoint, "record_count_upsert")
+    out, ckpt = job_folders(spark, out_dir, checkpoint, "record_count_upsert")
     table = SnapshotTable(spark, f"{out}/table")
     lines = parquet_stream(spark, data_dir, RECORD_SCHEMA, glob, files_per_batch)
     parsed = parse_records(lines, lay, fields=list(keys), keep=[])
@@ -62,7 +61,7 @@ def record_count_stream_upsert(
         merge_counts(table, counts, list(keys), str(batch_id))
 
     run_to_end(parsed.writeStream.foreachBatch(merge), ckpt)
-    return _final(spark, table, ", ".join(f"{k} string" for k in keys) + ", n bigint")
+    return table_or_empty(spark, table, ", ".join(f"{k} string" for k in keys) + ", n bigint")
 
 
 def text_word_count_stream(
@@ -74,7 +73,7 @@ def text_word_count_stream(
     files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Word counts over landed text files, merged into the count table after every batch."""
-    out, ckpt = _folders(spark, out_dir, checkpoint, "text_word_count")
+    out, ckpt = job_folders(spark, out_dir, checkpoint, "text_word_count")
     table = SnapshotTable(spark, f"{out}/table")
     words = parquet_stream(spark, data_dir, TEXT_SCHEMA, glob, files_per_batch).select(F.explode(split_words("text")).alias("word"))
 
@@ -82,4 +81,4 @@ def text_word_count_stream(
         merge_counts(table, batch.groupBy("word").agg(F.count(F.lit(1)).alias("n")), ["word"], str(batch_id))
 
     run_to_end(words.writeStream.foreachBatch(merge), ckpt)
-    return _final(spark, table, "word string, n bigint")
+    return table_or_empty(spark, table, "word string, n bigint")
