@@ -31,12 +31,18 @@ def write_pairs(counts: DataFrame, path: str, key: str = "word", n: str = "n") -
     write_lines(counts, path, pair_line(key, n))
 
 
-def write_lines(df: DataFrame, path: str, line: str | Column = "value") -> None:
+def write_lines(df: DataFrame, path: str, line: str | Column | Sequence[str] = "value", sep: str = ",", prefix: str = "") -> None:
     """Write one text line per row to the new folder ``path``.
 
-    An existing folder is refused rather than replaced. A NULL line is written
+    ``line`` is a column (name or expression) holding the line, or a list of
+    fields joined with ``sep`` after ``prefix`` (see ``field_line``). An
+    existing folder is refused rather than replaced. A NULL line is written
     as an empty line.
     """
+    if isinstance(line, (list, tuple)):
+        line = field_line(line, sep, prefix)
+    elif prefix:
+        line = F.concat(F.lit(prefix), as_column(line))
     df.select(as_column(line).alias("value")).write.mode("errorifexists").text(path)
 
 

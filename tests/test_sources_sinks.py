@@ -68,3 +68,10 @@ def test_field_lines_write_null_as_text(spark, scratch):
     out = os.path.join(scratch, "fields")
     write_lines(df, out, field_line(["x", "y", "z"], sep=" : ", prefix="tag: "))
     assert [r["value"] for r in spark.read.text(out).collect()] == ["tag: a : null : c"]
+
+
+def test_write_lines_from_a_field_list(spark, scratch):
+    df = spark.createDataFrame([("k", 3)], "key string, n long")
+    out = os.path.join(scratch, "report")
+    write_lines(df, out, ["key", "n"], sep=" : ", prefix="count: ")
+    assert [r["value"] for r in spark.read.text(out).collect()] == ["count: k : 3"]
