@@ -27,8 +27,13 @@ RECORD_SEPARATOR = ","
 WORD_SEPARATOR = " "
 
 
+def column(name: str) -> Column:
+    """The column called ``name``, quoted so that dots in the name are not struct access."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def as_column(col: str | Column) -> Column:
-    return F.col(col) if isinstance(col, str) else col
+    return column(col) if isinstance(col, str) else col
 
 
 def split_trailing(col: str | Column, sep: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.labels import key_label
+from linetally.functions.split import column
 
 
 def count_by(df: DataFrame, fields: Sequence[str], n: str = "n") -> DataFrame:
@@ -17,7 +18,7 @@ def count_by(df: DataFrame, fields: Sequence[str], n: str = "n") -> DataFrame:
     so a hot key costs one row per input partition in the exchange. No
     fields give one row with the total, and empty input gives no rows.
     """
-    counts = df.groupBy(*fields).agg(F.count(F.lit(1)).alias(n))
+    counts = df.groupBy(*[column(f) for f in fields]).agg(F.count(F.lit(1)).alias(n))
     if not fields:
         counts = counts.filter(F.col(n) > 0)
     return counts
@@ -25,7 +26,7 @@ def count_by(df: DataFrame, fields: Sequence[str], n: str = "n") -> DataFrame:
 
 def count_by_label(df: DataFrame, fields: Sequence[str], label: str = "label", n: str = "n") -> DataFrame:
     """Rows per ``name:value `` label text; keys whose labels coincide merge."""
-    labelled = df.select(key_label([(f, F.col(f)) for f in fields]).alias(label))
+    labelled = df.select(key_label([(f, column(f)) for f in fields]).alias(label))
     return count_by(labelled, [label], n)
 
 
@@ -37,8 +38,8 @@ def list_by(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str
     """
     if not by:
         raise ValueError("list_by needs group columns; one list of a whole table does not scale")
-    entries = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order_by], F.col(value).alias("_v"))))
-    return df.groupBy(*by).agg(F.transform(entries, lambda e: e["_v"]).alias(out))
+    entries = F.sort_array(F.collect_list(F.struct(*[column(c) for c in order_by], column(value).alias("_v"))))
+    return df.groupBy(*[column(b) for b in by]).agg(F.transform(entries, lambda e: e["_v"]).alias(out))
 
 
 def count_map_by(df: DataFrame, key: str, by: Sequence[str], out: str = "counts") -> DataFrame:
@@ -50,5 +51,5 @@ def count_map_by(df: DataFrame, key: str, by: Sequence[str], out: str = "counts"
     if not by:
         raise ValueError("count_map_by needs group columns; one map of a whole table does not scale")
     counts = count_by(df, [*by, key], "_n")
-    entry = F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), F.col("_n").alias("value")))
-    return counts.groupBy(*by).agg(F.map_from_entries(F.collect_list(entry)).alias(out))
+    entry = F.when(column(key).isNotNull(), F.struct(column(key).alias("key"), F.col("_n").alias("value")))
+    return counts.groupBy(*[column(b) for b in by]).agg(F.map_from_entries(F.collect_list(entry)).alias(out))

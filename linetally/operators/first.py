@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linetally.functions.split import column
+
 _PICK = "_pick"
 
 
@@ -34,16 +36,18 @@ def first_per_key(
     if order_by is None:
         return any_per_key(df, keys, payload)
     rest = _payload(df, keys, order_by, payload)
-    picked = F.struct(*[F.col(c) for c in [*order_by, *rest]])
+    picked = F.struct(*[column(c) for c in [*order_by, *rest]])
     if not keys:
-        return df.orderBy(*order_by).limit(1).select(*order_by, *rest)
-    return df.groupBy(*keys).agg(F.min(picked).alias(_PICK)).select(*keys, f"{_PICK}.*")
+        return df.orderBy(*[column(c) for c in order_by]).limit(1).select(*[column(c) for c in [*order_by, *rest]])
+    grouped = df.groupBy(*[column(k) for k in keys]).agg(F.min(picked).alias(_PICK))
+    return grouped.select(*[column(k) for k in keys], f"{_PICK}.*")
 
 
 def any_per_key(df: DataFrame, keys: Sequence[str], payload: Sequence[str] | None = None) -> DataFrame:
     """One whole row per key, whichever is cheapest to keep."""
     rest = _payload(df, keys, [], payload)
-    return df.groupBy(*keys).agg(F.any_value(F.struct(*rest)).alias(_PICK)).select(*keys, f"{_PICK}.*")
+    grouped = df.groupBy(*[column(k) for k in keys]).agg(F.any_value(F.struct(*[column(c) for c in rest])).alias(_PICK))
+    return grouped.select(*[column(k) for k in keys], f"{_PICK}.*")
 
 
 def random_per_key(df: DataFrame, keys: Sequence[str], seed: int, payload: Sequence[str] | None = None) -> DataFrame:
@@ -54,6 +58,7 @@ def random_per_key(df: DataFrame, keys: Sequence[str], seed: int, payload: Seque
     the same input files give the same rows.
     """
     rest = _payload(df, keys, [], payload)
-    drawn = df.select(*keys, *rest, F.rand(seed).alias("_draw"))
-    picked = F.min(F.struct(F.col("_draw"), *[F.col(c) for c in rest])).alias(_PICK)
-    return drawn.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"{_PICK}.{c}").alias(c) for c in rest])
+    drawn = df.select(*[column(c) for c in [*keys, *rest]], F.rand(seed).alias("_draw"))
+    picked = F.min(F.struct(F.col("_draw"), *[column(c) for c in rest])).alias(_PICK)
+    grouped = drawn.groupBy(*[column(k) for k in keys]).agg(picked)
+    return grouped.select(*[column(k) for k in keys], *[F.col(_PICK).getField(c).alias(c) for c in rest])

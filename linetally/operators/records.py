@@ -10,17 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from linetally.functions.labels import key_label
-from linetally.functions.split import RECORD_SEPARATOR, field_at, split_trailing
+from linetally.functions.split import RECORD_SEPARATOR, column, field_at, split_trailing
 from linetally.operators.layouts import Layout
 
 PIECES = "_pieces"
 
 
-def with_pieces(df: DataFrame, col: str = "value", sep: str = RECORD_SEPARATOR, name: str = PIECES) -> DataFrame:
-    """Add the split pieces of ``col`` as an array column, computed once."""
-    return df.withColumn(name, split_trailing(F.col(col), sep))
-
-
 def parse_records(
     df: DataFrame,
     layout: Layout,
@@ -42,10 +37,10 @@ def parse_records(
     wanted = list(fields) if fields is not None else list(layout.fields)
     positions = layout.positions(wanted)
     carried = list(keep) if keep is not None else list(df.columns)
-    pieces = split_trailing(F.col(col), sep)
-    raw = [F.col(col).alias("_raw")] if strict else []
-    staged = df.select(*[F.col(c) for c in carried], *raw, pieces.alias(PIECES))
-    out = [F.col(c) for c in carried]
+    pieces = split_trailing(column(col), sep)
+    raw = [column(col).alias("_raw")] if strict else []
+    staged = df.select(*[column(c) for c in carried], *raw, pieces.alias(PIECES))
+    out = [column(c) for c in carried]
     for name, pos in zip(wanted, positions):
         value = field_at(PIECES, pos)
         if strict:
@@ -62,11 +57,6 @@ def parse_records(
     return staged.select(*out)
 
 
-def parsed_field(layout: Layout, field: str, pieces: str = PIECES) -> Column:
-    """One layout field of an already split line."""
-    return field_at(pieces, layout.position(field))
-
-
 def _field(df: DataFrame, name: str):
     """The schema field of column ``name``, matched ignoring case as Spark resolves names."""
     hits = [f for f in df.schema.fields if f.name.lower() == name.lower()]
@@ -77,7 +67,7 @@ def _field(df: DataFrame, name: str):
 
 def _as_text(df: DataFrame, name: str) -> Column:
     field = _field(df, name)
-    col = F.col(f"`{field.name}`")
+    col = column(field.name)
     if isinstance(field.dataType, StringType):
         return col
     return col.cast("string")
@@ -116,4 +106,4 @@ def split_matching(df: DataFrame, conditions: Mapping[str, str | None], flag: st
 
 def with_key_label(df: DataFrame, fields: Sequence[str], label: str = "key_label") -> DataFrame:
     """Add the ``name:value `` label of the chosen fields, NULL written ``null``."""
-    return df.withColumn(label, key_label([(f, F.col(f)) for f in fields]))
+    return df.withColumn(label, key_label([(f, column(f)) for f in fields]))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linetally.functions.split import split_words
+from linetally.functions.split import column, split_words
 from linetally.operators.counts import count_by
 
 
@@ -18,7 +18,7 @@ def tokenize(df: DataFrame, col: str, keep: Sequence[str] = (), pos: str = "pos"
     dropped: an empty line gives one empty word, a line of spaces none, a NULL
     line none. Case, punctuation, tabs and newlines stay in the words.
     """
-    return df.select(*keep, F.posexplode(split_words(F.col(col))).alias(pos, word))
+    return df.select(*[column(k) for k in keep], F.posexplode(split_words(column(col))).alias(pos, word))
 
 
 def word_count(tokens: DataFrame, word: str = "word", n: str = "n") -> DataFrame:

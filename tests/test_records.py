@@ -181,3 +181,13 @@ def test_word_count_of_the_ten_records(spark):
     assert gathered == TEN
     pair = counts.filter(F.col("word") == TEN[0]).select(pair_line("word", "n").alias("p")).head()["p"]
     assert pair == "(a1,b2,c3,d4,e5,f6,g7,1)"
+
+
+def test_field_names_with_dots(spark):
+    dotted = Layout("dotted", ("region", "site.code", "kind"))
+    parsed = parse_records(from_lines(spark, ["n,s1,pump", "n,s1,fan", "s,s2,pump"]), dotted)
+    assert keep_matching(parsed, {"site.code": "s1"}).count() == 2
+    assert sorted((r["site.code"], r["n"]) for r in count_by(parsed, ["site.code"]).collect()) == [("s1", 2), ("s2", 1)]
+    assert with_key_label(parsed, ["site.code"]).filter(F.col("seq") == 0).head()["key_label"] == "site.code:s1 "
+    firsts = first_per_key(parsed, ["site.code"], ["seq"], ["kind"]).collect()
+    assert sorted((r["site.code"], r["seq"], r["kind"]) for r in firsts) == [("s1", 0, "pump"), ("s2", 2, "pump")]
