@@ -33,6 +33,7 @@ def column(name: str) -> Column:
 
 
 def as_column(col: str | Column) -> Column:
+    """A column from a name (quoted) or a column expression as it is."""
     return column(col) if isinstance(col, str) else col
 
 

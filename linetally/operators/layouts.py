@@ -23,6 +23,8 @@ class LayoutError(ValueError):
 
 @dataclass(frozen=True)
 class Layout:
+    """The ordered field names of a line layout; field ``i`` is piece ``i`` of a line."""
+
     name: str
     fields: tuple[str, ...]
 
@@ -44,6 +46,7 @@ class Layout:
 
 
 def collect_config(df: DataFrame) -> list:
+    """The rows of a configuration table; refuses tables larger than configuration can be."""
     rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
     if len(rows) > MAX_CONFIG_ROWS:
         raise ValueError(f"configuration table has more than {MAX_CONFIG_ROWS} rows")

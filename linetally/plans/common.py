@@ -38,14 +38,17 @@ def record_lines(spark: SparkSession, data_dir: str, columns: list[str] | None =
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text lines, spread over all cores when the scan has few partitions."""
     return use_all_cores(read_table(spark, data_dir, "text_lines", ["doc_name", "line_no", "text"]))
 
 
 def layout(spark: SparkSession, data_dir: str, name: str = REC7) -> Layout:
+    """A layout from the folder's ``field_lists`` table."""
     return load_layout(read_table(spark, data_dir, "field_lists"), name)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """``out_dir``, or a new folder below the shared work folder."""
     return out_dir if out_dir is not None else new_folder(spark, name)
 
 

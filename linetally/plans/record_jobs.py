@@ -84,6 +84,7 @@ def record_split_job(
 
 
 def record_counts(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Lines per key with the key's ``name:value `` label."""
     counts = count_by(parsed, keys)
     return counts.select(*keys, key_label([(k, F.col(k)) for k in keys]).alias("label"), "n")
 

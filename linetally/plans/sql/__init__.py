@@ -12,4 +12,5 @@ HERE = Path(__file__).parent
 
 
 def oracle_queries() -> dict[str, str]:
+    """The SQL of every query, by query name."""
     return {p.stem: p.read_text(encoding="utf-8") for p in sorted(HERE.glob("*.sql"))}

@@ -40,6 +40,7 @@ def store_latest_upsert(spark: SparkSession, data_dir: str, table_dir: str | Non
 
 
 def store_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live row of every key: its latest version, unless that is a deletion."""
     return current_rows(_versions(spark, data_dir), "row_key", STORE_COLUMNS)
 
 

@@ -49,6 +49,7 @@ def order_key_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per word of every document: doc_id, pos, word."""
     return tokenize(use_all_cores(read_table(spark, data_dir, "documents", ["doc_id", "text"])), "text", keep=["doc_id"])
 
 

@@ -20,10 +20,12 @@ from linetally.sinks.text import count_line, pair_line, write_lines
 
 
 def text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per word of every text line: doc_name, line_no, pos, word."""
     return tokenize(text_lines(spark, data_dir), "text", keep=["doc_name", "line_no"])
 
 
 def text_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every word of the text lines."""
     return word_count(text_tokens(spark, data_dir))
 
 

@@ -18,6 +18,8 @@ LOG_SCHEMA = "version bigint, batch string"
 
 
 class SnapshotTable:
+    """A Parquet table kept as numbered snapshots under ``path`` with a commit log."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` is stored in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 

@@ -25,6 +25,7 @@ EVENT_TIME = "event_time"
 
 
 def feed_stream(spark: SparkSession, data_dir: str, glob: str | None = "feed_messages.parquet", files_per_batch: int | None = None) -> DataFrame:
+    """Feed message files landing in ``data_dir``, as a stream."""
     return parquet_stream(spark, data_dir, FEED_SCHEMA, glob, files_per_batch)
 
 
