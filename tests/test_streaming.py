@@ -5,7 +5,14 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from linetally.streaming.feed import feed_first_per_site_stream, feed_ingest_exactly_once, feed_late_drop_stream, feed_validation_stream
+from linetally.streaming.feed import (
+    feed_first_per_site_stream,
+    feed_ingest_exactly_once,
+    feed_late_drop_stream,
+    feed_validation_stream,
+    feed_window_counts_stream,
+    feed_word_count_stream,
+)
 from linetally.streaming.files import record_count_stream_upsert, record_files_incremental_keep, text_word_count_stream
 from tests.compare import multiset
 
@@ -152,3 +159,20 @@ def test_late_drop_stream_drops_only_messages_behind_the_watermark(spark, scratc
     final = feed_late_drop_stream(spark, land, allowed_delay="1 hour", out_dir=out, checkpoint=ckpt, glob="m-*.parquet")
     got = sorted((r["window_start"].hour, r["site"], r["n"]) for r in final.collect())
     assert got == [(9, "c", 1), (10, "a", 1), (10, "b", 1), (11, "a", 1)]
+
+
+def test_feed_counts_across_restarts(spark, scratch):
+    land = os.path.join(scratch, "feed")
+    os.makedirs(land)
+    words_out, words_ckpt = os.path.join(scratch, "words"), os.path.join(scratch, "words_ckpt")
+    hours_out, hours_ckpt = os.path.join(scratch, "hours"), os.path.join(scratch, "hours_ckpt")
+    _feed(os.path.join(land, "m-1.parquet"), FEED_1)
+    feed_word_count_stream(spark, land, out_dir=words_out, checkpoint=words_ckpt, glob="m-*.parquet")
+    feed_window_counts_stream(spark, land, out_dir=hours_out, checkpoint=hours_ckpt, glob="m-*.parquet")
+    _feed(os.path.join(land, "m-2.parquet"), FEED_2)
+    words = feed_word_count_stream(spark, land, out_dir=words_out, checkpoint=words_ckpt, glob="m-*.parquet")
+    hours = feed_window_counts_stream(spark, land, out_dir=hours_out, checkpoint=hours_ckpt, glob="m-*.parquet")
+    lines = ["r,s1,k,ok,d,1,x", "r,s2,k,fail,d,1,y", "r,s1,k,ok,d,1,early", "r,s3"]
+    assert multiset(words.collect()) == multiset([(w, 1) for w in lines])
+    got = sorted((r["window_start"].hour, r["site"], r["n"]) for r in hours.collect())
+    assert got == [(2, "s1", 1), (5, "s1", 1), (6, "s2", 1), (7, "s3", 1)]
