@@ -29,13 +29,43 @@ def feed_stream(spark: SparkSession, data_dir: str, glob: str | None = "feed_mes
     return parquet_stream(spark, data_dir, FEED_SCHEMA, glob, files_per_batch)
 
 
+def ntz_to_instant(col):
+    """A time without zone as the instant with the same UTC wall clock, whatever the session zone.
+
+    The wall-clock fields of a time without zone are read as they are and
+    turned into epoch microseconds with integer arithmetic.
+    """
+    days = F.datediff(col.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = days * 86_400 + F.hour(col).cast("long") * 3_600 + F.minute(col).cast("long") * 60 + F.second(col).cast("long")
+    fraction = F.date_format(col, "SSSSSS").cast("long")
+    return F.timestamp_micros(seconds * 1_000_000 + fraction)
+
+
+def instant_to_ntz(col):
+    """The UTC wall clock of an instant, as a time without zone.
+
+    Built from the epoch microseconds with date and integer arithmetic,
+    which, unlike timestamp arithmetic, never consults the session zone.
+    """
+    micros_per_day = 86_400_000_000
+    micros = F.unix_micros(col)
+    days = F.floor(micros / F.lit(micros_per_day)).cast("int")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), days)
+    in_day = micros - days.cast("long") * F.lit(micros_per_day)
+    hour = (in_day / F.lit(3_600_000_000)).cast("int")
+    minute = ((in_day / F.lit(60_000_000)).cast("long") % 60).cast("int")
+    second = ((in_day % F.lit(60_000_000)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, minute, second)
+
+
 def with_event_time(messages: DataFrame, lateness: str) -> DataFrame:
     """Add ``event_time``, the producer time as a TIMESTAMP, with a watermark ``lateness`` behind it.
 
-    Watermarks need TIMESTAMP; the feed's times have no time zone, so they
-    are read in the session time zone and converted back on output.
+    Watermarks need TIMESTAMP while the feed's times have no zone; they are
+    read as UTC wall clock, so hour windows do not move with the session's
+    time zone or its daylight saving changes.
     """
-    return messages.withColumn(EVENT_TIME, F.col("produced_at").cast("timestamp")).withWatermark(EVENT_TIME, lateness)
+    return messages.withColumn(EVENT_TIME, ntz_to_instant(F.col("produced_at"))).withWatermark(EVENT_TIME, lateness)
 
 
 def distinct_messages(messages: DataFrame, lateness: str = FEED_LATENESS) -> DataFrame:
@@ -142,7 +172,7 @@ def feed_late_drop_stream(
     messages = with_event_time(feed_stream(spark, data_dir, glob), allowed_delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
     lines = decoded_lines(messages)
     counts = lines.groupBy(F.window(EVENT_TIME, "1 hour").alias("w"), _site().alias("site")).agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "site", "n")
+    counts = counts.select(instant_to_ntz(F.col("w.start")).alias("window_start"), "site", "n")
 
     def merge(batch: DataFrame, batch_id: str) -> None:
         replace_rows(table, batch, ["window_start", "site"])

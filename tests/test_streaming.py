@@ -176,3 +176,28 @@ def test_feed_counts_across_restarts(spark, scratch):
     assert multiset(words.collect()) == multiset([(w, 1) for w in lines])
     got = sorted((r["window_start"].hour, r["site"], r["n"]) for r in hours.collect())
     assert got == [(2, "s1", 1), (5, "s1", 1), (6, "s2", 1), (7, "s3", 1)]
+
+
+def test_event_time_ignores_the_session_time_zone(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from linetally.streaming.feed import instant_to_ntz, ntz_to_instant
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Made-up time inside the hour skipped by the 2026 spring clock change in New York.
+        df = spark.createDataFrame([(dt.datetime(2026, 3, 8, 2, 30),)], "t timestamp_ntz")
+        row = df.select(instant_to_ntz(F.window(ntz_to_instant(F.col("t")), "1 hour").start).alias("w")).head()
+        assert row["w"] == dt.datetime(2026, 3, 8, 2, 0)
+        # Made-up times around both 2026 clock changes and at the epoch, with microseconds.
+        times = [dt.datetime(2026, 3, 8, 2, 59, 59, 999999), dt.datetime(2026, 11, 1, 1, 30, 0, 123456), dt.datetime(1970, 1, 1), dt.datetime(1969, 12, 31, 23, 0, 0, 1)]
+        back = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz").select(instant_to_ntz(ntz_to_instant(F.col("t"))).alias("t"))
+        assert [r["t"] for r in back.collect()] == times
+        utc = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz").select(F.unix_micros(ntz_to_instant(F.col("t"))).alias("us"))
+        epoch = dt.datetime(1970, 1, 1)
+        assert [r["us"] for r in utc.collect()] == [(t - epoch) // dt.timedelta(microseconds=1) for t in times]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
