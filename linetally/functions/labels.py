@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linetally.functions.formats import LABEL_NAME_END, LABEL_PART_END, NULL_TEXT
 from linetally.functions.split import as_column
 
-NULL_TEXT = "null"
-
 
 def null_as_text(col: str | Column) -> Column:
     """The value as a string, with NULL written as ``null``."""
@@ -25,7 +24,7 @@ def key_label(fields: Sequence[tuple[str, str | Column]]) -> Column:
     """
     parts: list[Column] = []
     for name, col in fields:
-        parts += [F.lit(f"{name}:"), null_as_text(col), F.lit(" ")]
+        parts += [F.lit(name + LABEL_NAME_END), null_as_text(col), F.lit(LABEL_PART_END)]
     if not parts:
         return F.lit("")
     return F.concat(*parts)

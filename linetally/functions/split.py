@@ -23,8 +23,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RECORD_SEPARATOR = ","
-WORD_SEPARATOR = " "
+from linetally.functions.formats import RECORD_SEPARATOR, WORD_SEPARATOR
 
 
 def column(name: str) -> Column:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from linetally.functions.labels import key_label
-from linetally.functions.split import RECORD_SEPARATOR, column, field_at, split_trailing
+from linetally.functions.formats import RECORD_SEPARATOR
+from linetally.functions.split import column, field_at, split_trailing
 from linetally.operators.layouts import Layout
 
 PIECES = "_pieces"

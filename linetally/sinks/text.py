@@ -7,21 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linetally.functions.formats import COUNT_SEPARATOR, PAIR_CLOSE, PAIR_OPEN, PAIR_SEPARATOR, RECORD_SEPARATOR
 from linetally.functions.labels import null_as_text
 from linetally.functions.split import as_column
 
 
 def pair_line(key: str | Column, n: str | Column) -> Column:
     """``(key,n)`` with no space and no escaping; a NULL key is written ``null``."""
-    return F.concat(F.lit("("), null_as_text(key), F.lit(","), as_column(n).cast("string"), F.lit(")"))
+    return F.concat(F.lit(PAIR_OPEN), null_as_text(key), F.lit(PAIR_SEPARATOR), as_column(n).cast("string"), F.lit(PAIR_CLOSE))
 
 
-def count_line(key: str | Column, n: str | Column, prefix: str = "", sep: str = " : ") -> Column:
+def count_line(key: str | Column, n: str | Column, prefix: str = "", sep: str = COUNT_SEPARATOR) -> Column:
     """``<prefix><key><sep><n>``, the printed form of one count."""
     return F.concat(F.lit(prefix), null_as_text(key), F.lit(sep), as_column(n).cast("string"))
 
 
-def field_line(fields: Sequence[str | Column], sep: str = ",", prefix: str = "") -> Column:
+def field_line(fields: Sequence[str | Column], sep: str = RECORD_SEPARATOR, prefix: str = "") -> Column:
     """``<prefix>`` followed by the fields joined with ``sep``; NULL fields are written ``null``."""
     return F.concat(F.lit(prefix), F.concat_ws(sep, *[null_as_text(f) for f in fields]))
 
@@ -31,7 +32,7 @@ def write_pairs(counts: DataFrame, path: str, key: str = "word", n: str = "n") -
     write_lines(counts, path, pair_line(key, n))
 
 
-def write_lines(df: DataFrame, path: str, line: str | Column | Sequence[str] = "value", sep: str = ",", prefix: str = "") -> None:
+def write_lines(df: DataFrame, path: str, line: str | Column | Sequence[str] = "value", sep: str = RECORD_SEPARATOR, prefix: str = "") -> None:
     """Write one text line per row to the new folder ``path``.
 
     ``line`` is a column (name or expression) holding the line, or a list of
