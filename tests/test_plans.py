@@ -2,11 +2,14 @@
 
 import contextlib
 import io
+import os
 
-from linetally.operators import count_by, first_per_key, keep_matching, parse_records
+from pyspark.sql import functions as F
+
+from linetally.operators import count_by, first_per_key, keep_matching, number_rows, parse_records
 from linetally.plans import record_jobs, table_jobs, text_jobs
 from linetally.plans.common import layout, record_lines
-from linetally.sources import read_table
+from linetally.sources import read_lines, read_table
 
 
 def plan(df) -> str:
@@ -45,3 +48,20 @@ def test_no_python_evaluation_in_record_and_word_jobs(spark, sf0001):
     ):
         text = plan(df)
         assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_line_positions_broadcast_only_split_counts(spark, scratch):
+    os.makedirs(os.path.join(scratch, "in"))
+    with open(os.path.join(scratch, "in", "a.txt"), "w") as f:
+        f.write("x\ny\n")
+    text = plan(read_lines(spark, os.path.join(scratch, "in")))
+    assert "BroadcastHashJoin" in text
+    assert "BroadcastExchange" in text
+
+
+def test_global_numbering_windows_only_partition_counts(spark, sf0001):
+    numbered = number_rows(read_table(spark, sf0001, "orders", ["o_orderkey"]), [F.col("o_orderkey")])
+    text = plan(numbered)
+    window_lines = [line for line in text.splitlines() if "Window [" in line]
+    assert window_lines and all("_n" in line for line in window_lines)
+    assert "BroadcastHashJoin" in text
