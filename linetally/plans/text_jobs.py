@@ -122,3 +122,21 @@ def approx_distinct_words_per_doc(spark: SparkSession, data_dir: str, rsd: float
 def approx_heavy_words(spark: SparkSession, data_dir: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
     """Words making up at least ``support`` of all word occurrences, from bounded per-task summaries."""
     return heavy_hitters(text_tokens(spark, data_dir).select("word"), "word", support, error)
+
+
+def text_line_length_profile(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per text file: lines, words, median and 90th percentile of words per line, and the longest line.
+
+    Spots files with lines of thousands of words. Words per line follow the
+    single-space rule (a NULL line has none). The percentiles come from
+    mergeable quantile summaries, built per partition before the shuffle,
+    with rank error 1 / ``accuracy``.
+    """
+    per_line = text_lines(spark, data_dir).select("doc_name", F.coalesce(F.size(split_words("text")), F.lit(0)).alias("words"))
+    profile = per_line.groupBy("doc_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("words").alias("n_words"),
+        F.percentile_approx("words", [0.5, 0.9], accuracy).alias("_q"),
+        F.max("words").alias("max_words"),
+    )
+    return profile.select("doc_name", "n_lines", "n_words", F.col("_q")[0].alias("p50_words"), F.col("_q")[1].alias("p90_words"), "max_words")

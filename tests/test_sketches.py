@@ -73,3 +73,27 @@ def test_site_count_estimates_on_record_lines(spark, sf001):
     assert set(got) == set(exact)
     assert all(got[s] >= n for s, n in exact.items())
     assert sum(1 for s, n in exact.items() if got[s] <= n + 0.001 * total) >= 0.99 * len(exact)
+
+
+def test_text_line_length_profile_against_exact_counts(spark, sf001):
+    lines = text_jobs.text_lines(spark, sf001).collect()
+    per_doc = {}
+    for r in lines:
+        text = r["text"]
+        if text is None:
+            words = 0
+        else:
+            pieces = text.split(" ")
+            while pieces and pieces[-1] == "":
+                pieces.pop()
+            words = 1 if text == "" else len(pieces)
+        per_doc.setdefault(r["doc_name"], []).append(words)
+    got = {r["doc_name"]: r for r in text_jobs.text_line_length_profile(spark, sf001).collect()}
+    assert set(got) == set(per_doc)
+    for doc, counts in per_doc.items():
+        row, m = got[doc], len(counts)
+        assert (row["n_lines"], row["n_words"], row["max_words"]) == (m, sum(counts), max(counts))
+        for q, value in ((0.5, row["p50_words"]), (0.9, row["p90_words"])):
+            assert value in counts
+            assert sum(1 for c in counts if c <= value) >= (q - 0.01) * m
+            assert sum(1 for c in counts if c < value) <= (q + 0.01) * m
