@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linetally.session import new_folder
+
 
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -44,3 +46,13 @@ def bounded_sample(df: DataFrame, key: str, max_rows: int) -> DataFrame:
         return df
     share = int(max_rows / total * (1 << 30))
     return df.where(F.pmod(F.xxhash64(F.col(quoted(key)), F.lit(17)), F.lit(1 << 30)) < share)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` saved as Parquet in the shared work folder and read again.
+
+    What is computed from it survives lost executors without going back to the input.
+    """
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
