@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linetally.llm.batches import quoted, with_computed
-from linetally.llm.words import NOT_ALPHANUMERIC, Words, hashed_words, mixed
+from linetally.llm.words import NOT_ALPHANUMERIC, Words, hashed_words, joined_ranges, mixed
 
 # Together these leave a hit in any 13 words of which up to three are replaced.
 MASKS = ((0, 1, 2, 4, 5), (0, 1, 3, 6, 8), (0, 1, 2, 6, 8))
@@ -75,7 +75,7 @@ class SeedIndex:
             at = np.flatnonzero(seen[seeds >> shift])
             low, high = np.searchsorted(self.seeds, seeds[at], "left"), np.searchsorted(self.seeds, seeds[at], "right")
             at, low, counts = at[high > low], low[high > low], (high - low)[high > low]
-            hit = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            hit = joined_ranges(low, counts)
             at = np.repeat(at, counts)
             tried.append(np.stack([rows[at], self.item[hit], at - self.place[hit]], axis=1))
         for row, item, start in np.unique(np.concatenate(tried), axis=0).tolist():

@@ -42,6 +42,11 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return up[:size], down[:size]
 
 
+def joined_ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The integers ``start, ..., start + count - 1`` of every pair, one range after the other."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """A 64-bit hash of ``values[start:stop]`` for each pair of bounds, in constant time each."""
     up, down = _powers(len(values) + 1)
