@@ -27,13 +27,14 @@ def with_computed(
     added = StructType.fromDDL(fields)
     taken = {f.name.lower() for f in added}
     keep = [c for c in keep if c.lower() not in taken]
-    source = df.select(*[F.col(quoted(c)) for c in keep], F.col(quoted(column)).alias("_input"))
-    schema = StructType([*source.schema.fields[:-1], *added.fields])
+    source = df.select(*[F.col(quoted(c)) for c in keep], *([] if column in keep else [F.col(quoted(column)).alias("_input")]))
+    at = keep.index(column) if column in keep else len(keep)
+    schema = StructType([*source.schema.fields[: len(keep)], *added.fields])
     names = [f.name for f in schema]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            new = [pa.array(x) for x in compute(batch.column(len(keep)))]
+            new = [pa.array(x) for x in compute(batch.column(at))]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *new], names=names)
 
     return source.mapInArrow(run, schema)

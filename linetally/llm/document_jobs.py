@@ -1,4 +1,4 @@
-"""Jobs over the ``documents`` table that judge each text on its own."""
+"""Jobs that apply the text operators to the whole ``documents`` table."""
 
 from __future__ import annotations
 
@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from linetally.llm.contamination import find_contamination
 from linetally.llm.language import identify_language, train_language_model
+from linetally.llm.licences import scan_licences
+from linetally.llm.mixing import mix_sources
+from linetally.llm.near_duplicates import join_near_duplicates
+from linetally.llm.quality import judge_quality
+from linetally.llm.repeats import remove_repeats
 from linetally.llm.toxicity import score_toxicity, train_toxicity_model
+from linetally.llm.training_order import read_training_order, write_training_order
 from linetally.sources.tables import read_table
 
 
@@ -37,3 +43,36 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document and benchmark item that share a passage, with where it stands."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     return find_contamination(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document among texts that share nine tenths of their word triples."""
+    return join_near_duplicates(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known licence phrases and notices in every document."""
+    return scan_licences(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts behind the quality rules and their verdict for every document."""
+    return judge_quality(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 35-word passages that stand elsewhere too, as counts and a digest."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the weighted mix of sources takes."""
+    mixed = mix_sources(read_table(spark, data_dir, "documents", ["doc_id", "text", "source"]))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token records in training order; returns the index of the written shards."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return read_training_order(docs, write_training_order(docs))

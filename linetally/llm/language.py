@@ -7,7 +7,7 @@ codeword costs the least logistic loss over all bits, so a few wrong bits are ou
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -103,21 +103,13 @@ def train_language_model(
     return LanguageModel(languages, codes, np.log(sides[0] / sides[1]).astype(np.float32) if languages else np.zeros((BUCKETS, 0), np.float32))
 
 
-def identify_language(
-    docs: DataFrame, model: LanguageModel, text: str = "text", keep: Sequence[str] = ("doc_id",), least_lead: float = 0.05
-) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``ambiguous`` to the columns ``keep``.
-
-    ``lang_pred`` is ``und``, with score 0, for a NULL text and for one without a letter.
-    ``score`` is the winner's share against all languages, from 0 to 1. ``ambiguous`` marks a
-    text whose winner leads the next language by less than ``least_lead``, and every ``und``.
-    """
+def _decision(model: LanguageModel, least_lead: float) -> Callable[[pa.Array], list]:
     names = np.array([*model.languages, UNDETERMINED], object)
 
-    def compute(column: pa.Array) -> list:
+    def decide(column: pa.Array) -> list:
         chosen = np.full(len(column), len(model.languages))
         score, lead = np.zeros(len(column)), np.zeros(len(column))
-        lettered = np.array([x is not None and any(map(str.isalpha, x)) for x in column.to_pylist()], bool)
+        lettered = np.array([x.is_valid and any(map(str.isalpha, x.as_py())) for x in column], bool)
         for row, counts in _trigram_counts(column):
             if not model.languages:
                 break
@@ -134,4 +126,23 @@ def identify_language(
         score[~lettered] = 0
         return [names[chosen].tolist(), score, (lead < least_lead) | (chosen == len(model.languages))]
 
-    return with_computed(docs, keep, text, "lang_pred string, score double, ambiguous boolean", compute)
+    return decide
+
+
+def identify_language(
+    docs: DataFrame, model: LanguageModel, text: str = "text", keep: Sequence[str] = ("doc_id",), least_lead: float = 0.01
+) -> DataFrame:
+    """Add ``lang_pred``, ``score`` and ``ambiguous`` to the columns ``keep``.
+
+    ``lang_pred`` is ``und``, with score 0, for a NULL text and for one without a letter.
+    ``score`` is the winner's share against all languages, from 0 to 1. ``ambiguous`` marks a
+    text whose winner leads the next language by less than ``least_lead``, and every ``und``.
+    """
+    return with_computed(docs, keep, text, "lang_pred string, score double, ambiguous boolean", _decision(model, least_lead))
+
+
+def drop_unknown_languages(docs: DataFrame, model: LanguageModel, text: str = "text", least_lead: float = 0.01) -> DataFrame:
+    """The rows of ``docs`` whose language is known and not ambiguous, with the same columns."""
+    decide = _decision(model, least_lead)
+    judged = with_computed(docs, docs.columns, text, "_unknown boolean", lambda column: decide(column)[2:])
+    return judged.where("not _unknown").drop("_unknown")

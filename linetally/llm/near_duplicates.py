@@ -191,3 +191,15 @@ def join_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("_key")).alias("component_id"),
         F.when(F.col("n") > 0, F.col("n_links")).otherwise(0).alias("n_links"),
     )
+
+
+def drop_near_duplicates(docs: DataFrame, text: str = "text", percent: int = 90) -> DataFrame:
+    """One row of each group of ``join_near_duplicates``, with the same columns.
+
+    Which row stays depends only on the rows themselves. Texts without words all stay, unless the
+    whole row is repeated.
+    """
+    tagged = docs.withColumn("_id", F.xxhash64(*[F.col(quoted(c)) for c in docs.columns]))
+    groups = join_near_duplicates(tagged, text, "_id", percent)
+    first = groups.where("_id = component_id").select("_id").distinct()
+    return tagged.join(first, "_id", "left_semi").dropDuplicates(["_id"]).drop("_id")
