@@ -153,8 +153,8 @@ def read_training_order(docs: DataFrame, path: str, length: int = 1024) -> DataF
     """
     kind = record_type(length)
     spark = docs.sparkSession
-    schema = "path string, modificationTime timestamp, length long, content binary, shard int"
-    files = spark.read.format("binaryFile").schema(schema).option("pathGlobFilter", "part-*").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    files = files.withColumn("shard", F.regexp_extract("path", "/shard=([0-9]+)/[^/]*$", 1).cast("int"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     earlier = files.select("shard", (F.col("length") / kind.itemsize).cast("long").alias("n"))
     earlier = earlier.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
