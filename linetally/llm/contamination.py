@@ -88,7 +88,8 @@ class SeedIndex:
             sums = np.concatenate([[0], np.cumsum(equal)])
             good = np.flatnonzero(sums[size:] - sums[:-size] >= (LEAST_EQUAL if size == WINDOW else size))
             if len(good):
-                a, b = good[0], good[-1] + size
+                a, b = good[0] + int(equal[good[0] :].argmax()), good[-1] + size
+                b -= int(equal[a:b][::-1].argmax())
                 yield row, item, int(begin - words.first[row] + a), int(b - a), int(sums[b] - sums[a])
 
     def bitmap(self) -> np.ndarray:
