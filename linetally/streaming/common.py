@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StringType, StructField, StructType
 
 from linetally.plans.common import output_folder
 from linetally.sinks.snapshots import SnapshotTable
@@ -13,25 +18,80 @@ RECORD_SCHEMA = "file_name string, line_no bigint, value string, loaded_at times
 TEXT_SCHEMA = "doc_name string, line_no bigint, text string"
 MESSAGE_ID = ["topic_name", "part_no", "msg_offset"]
 
-# Messages arrive up to this long after later-produced ones.
-FEED_LATENESS = "6 hours"
+# The file source skips files older than the newest one by more than this; no real file is.
+MAX_FILE_AGE = "36500d"
+
+# Messages are stored by ranges of this many offsets, so that a batch is compared with its own ranges only.
+RANGE_OFFSETS = 1_000_000
 
 
-# Files whose modification time is older than the newest file by more than this are skipped
-# after the first batch; a generous age keeps late copies of old files from being lost.
-MAX_FILE_AGE = "365d"
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system that Spark reads it from."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isDirectory()
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files landing in ``folder`` as a stream; ``glob`` picks file names."""
+    """Parquet files landing in ``folder`` as a stream.
+
+    ``glob`` picks file names; where it is the name of a table stored as a folder of files, the
+    stream reads the files that land in that folder.
+    """
     reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
-    if glob:
+    if glob and not set(glob) & set("*?[{") and is_folder(spark, f"{folder}/{glob}"):
+        folder = f"{folder}/{glob}"
+    elif glob:
         reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
+def run_batches(stream: DataFrame, checkpoint: str, use: Callable[[DataFrame, str], None], mode: str = "append") -> None:
+    """Give every micro-batch available now to ``use``, with a name no other batch has.
+
+    The name joins the id that the checkpoint keeps for its query to the batch number. A batch
+    that is replayed after a stop comes with the same name; a stream with a new checkpoint brings
+    new names.
+    """
+
+    def named(batch: DataFrame, number: int) -> None:
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        use(batch, f"{query}-{number}")
+
+    run_to_end(stream.writeStream.outputMode(mode).foreachBatch(named), checkpoint)
+
+
+def land_new_messages(batch: DataFrame, name: str, path: str) -> DataFrame:
+    """Save the messages of a batch that no other batch brought, and return them as saved.
+
+    A message is known by its id alone, however late a copy comes. Saved messages are partitioned
+    by topic, partition and range of offsets, and only the ranges in the batch are looked at. A
+    replayed batch overwrites what it saved before.
+    """
+    spark = batch.sparkSession
+    place = ["topic_name", "part_no", "offset_range"]
+    batch = batch.dropDuplicates(MESSAGE_ID).withColumn("offset_range", F.expr(f"msg_offset div {RANGE_OFFSETS}"))
+    own = f"{path}/batch={name}"
+    schema = StructType([*batch.schema.fields, StructField("batch", StringType())])
+    try:
+        known = spark.read.schema(schema).parquet(path).where(F.col("batch") != name)
+    except AnalysisException:
+        known = spark.createDataFrame([], schema)
+    ranges = batch.select(*place).distinct()
+    known = known.join(ranges, place, "left_semi").select(*MESSAGE_ID)
+    batch.join(known, MESSAGE_ID, "left_anti").write.mode("overwrite").partitionBy(*place).parquet(own)
+    return spark.read.schema(batch.schema).parquet(own)
+
+
+def landed_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows saved below ``path``; none before the first batch."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop; progress is kept in ``checkpoint``."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -1,9 +1,9 @@
 """Streaming jobs over the partitioned message feed (``feed_messages``).
 
 A message is identified by (topic_name, part_no, msg_offset); a redelivered
-copy is the same message. Copies are dropped with a streaming deduplication
-whose state expires behind a watermark on the producer time, sized to the
-feed's lateness.
+copy is the same message. Every batch first saves the messages that no earlier
+batch brought and works on those, so a message counts once, however late it or
+a copy of it arrives and however often the job is stopped.
 """
 
 from __future__ import annotations
@@ -19,7 +19,16 @@ from linetally.operators.records import match_all
 from linetally.plans.common import REC7, layout
 from linetally.plans.merge_jobs import merge_counts, merge_first_lines, replace_rows
 from linetally.sinks.snapshots import SnapshotTable
-from linetally.streaming.common import FEED_LATENESS, FEED_SCHEMA, MESSAGE_ID, job_folders, parquet_stream, run_to_end, table_or_empty
+from linetally.streaming.common import (
+    FEED_SCHEMA,
+    MESSAGE_ID,
+    job_folders,
+    land_new_messages,
+    landed_rows,
+    parquet_stream,
+    run_batches,
+    table_or_empty,
+)
 
 EVENT_TIME = "event_time"
 
@@ -68,11 +77,6 @@ def with_event_time(messages: DataFrame, lateness: str) -> DataFrame:
     return messages.withColumn(EVENT_TIME, ntz_to_instant(F.col("produced_at"))).withWatermark(EVENT_TIME, lateness)
 
 
-def distinct_messages(messages: DataFrame, lateness: str = FEED_LATENESS) -> DataFrame:
-    """Drop redelivered copies; a copy is recognised while its first delivery is within ``lateness``."""
-    return with_event_time(messages, lateness).dropDuplicatesWithinWatermark(MESSAGE_ID)
-
-
 def decoded_lines(messages: DataFrame) -> DataFrame:
     """Messages with their payload decoded; tombstones and undecodable payloads are left out."""
     return messages.withColumn("line", decode_utf8("payload")).filter(F.col("line").isNotNull())
@@ -81,14 +85,13 @@ def decoded_lines(messages: DataFrame) -> DataFrame:
 def feed_ingest_exactly_once(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, glob: str | None = "feed_messages.parquet") -> DataFrame:
     """Land every distinct decodable message as a record line in a Parquet table.
 
-    The file sink commits each micro-batch once and the checkpoint holds both
-    the source progress and the deduplication state, so any number of stops
-    and restarts gives the same table.
+    The saved messages are the table, so any number of stops and restarts
+    gives the same one.
     """
     out, ckpt = job_folders(spark, out_dir, checkpoint, "feed_ingest")
-    lines = decoded_lines(distinct_messages(feed_stream(spark, data_dir, glob))).select(*MESSAGE_ID, "line", "produced_at")
-    run_to_end(lines.writeStream.format("parquet").option("path", f"{out}/table"), ckpt)
-    return spark.read.parquet(f"{out}/table")
+    lines = decoded_lines(feed_stream(spark, data_dir, glob)).select(*MESSAGE_ID, "line", "produced_at")
+    run_batches(lines, ckpt, lambda batch, name: land_new_messages(batch, name, f"{out}/table"))
+    return landed_rows(spark, f"{out}/table", lines.schema)
 
 
 def feed_keep_stream(
@@ -104,28 +107,24 @@ def feed_keep_stream(
     lay = layout(spark, data_dir, layout_name)
     positions = dict(zip(conditions, lay.positions(list(conditions))))
     out, ckpt = job_folders(spark, out_dir, checkpoint, "feed_keep")
-    lines = decoded_lines(distinct_messages(feed_stream(spark, data_dir, glob)))
+    lines = decoded_lines(feed_stream(spark, data_dir, glob))
     fields = lines.select(*MESSAGE_ID, "line", *[field_at(split_fields("line"), p).alias(f) for f, p in positions.items()])
     kept = fields.filter(match_all(fields, conditions)).select(*MESSAGE_ID, "line")
-    run_to_end(kept.writeStream.format("parquet").option("path", f"{out}/table"), ckpt)
-    return spark.read.parquet(f"{out}/table")
-
-
-def _merge_each_batch(stream: DataFrame, ckpt: str, merge) -> None:
-    run_to_end(stream.writeStream.foreachBatch(lambda batch, batch_id: merge(batch, str(batch_id))), ckpt)
+    run_batches(kept, ckpt, lambda batch, name: land_new_messages(batch, name, f"{out}/table"))
+    return landed_rows(spark, f"{out}/table", kept.schema)
 
 
 def feed_word_count_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, glob: str | None = "feed_messages.parquet") -> DataFrame:
     """Word counts over the distinct messages' lines, merged into a table after every batch."""
     out, ckpt = job_folders(spark, out_dir, checkpoint, "feed_word_count")
     table = SnapshotTable(spark, f"{out}/table")
-    lines = decoded_lines(distinct_messages(feed_stream(spark, data_dir, glob))).select("line")
+    lines = decoded_lines(feed_stream(spark, data_dir, glob)).select(*MESSAGE_ID, "line")
 
     def merge(batch: DataFrame, batch_id: str) -> None:
-        words = batch.select(F.explode(split_words("line")).alias("word"))
+        words = land_new_messages(batch, batch_id, f"{out}/messages").select(F.explode(split_words("line")).alias("word"))
         merge_counts(table, words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), ["word"], batch_id)
 
-    _merge_each_batch(lines, ckpt, merge)
+    run_batches(lines, ckpt, merge)
     return table_or_empty(spark, table, "word string, n bigint")
 
 
@@ -137,19 +136,19 @@ def feed_window_counts_stream(spark: SparkSession, data_dir: str, out_dir: str |
     """Distinct messages per site per producer hour; late messages count in their own hour.
 
     Each batch's counts are added to the table, so a late message updates an
-    hour whenever it arrives; the deduplication state alone follows the
-    watermark.
+    hour whenever it arrives.
     """
     out, ckpt = job_folders(spark, out_dir, checkpoint, "feed_window_counts")
     table = SnapshotTable(spark, f"{out}/table")
-    lines = decoded_lines(distinct_messages(feed_stream(spark, data_dir, glob)))
-    keyed = lines.select(F.window("produced_at", "1 hour").start.alias("window_start"), _site().alias("site"))
+    lines = decoded_lines(feed_stream(spark, data_dir, glob))
+    keyed = lines.select(*MESSAGE_ID, F.window("produced_at", "1 hour").start.alias("window_start"), _site().alias("site"))
 
     def merge(batch: DataFrame, batch_id: str) -> None:
-        counts = batch.groupBy("window_start", "site").agg(F.count(F.lit(1)).alias("n"))
+        new = land_new_messages(batch, batch_id, f"{out}/messages")
+        counts = new.groupBy("window_start", "site").agg(F.count(F.lit(1)).alias("n"))
         merge_counts(table, counts, ["window_start", "site"], batch_id)
 
-    _merge_each_batch(keyed, ckpt, merge)
+    run_batches(keyed, ckpt, merge)
     return table_or_empty(spark, table, "window_start timestamp_ntz, site string, n bigint")
 
 
@@ -177,7 +176,7 @@ def feed_late_drop_stream(
     def merge(batch: DataFrame, batch_id: str) -> None:
         replace_rows(table, batch, ["window_start", "site"])
 
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: merge(b, str(i))), ckpt)
+    run_batches(counts, ckpt, merge, "update")
     return table_or_empty(spark, table, "window_start timestamp_ntz, site string, n bigint")
 
 
@@ -198,7 +197,7 @@ def feed_first_per_site_stream(spark: SparkSession, data_dir: str, out_dir: str
     def merge(batch: DataFrame, batch_id: str) -> None:
         merge_first_lines(table, batch, ["site_key"], order, [], batch_id)
 
-    _merge_each_batch(keyed, ckpt, merge)
+    run_batches(keyed, ckpt, merge)
     result = table_or_empty(spark, table, "site_key string, produced_at timestamp_ntz, topic_name string, part_no int, msg_offset bigint")
     return result.select("site_key", "topic_name", "part_no", "msg_offset", "produced_at")
 
@@ -213,25 +212,25 @@ def feed_validation_stream(
 ) -> DataFrame:
     """Tag every distinct message valid, tombstone, bad_utf8 or short, and quarantine the bad ones.
 
-    Each batch is written to ``<out>/checked/batch=<id>`` and its bad
-    messages to ``<out>/quarantine/batch=<id>``, both overwritten when a
-    batch is replayed.
+    Each batch's new messages are saved below ``<out>/checked`` and the bad
+    ones among them in ``<out>/quarantine/batch=<id>``, both overwritten when
+    a batch is replayed.
     """
     width = len(layout(spark, data_dir, layout_name).fields)
     out, ckpt = job_folders(spark, out_dir, checkpoint, "feed_validation")
-    messages = distinct_messages(feed_stream(spark, data_dir, glob))
+    messages = feed_stream(spark, data_dir, glob)
     text = F.col("payload").cast("string")
     reason = (
         F.when(F.col("payload").isNull(), F.lit("tombstone"))
         .when(~F.is_valid_utf8(text), F.lit("bad_utf8"))
         .when(F.size(split_fields(text)) < width, F.lit("short"))
     )
-    checked = messages.select(*MESSAGE_ID, "payload", reason.alias("reason"))
+    checked = messages.select(*MESSAGE_ID, reason.alias("reason"))
 
     def write(batch: DataFrame, batch_id: str) -> None:
-        batch.select(*MESSAGE_ID, "reason").write.mode("overwrite").parquet(f"{out}/checked/batch={batch_id}")
-        batch.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        new = land_new_messages(batch, batch_id, f"{out}/checked")
+        bad = new.where("reason is not null").select(*MESSAGE_ID, "reason")
+        bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
 
-    _merge_each_batch(checked, ckpt, write)
-    checked_rows = spark.read.schema("topic_name string, part_no int, msg_offset bigint, reason string").parquet(f"{out}/checked")
-    return checked_rows.select(*MESSAGE_ID, "reason")
+    run_batches(checked, ckpt, write)
+    return landed_rows(spark, f"{out}/checked", checked.schema)

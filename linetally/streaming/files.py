@@ -16,7 +16,7 @@ from linetally.operators.records import keep_matching, parse_records
 from linetally.plans.common import REC7, RECORD_COLUMNS, layout
 from linetally.plans.merge_jobs import merge_counts
 from linetally.sinks.snapshots import SnapshotTable
-from linetally.streaming.common import RECORD_SCHEMA, TEXT_SCHEMA, job_folders, parquet_stream, run_to_end, table_or_empty
+from linetally.streaming.common import RECORD_SCHEMA, TEXT_SCHEMA, job_folders, landed_rows, parquet_stream, run_batches, run_to_end, table_or_empty
 
 
 def record_files_incremental_keep(
@@ -36,7 +36,7 @@ def record_files_incremental_keep(
     parsed = parse_records(lines, lay, fields=list(conditions), keep=RECORD_COLUMNS)
     kept = keep_matching(parsed, conditions).select(*RECORD_COLUMNS)
     run_to_end(kept.writeStream.format("parquet").option("path", f"{out}/table"), ckpt)
-    return spark.read.parquet(f"{out}/table")
+    return landed_rows(spark, f"{out}/table", kept.schema)
 
 
 def record_count_stream_upsert(
@@ -56,11 +56,11 @@ def record_count_stream_upsert(
     lines = parquet_stream(spark, data_dir, RECORD_SCHEMA, glob, files_per_batch)
     parsed = parse_records(lines, lay, fields=list(keys), keep=[])
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: str) -> None:
         counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        merge_counts(table, counts, list(keys), str(batch_id))
+        merge_counts(table, counts, list(keys), batch_id)
 
-    run_to_end(parsed.writeStream.foreachBatch(merge), ckpt)
+    run_batches(parsed, ckpt, merge)
     return table_or_empty(spark, table, ", ".join(f"{k} string" for k in keys) + ", n bigint")
 
 
@@ -77,8 +77,8 @@ def text_word_count_stream(
     table = SnapshotTable(spark, f"{out}/table")
     words = parquet_stream(spark, data_dir, TEXT_SCHEMA, glob, files_per_batch).select(F.explode(split_words("text")).alias("word"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_counts(table, batch.groupBy("word").agg(F.count(F.lit(1)).alias("n")), ["word"], str(batch_id))
+    def merge(batch: DataFrame, batch_id: str) -> None:
+        merge_counts(table, batch.groupBy("word").agg(F.count(F.lit(1)).alias("n")), ["word"], batch_id)
 
-    run_to_end(words.writeStream.foreachBatch(merge), ckpt)
+    run_batches(words, ckpt, merge)
     return table_or_empty(spark, table, "word string, n bigint")
