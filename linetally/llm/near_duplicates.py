@@ -1,7 +1,8 @@
 """Exact join of texts whose sets of word n-grams have a high Jaccard similarity.
 
 Texts with equal sets form one class. Classes that may be similar meet because two sets that
-differ in at most d n-grams agree on at least one of d + 1 parts of the hash range. Within such a
+differ in at most d n-grams agree on at least one of d + 1 parts of the hash range. N-grams that very
+many texts share are left out of the parts, where they would join unlike texts. Within such a
 group the ordered sets are stored in a prefix tree; one traversal compares a shared beginning with
 all sets at once and leaves a subtree when no set can still overlap enough with the rest.
 """
@@ -21,6 +22,8 @@ from linetally.llm.words import hashed_words, joined_ranges, mixed, span_hashes
 
 SHINGLE_WORDS = 3
 CELL_SETS = 512
+BUCKETS = 1 << 18
+BUCKET_SHIFT = np.uint64(64 - 18)
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -43,25 +46,48 @@ def _levels(percent: int, largest: int) -> list[tuple[int, int]]:
     return levels
 
 
-def _signatures(grams: np.ndarray, percent: int, levels: list[tuple[int, int]]) -> np.ndarray:
-    """Hashes of the parts of a set, for each size range in which it may have a partner."""
+def _signatures(grams: np.ndarray, rare: np.ndarray, percent: int, levels: list[tuple[int, int]]) -> np.ndarray:
+    """Hashes of the parts of a set's rare n-grams, for each size range in which it may have a partner."""
     found = [np.zeros(0, np.uint64)]
     size, largest = len(grams), len(grams) * 100 // percent
     low = 1
     for level, (high, differ) in enumerate(levels):
         if high >= size and low <= largest and size and differ:
-            spare = 1 + differ // 16
-            parts = differ + 1 + spare
-            edges = (np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)).astype(np.uint64)
-            cuts = np.concatenate([[0], np.searchsorted(grams, edges), [size]])
-            hashes = mixed(span_hashes(grams, cuts[:-1], cuts[1:]) + np.uint64(level << 32) + np.arange(parts, dtype=np.uint64))
-            # With few empty parts, enough others remain for one to agree.
+            parts = differ + 2 + differ // 6
+            edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
+            cuts = np.concatenate([[0], np.searchsorted(rare, edges), [len(rare)]])
+            hashes = mixed(span_hashes(rare, cuts[:-1], cuts[1:]) + np.uint64(level << 32) + np.arange(parts, dtype=np.uint64))
+            # Empty parts say little. They count only where the others may all differ.
             filled = np.diff(cuts) > 0
-            found.append(hashes[filled] if parts - filled.sum() <= spare else hashes)
+            most = (size + min(high, largest)) * (100 - percent) // (100 + percent)
+            found.append(hashes[filled] if filled.sum() > most else hashes)
         low = high + 1
     return np.concatenate(found)
 
 
+def frequent_buckets(texts: DataFrame, size: int) -> np.ndarray:
+    """Which hash buckets hold n-grams that clearly more texts share than chance would put there.
+
+    ``texts`` has the one column ``_text``. All n-grams of all texts are counted, in a fixed number of
+    buckets. The choice affects the work, never the result.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            sets = [*shingle_sets(batch.column(0), size)]
+            sums += np.bincount((np.concatenate(sets) >> BUCKET_SHIFT).astype(np.int64), minlength=BUCKETS) if sets else 0
+        held = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(sums[held])], names=["bucket", "n"])
+
+    counts = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    frequent = np.zeros(BUCKETS, bool)
+    total = written(counts, "n-gram-counts")
+    mean = (total.agg(F.sum("n")).first()[0] or 0) / BUCKETS
+    frequent[[r["bucket"] for r in total.where(F.col("n") > mean + 6 * mean**0.5 + 16).select("bucket").collect()]] = True
+    return frequent
+
+
 def prefix_tree_overlaps(sets: Sequence[np.ndarray], others: Sequence[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each of ``sets`` with a similar one among ``others``: its index and theirs."""
     sizes, other_sizes = np.array([len(x) for x in sets]), np.array([len(x) for x in others])
@@ -111,6 +137,8 @@ def join_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     row = F.xxhash64(F.col(quoted(key)), F.col(quoted(text)))
     texts = docs.select(row.alias("_row"), F.col(quoted(text)).alias("_text"), F.col(quoted(key)).alias("_key"))
 
+    frequent = frequent_buckets(texts.select("_text"), size)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets, counts, parts = [], [], []
@@ -118,7 +146,7 @@ def join_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
                 levels = _levels(percent, len(grams) * 100 // percent)
                 sets.append(int(span_hashes(grams, np.array([0]), np.array([len(grams)])).view(np.int64)[0]))
                 counts.append(len(grams))
-                parts.append(_signatures(grams, percent, levels).view(np.int64))
+                parts.append(_signatures(grams, grams[~frequent[grams >> BUCKET_SHIFT]], percent, levels).view(np.int64))
             lengths = np.concatenate([[0], np.cumsum([len(x) for x in parts])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(lengths), pa.array(np.concatenate([*parts, np.zeros(0, np.int64)])))
             columns = [batch.column(0), batch.column(2), pa.array(sets, pa.int64()), pa.array(counts, pa.int64()), lists]
@@ -193,13 +221,13 @@ def join_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     )
 
 
-def drop_near_duplicates(docs: DataFrame, text: str = "text", percent: int = 90) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, text: str = "text", percent: int = 80, size: int = 5) -> DataFrame:
     """One row of each group of ``join_near_duplicates``, with the same columns.
 
     Which row stays depends only on the rows themselves. Texts without words all stay, unless the
     whole row is repeated.
     """
     tagged = docs.withColumn("_id", F.xxhash64(*[F.col(quoted(c)) for c in docs.columns]))
-    groups = join_near_duplicates(tagged, text, "_id", percent)
+    groups = join_near_duplicates(tagged, text, "_id", percent, size)
     first = groups.where("_id = component_id").select("_id").distinct()
     return tagged.join(first, "_id", "left_semi").dropDuplicates(["_id"]).drop("_id")
