@@ -53,12 +53,16 @@ def any_per_key(df: DataFrame, keys: Sequence[str], payload: Sequence[str] | Non
 def random_per_key(df: DataFrame, keys: Sequence[str], seed: int, payload: Sequence[str] | None = None) -> DataFrame:
     """One row per key drawn at random, every row of a key equally likely.
 
-    Each row gets a uniform draw from the seeded generator and the lowest draw
-    of a key wins, so repeated rows are separate chances. The same seed and
-    the same input files give the same rows.
+    A row's draw is a hash of the seed and its values, so the same seed and
+    rows give the same picks however they are partitioned. Equal rows are
+    counted first: the least of ``n`` draws is distributed as
+    ``1 - (1 - u) ** (1 / n)``, which gives each copy its own chance.
     """
     rest = _payload(df, keys, [], payload)
-    drawn = df.select(*[column(c) for c in [*keys, *rest]], F.rand(seed).alias("_draw"))
+    rows = df.groupBy(*[column(c) for c in [*keys, *rest]]).agg(F.count(F.lit(1)).alias("_copies"))
+    hashed = F.xxhash64(F.lit(seed), *[column(c) for c in [*keys, *rest]])
+    uniform = (F.pmod(hashed, F.lit(1 << 52)) + 0.5) / (1 << 52)
+    drawn = rows.withColumn("_draw", 1 - F.pow(1 - uniform, 1 / F.col("_copies")))
     picked = F.min(F.struct(F.col("_draw"), *[column(c) for c in rest])).alias(_PICK)
     grouped = drawn.groupBy(*[column(k) for k in keys]).agg(picked)
     return grouped.select(*[column(k) for k in keys], *[F.col(_PICK).getField(c).alias(c) for c in rest])

@@ -33,7 +33,7 @@ def parse_records(
     unquoted. ``fields`` limits the output to some of the layout's fields.
     ``keep`` lists the input columns carried along (all of them by default).
     With ``strict`` the job fails on the first line that lacks a field,
-    naming that field.
+    naming that field, whichever of the columns are read.
     """
     wanted = list(fields) if fields is not None else list(layout.fields)
     positions = layout.positions(wanted)
@@ -41,20 +41,17 @@ def parse_records(
     pieces = split_trailing(column(col), sep)
     raw = [column(col).alias("_raw")] if strict else []
     staged = df.select(*[column(c) for c in carried], *raw, pieces.alias(PIECES))
+    if strict:
+        # In a filter, the check runs even where no parsed column is used.
+        complete = F.lit(True)
+        for name, pos in sorted(zip(wanted, positions), key=lambda field: -field[1]):
+            message = F.concat(F.lit(f"line lacks field {name!r} (piece {pos + 1}): "), F.coalesce(F.col("_raw"), F.lit("NULL line")))
+            missing = F.col(PIECES).isNull() | (F.size(PIECES) <= pos)
+            complete = F.when(missing, F.raise_error(message).cast("boolean")).otherwise(complete)
+        staged = staged.filter(complete)
     out = [column(c) for c in carried]
     for name, pos in zip(wanted, positions):
-        value = field_at(PIECES, pos)
-        if strict:
-            value = F.when(
-                F.col(PIECES).isNull() | (F.size(PIECES) <= pos),
-                F.raise_error(
-                    F.concat(
-                        F.lit(f"line lacks field {name!r} (piece {pos + 1}): "),
-                        F.coalesce(F.col("_raw"), F.lit("NULL line")),
-                    )
-                ),
-            ).otherwise(value).cast(StringType())
-        out.append(value.alias(layout.fields[pos] if fields is None else name))
+        out.append(field_at(PIECES, pos).alias(layout.fields[pos] if fields is None else name))
     return staged.select(*out)
 
 

@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.operators.counts import count_by, count_map_by, list_by
+from linetally.functions.split import split_words
+from linetally.operators.counts import count_by, count_map_by
 from linetally.operators.first import first_per_key
 from linetally.operators.ranking import number_rows
 from linetally.operators.records import drop_matching, keep_matching, with_key_label
@@ -69,8 +70,9 @@ def top_words_documents(spark: SparkSession, data_dir: str, k: int = 20) -> Data
 
 
 def word_list_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's words as one list in text order."""
-    return list_by(document_tokens(spark, data_dir), "word", ["pos"], ["doc_id"], out="words")
+    """Every document's words as one list in text order; documents without words are left out."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return docs.select("doc_id", split_words("text").alias("words")).where(F.size("words") > 0)
 
 
 def nation_names_as_lines(spark: SparkSession, data_dir: str) -> DataFrame:

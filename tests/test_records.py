@@ -1,4 +1,4 @@
-"""Record operators on ten small records and on edge cases."""
+"""Record operators on a few small records and on edge cases."""
 
 import pytest
 from pyspark.errors import PySparkException
@@ -18,29 +18,28 @@ from linetally.operators import (
     with_key_label,
     word_count,
 )
+from linetally.operators.first import random_per_key
 from linetally.sinks import pair_line
 from linetally.sources import from_lines
 
-# Ten made-up records of seven fields, named A to G.
-TEN = [
-    "a1,b2,c3,d4,e5,f6,g7",
-    "a3,b2,c3,d4,e2,f3,g5",
-    "a4,b3,c2,d3,e5,f6,g4",
-    "a1,b1,c4,d4,e1,f2,g7",
-    "a5,b3,c5,d2,e5,f1,g3",
-    "a3,b1,c3,d1,e1,f1,g7",
-    "a5,b4,c6,d3,e7,f6,g2",
-    "a7,b5,c6,d3,e4,f7,g3",
-    "a2,b7,c3,d4,e3,f5,g7",
-    "a3,b2,c3,d1,e2,f4,g1",
+# Made-up library loans. The third and fifth repeat a genre and state elsewhere; the fourth and
+# sixth meet only one condition of LENT_CRIME.
+LOANS = [
+    "main,s1,crime,out",
+    "main,s1,poetry,in",
+    "north,s2,crime,out",
+    "main,s2,crime,in",
+    "north,s1,crime,out",
+    "main,s1,atlas,out",
 ]
-LETTERS = Layout("letters", tuple("ABCDEFG"))
-C3_G7 = {"C": "c3", "G": "g7"}
+LOAN = Layout("loan", ("branch", "shelf", "genre", "state"))
+LENT_CRIME = {"genre": "crime", "state": "out"}
+PLACE = ["branch", "shelf"]
 
 
 @pytest.fixture(scope="module")
-def ten(spark):
-    return parse_records(from_lines(spark, TEN), LETTERS)
+def loans(spark):
+    return parse_records(from_lines(spark, LOANS), LOAN)
 
 
 def seqs(df):
@@ -48,59 +47,55 @@ def seqs(df):
 
 
 def test_from_lines_keeps_order(spark):
-    rows = from_lines(spark, TEN).orderBy("seq").collect()
-    assert [r["value"] for r in rows] == TEN
-    assert [r["seq"] for r in rows] == list(range(10))
+    rows = from_lines(spark, LOANS).orderBy("seq").collect()
+    assert [(r["seq"], r["value"]) for r in rows] == list(enumerate(LOANS))
 
 
-def test_keep_and_drop(ten):
-    assert seqs(keep_matching(ten, C3_G7)) == [0, 5, 8]
-    assert seqs(drop_matching(ten, C3_G7)) == [1, 2, 3, 4, 6, 7, 9]
+def test_keep_and_drop(loans):
+    assert seqs(keep_matching(loans, LENT_CRIME)) == [0, 2, 4]
+    assert seqs(drop_matching(loans, LENT_CRIME)) == [1, 3, 5]
 
 
-def test_no_conditions(ten):
-    assert ten.count() == keep_matching(ten, {}).count() == 10
-    assert drop_matching(ten, {}).count() == 0
+def test_no_conditions(loans):
+    assert loans.count() == keep_matching(loans, {}).count() == 6
+    assert drop_matching(loans, {}).count() == 0
 
 
-def test_repeated_rows_are_kept(spark, ten):
-    assert keep_matching(ten.unionByName(ten), C3_G7).count() == 6
+def test_repeated_rows_are_kept(loans):
+    assert keep_matching(loans.unionByName(loans), LENT_CRIME).count() == 6
 
 
-def test_count_by_two_fields(ten):
-    got = {(r["B"], r["D"]): r["n"] for r in count_by(ten, ["B", "D"]).collect()}
-    assert got.pop(("b2", "d4")) == 2
-    assert sorted(got) == [("b1", "d1"), ("b1", "d4"), ("b2", "d1"), ("b3", "d2"), ("b3", "d3"), ("b4", "d3"), ("b5", "d3"), ("b7", "d4")]
-    assert set(got.values()) == {1}
+def test_count_by_two_fields(loans):
+    got = {(r["branch"], r["shelf"]): r["n"] for r in count_by(loans, PLACE).collect()}
+    assert got == {("main", "s1"): 3, ("main", "s2"): 1, ("north", "s1"): 1, ("north", "s2"): 1}
 
 
-def test_count_without_fields(spark, ten):
-    assert [r["n"] for r in count_by(ten, []).collect()] == [10]
-    assert count_by(ten.limit(0), []).count() == 0
+def test_count_without_fields(loans):
+    assert [r["n"] for r in count_by(loans, []).collect()] == [6]
+    assert count_by(loans.limit(0), []).count() == 0
 
 
-def test_label_ends_with_space(ten):
-    row = with_key_label(ten, ["B", "D"]).filter(F.col("seq") == 0).head()
-    assert row["key_label"] == "B:b2 D:d4 "
+def test_label_ends_with_space(loans):
+    row = with_key_label(loans, PLACE).filter(F.col("seq") == 2).head()
+    assert row["key_label"] == "branch:north shelf:s2 "
 
 
-def test_first_per_key(ten):
-    assert seqs(first_per_key(ten, ["B", "D"], ["seq"])) == [0, 2, 3, 4, 5, 6, 7, 8, 9]
-    assert seqs(first_per_key(ten, ["C"], ["seq"])) == [0, 2, 3, 4, 6]
-    assert seqs(first_per_key(ten, [], ["seq"])) == [0]
+def test_first_per_key(loans):
+    assert seqs(first_per_key(loans, PLACE, ["seq"])) == [0, 2, 3, 4]
+    assert seqs(first_per_key(loans, ["genre"], ["seq"])) == [0, 1, 5]
+    assert seqs(first_per_key(loans, [], ["seq"])) == [0]
 
 
-def test_first_per_key_is_idempotent(ten):
-    once = first_per_key(ten, ["B", "D"], ["seq"])
-    twice = first_per_key(once, ["B", "D"], ["seq"])
-    assert sorted(once.collect()) == sorted(twice.collect())
+def test_first_per_key_is_idempotent(loans):
+    once = first_per_key(loans, PLACE, ["seq"])
+    assert sorted(once.collect()) == sorted(first_per_key(once, PLACE, ["seq"]).collect())
 
 
 def test_null_fields_match_only_null(spark):
-    df = spark.createDataFrame([(0, "c3", "g7"), (1, None, "g7"), (2, None, "g1")], "seq long, C string, G string")
-    assert seqs(keep_matching(df, C3_G7)) == [0]
-    assert seqs(drop_matching(df, C3_G7)) == [1, 2]
-    assert seqs(keep_matching(df, {"C": None})) == [1, 2]
+    df = spark.createDataFrame([(0, "crime", "out"), (1, None, "out"), (2, None, "in")], "seq long, genre string, state string")
+    assert seqs(keep_matching(df, LENT_CRIME)) == [0]
+    assert seqs(drop_matching(df, LENT_CRIME)) == [1, 2]
+    assert seqs(keep_matching(df, {"genre": None})) == [1, 2]
 
 
 def test_colliding_labels_merge_only_in_label_count(spark):
@@ -115,11 +110,11 @@ def test_null_label_is_written_null(spark):
 
 
 def test_unknown_field_fails_before_a_job(spark):
-    lines = from_lines(spark, TEN)
+    lines = from_lines(spark, LOANS)
     with pytest.raises(LayoutError):
-        parse_records(lines, LETTERS, fields=["Z"])
+        parse_records(lines, LOAN, fields=["Z"])
     with pytest.raises(ValueError):
-        keep_matching(parse_records(lines, LETTERS), {"Z": "z"})
+        keep_matching(parse_records(lines, LOAN), {"Z": "z"})
 
 
 def test_repeated_layout_name_is_an_error(spark):
@@ -159,6 +154,10 @@ def test_strict_parse_fails_on_short_lines(spark):
     short = spark.createDataFrame([("a,b,c",), ("a,b,",)], "value string")
     with pytest.raises(PySparkException, match="lacks field 'C'"):
         parse_records(short, abc, strict=True).collect()
+    with pytest.raises(PySparkException, match="lacks field 'C'"):
+        parse_records(short, abc, strict=True).count()
+    with pytest.raises(PySparkException, match="lacks field 'C'"):
+        parse_records(short, abc, strict=True).select("A").collect()
 
 
 def test_typed_columns_compare_as_text(spark):
@@ -172,15 +171,15 @@ def test_condition_names_resolve_ignoring_case(spark):
     assert keep_matching(df, {"c": "c3", "g.X": "g7"}).count() == 1
 
 
-def test_word_count_of_the_ten_records(spark):
-    lines = from_lines(spark, TEN)
+def test_word_count_of_lines_without_spaces(spark):
+    lines = from_lines(spark, LOANS)
     tokens = tokenize(lines, "value", keep=["seq"])
     counts = word_count(tokens)
-    assert sorted((r["word"], r["n"]) for r in counts.collect()) == sorted((line, 1) for line in TEN)
+    assert sorted((r["word"], r["n"]) for r in counts.collect()) == sorted((line, 1) for line in LOANS)
     gathered = list_by(tokens.withColumn("all", F.lit(1)), "word", ["seq", "pos"], ["all"]).head()["items"]
-    assert gathered == TEN
-    pair = counts.filter(F.col("word") == TEN[0]).select(pair_line("word", "n").alias("p")).head()["p"]
-    assert pair == "(a1,b2,c3,d4,e5,f6,g7,1)"
+    assert gathered == LOANS
+    pair = counts.filter(F.col("word") == LOANS[0]).select(pair_line("word", "n").alias("p")).head()["p"]
+    assert pair == "(main,s1,crime,out,1)"
 
 
 def test_field_names_with_dots(spark):
@@ -191,3 +190,13 @@ def test_field_names_with_dots(spark):
     assert with_key_label(parsed, ["site.code"]).filter(F.col("seq") == 0).head()["key_label"] == "site.code:s1 "
     firsts = first_per_key(parsed, ["site.code"], ["seq"], ["kind"]).collect()
     assert sorted((r["site.code"], r["seq"], r["kind"]) for r in firsts) == [("s1", 0, "pump"), ("s2", 2, "pump")]
+
+
+def test_random_pick_depends_on_seed_and_rows_only(spark):
+    rows = [(k, i) for k in range(300) for i in range(4)] + [(k, 0) for k in range(300) for _ in range(4)]
+    df = spark.createDataFrame(rows, "k long, i long")
+    picks = sorted(random_per_key(df.repartition(2), ["k"], 7).collect())
+    assert picks == sorted(random_per_key(df.repartition(5), ["k"], 7).collect())
+    assert picks != sorted(random_per_key(df, ["k"], 8).collect())
+    # Five of a key's eight rows are the same one.
+    assert 150 < sum(r["i"] == 0 for r in picks) < 225
