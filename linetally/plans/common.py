@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linetally.operators.layouts import Layout, load_layout
-from linetally.session import ensure_checkpoint_dir, new_folder
+from linetally.session import new_folder
 from linetally.sources.tables import read_table
 
 RECORD_COLUMNS = ["file_name", "line_no", "value"]
@@ -13,33 +13,14 @@ FILE_ORDER = ["file_name", "line_no"]
 REC7 = "rec7"
 
 
-def use_all_cores(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
-
-    A table stored as a few files of few row groups is scanned by a few
-    tasks, and the per-line work that follows (splitting, unfolding into
-    rules or key sets, partial aggregation) would run in those tasks only.
-    Below the session's default parallelism the rows are first spread
-    round-robin over all cores; a scan of many files keeps its partitions
-    and pays no shuffle. Worth it only for jobs that multiply rows (words,
-    rules, key sets, field profiles); a plain filter or count is cheaper
-    without the extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def record_lines(spark: SparkSession, data_dir: str, columns: list[str] | None = None, spread: bool = False) -> DataFrame:
-    """The record lines; ``spread`` for jobs that unfold every line into many rows."""
-    lines = read_table(spark, data_dir, "record_lines", columns or RECORD_COLUMNS)
-    return use_all_cores(lines) if spread else lines
+def record_lines(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The record lines, with their place and text unless other columns are asked for."""
+    return read_table(spark, data_dir, "record_lines", columns or RECORD_COLUMNS)
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text lines, spread over all cores when the scan has few partitions."""
-    return use_all_cores(read_table(spark, data_dir, "text_lines", ["doc_name", "line_no", "text"]))
+    """The lines of the text files with their place."""
+    return read_table(spark, data_dir, "text_lines", ["doc_name", "line_no", "text"])
 
 
 def layout(spark: SparkSession, data_dir: str, name: str = REC7) -> Layout:
@@ -52,12 +33,16 @@ def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir if out_dir is not None else new_folder(spark, name)
 
 
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as Parquet to the new folder ``path`` and read back from there."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def computed_once(df: DataFrame) -> DataFrame:
-    """Materialise an aggregated result in the shared checkpoint folder.
+    """``df`` saved in the shared work folder.
 
-    A job that writes its result and also returns it would otherwise run the
-    aggregation twice; the checkpoint also cuts the lineage, so a lost
-    executor does not send the job back to the input.
+    A job that writes its result as text and also returns it would otherwise read and compute
+    everything twice; a lost executor does not send it back to the input either.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return saved(df, new_folder(df.sparkSession, "computed"))

@@ -7,9 +7,10 @@ NULL. Only the fields a job needs are extracted.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.labels import key_label
@@ -25,14 +26,19 @@ FAILED_PUMPS = {"status": "fail", "kind": "pump"}
 
 
 def parsed_lines(
-    spark: SparkSession, data_dir: str, fields: Sequence[str], layout_name: str = REC7, extra: Sequence[str] = (), spread: bool = False
+    spark: SparkSession, data_dir: str, fields: Sequence[str], layout_name: str = REC7, extra: Sequence[str] = ()
 ) -> DataFrame:
     """record_lines with the chosen layout fields; unknown fields fail before any row is read."""
     lay = layout(spark, data_dir, layout_name)
-    lines = record_lines(spark, data_dir, [*RECORD_COLUMNS, *extra], spread=spread)
+    lines = record_lines(spark, data_dir, [*RECORD_COLUMNS, *extra])
     return parse_records(lines, lay, fields=list(dict.fromkeys(fields)), keep=[*RECORD_COLUMNS, *extra])
 
 
+def exact_date(text: str) -> Column:
+    """The date a text gives as ``yyyy-MM-dd`` with nothing around it, else NULL."""
+    return F.when(F.col(text).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(F.col(text), "yyyy-MM-dd"))
+
+
 def record_keep_job(
     spark: SparkSession,
     data_dir: str,
@@ -133,7 +139,7 @@ def record_operator_demo_job(
     its own folder ``<out>/tag=<tag>``.
     """
     out = output_folder(spark, out_dir, "record_operator_demo_job")
-    parsed = parsed_lines(spark, data_dir, [*conditions, *keys], layout_name, spread=True)
+    parsed = parsed_lines(spark, data_dir, [*conditions, *keys], layout_name)
     stage = f"{out}/_parsed"
     parsed.select(*RECORD_COLUMNS, *dict.fromkeys([*conditions, *keys])).write.mode("errorifexists").parquet(stage)
     staged = spark.read.parquet(stage)
@@ -241,7 +247,7 @@ def field_value_profile(spark: SparkSession, data_dir: str, layout_name: str = R
     one aggregation, so the input is read once for all fields.
     """
     lay = layout(spark, data_dir, layout_name)
-    pieces = record_lines(spark, data_dir, ["value"], spread=True).select(split_fields("value").alias("_p"))
+    pieces = record_lines(spark, data_dir, ["value"]).select(split_fields("value").alias("_p"))
     pairs = F.array(*[F.struct(F.lit(f).alias("field_name"), F.get("_p", i).alias("field_value")) for i, f in enumerate(lay.fields)])
     unfolded = pieces.select(F.inline(pairs))
     return count_by(unfolded, ["field_name", "field_value"])
@@ -300,11 +306,58 @@ def stale_readings_per_site(spark: SparkSession, data_dir: str, days: int = 7, l
     the largest gap between load date and reading day among the site's lines.
     """
     parsed = parsed_lines(spark, data_dir, ["site", "day"], layout_name, extra=["loaded_at"])
-    well_formed = F.col("day").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    reading_day = F.when(well_formed, F.try_to_date(F.col("day"), "yyyy-MM-dd"))
-    lag = F.datediff(F.to_date("loaded_at"), reading_day)
+    lag = F.datediff(F.to_date("loaded_at"), exact_date("day"))
     return parsed.groupBy("site").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(lag > days).alias("n_stale"),
         F.max(lag).alias("max_lag_days"),
     )
+
+
+def site_failure_trend(spark: SparkSession, data_dir: str, layout_name: str = REC7) -> DataFrame:
+    """Per site and reading day, its lines, its failed lines and the failed share of the seven days up to it.
+
+    Shows which sites get worse. The moving share is taken over one row per site and day. Lines
+    without a real reading day are left out, and redelivered lines count once.
+    """
+    parsed = parsed_lines(spark, data_dir, ["site", "day", "status"], layout_name).distinct()
+    dated = parsed.withColumn("day", exact_date("day")).where("day is not null")
+    daily = dated.groupBy("site", "day").agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("status") == "fail").alias("n_failed"))
+    week = Window.partitionBy("site").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
+    return daily.withColumn("failed_share_7d", F.sum("n_failed").over(week) / F.sum("n_lines").over(week))
+
+
+def record_repair_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair dirty lines into a typed table of readings, and set aside those beyond repair.
+
+    Full-width commas become separators, fields lose surrounding blanks, codes are lower-cased and
+    the note keeps its commas. One write gives ``<out>/route=readings`` and, with the line as it
+    was and a reason, ``<out>/route=quarantine``. Returns the readings.
+    """
+    names = ["region", "site", "kind", "status", "day", "level", "note"]
+    text = F.regexp_replace(F.regexp_replace("value", "^\ufeff", ""), "\uff0c", ",")
+    pieces = record_lines(spark, data_dir).distinct().withColumn("_p", F.split(text, ",", len(names)))
+    fields = {name: F.btrim(F.get("_p", F.lit(i)), F.lit(" \t\r")) for i, name in enumerate(names)}
+    for name in names[:4]:
+        fields[name] = F.translate(fields[name], string.ascii_uppercase, string.ascii_lowercase)
+    parsed = pieces.select(*RECORD_COLUMNS, F.size("_p").alias("_n"), *[c.alias(name) for name, c in fields.items()])
+    reason = (
+        F.when(F.col("value").isNull(), F.lit("null_line"))
+        .when(F.col("_n") < len(names), F.lit("short"))
+        .when(exact_date("day").isNull(), F.lit("bad_day"))
+        .when(~F.col("level").rlike(r"^[0-9]?\z"), F.lit("bad_level"))
+    )
+    checked = parsed.withColumn("reason", reason).withColumn("day", exact_date("day")).withColumn("level", F.expr("try_cast(level as int)"))
+    good = F.col("reason").isNull()
+    routed = checked.select(
+        "file_name",
+        "line_no",
+        *[F.when(good, F.col(name)).alias(name) for name in names],
+        F.when(~good, F.col("value")).alias("value"),
+        "reason",
+        F.when(good, F.lit("readings")).otherwise(F.lit("quarantine")).alias("route"),
+    )
+    out = output_folder(spark, out_dir, "record_repair_job")
+    routed.write.mode("errorifexists").partitionBy("route").parquet(out)
+    table = spark.read.schema(routed.schema).parquet(out)
+    return table.where("route = 'readings'").select("file_name", "line_no", *names)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.labels import null_as_text
+from linetally.functions.times import clock_micros
 from linetally.operators.counts import count_by
 from linetally.operators.versions import current_rows, latest_versions
-from linetally.plans.common import output_folder
+from linetally.plans.common import output_folder, saved
 from linetally.sinks.snapshots import SnapshotTable
 from linetally.sources.tables import read_table
 
@@ -62,3 +63,45 @@ def store_rows_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_status_counts_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current live rows per status."""
     return count_by(store_current(spark, data_dir).select("status"), ["status"])
+
+
+def store_version_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every distinct version with the period in which it was the key's latest, saved as a table.
+
+    A version is valid until the next later one of its key; versions of the same time share their
+    period. The state at a moment is found by filtering on the two times.
+    """
+    later = Window.partitionBy("row_key").orderBy("_at").rangeBetween(1, Window.unboundedFollowing)
+    versions = _versions(spark, data_dir).distinct().withColumn("_at", clock_micros("version_at"))
+    history = versions.withColumn("valid_to", F.min("version_at").over(later))
+    columns = [c for c in STORE_COLUMNS if c != "version_at"]
+    history = history.select(*columns, "deleted", F.col("version_at").alias("valid_from"), "valid_to")
+    return saved(history, output_folder(spark, out_dir, "store_version_history"))
+
+
+def store_change_export(
+    spark: SparkSession, data_dir: str, since: str = "2026-02-01 00:00:00", until: str = "2026-03-01 00:00:00", out_dir: str | None = None
+) -> DataFrame:
+    """What changed in the store between two moments: keys added, changed or removed, saved as a table.
+
+    Both states of a key come from one aggregation over its versions. A key is absent from a state
+    if a deletion is among its latest versions.
+    """
+    values = [c for c in STORE_COLUMNS if c not in ("row_key", "version_at")]
+    versions = _versions(spark, data_dir)
+    since_at, until_at = F.lit(since).cast("timestamp_ntz"), F.lit(until).cast("timestamp_ntz")
+    version = F.struct("version_at", "deleted", *values)
+    states = versions.groupBy("row_key").agg(
+        F.max(F.when(F.col("version_at") <= since_at, version)).alias("old"),
+        F.max(F.when(F.col("version_at") <= until_at, version)).alias("new"),
+    )
+    before, after = (F.col(s).isNotNull() & ~F.coalesce(F.col(f"{s}.deleted"), F.lit(False)) for s in ("old", "new"))
+    change = (
+        F.when(~before & after, F.lit("added"))
+        .when(before & ~after, F.lit("removed"))
+        .when(before & after & (F.col("new.version_at") > since_at), F.lit("changed"))
+    )
+    changes = states.withColumn("change", change).where("change is not null")
+    given = [F.when(F.col("change") != "removed", F.col(f"new.{c}")).alias(c) for c in values]
+    changes = changes.select("row_key", "change", F.col("new.version_at").alias("version_at"), *given)
+    return saved(changes, output_folder(spark, out_dir, "store_change_export"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.split import split_words
-from linetally.operators.counts import count_map_by
+from linetally.operators.counts import count_by, count_map_by
 from linetally.operators.ranking import number_rows
 from linetally.operators.sketches import heavy_hitters
 from linetally.operators.text import tokenize, top_by_count, word_count
@@ -140,3 +140,29 @@ def text_line_length_profile(spark: SparkSession, data_dir: str, accuracy: int =
         F.max("words").alias("max_words"),
     )
     return profile.select("doc_name", "n_lines", "n_words", F.col("_q")[0].alias("p50_words"), F.col("_q")[1].alias("p90_words"), "max_words")
+
+
+def adjacent_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every pair of neighbouring words in a line, to find recurring phrases.
+
+    Empty words are left out first, so doubled spaces do not part neighbours.
+    """
+    words = text_lines(spark, data_dir).select(F.filter(split_words("text"), lambda w: w != "").alias("w")).where(F.size("w") > 1)
+    pairs = F.arrays_zip(
+        F.slice("w", 1, F.size("w") - 1).alias("first_word"),
+        F.slice("w", 2, F.size("w") - 1).alias("second_word"),
+    )
+    return count_by(words.select(F.inline(pairs).alias("first_word", "second_word")), ["first_word", "second_word"])
+
+
+def word_weights_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of every file with its TF-IDF weight, ``n * ln(files / files with the word)``.
+
+    Words are counted per file first; the files of a word are then counted on those rows.
+    """
+    lines = text_lines(spark, data_dir)
+    n_files = lines.select("doc_name").distinct().count()
+    per_file = count_by(lines.select("doc_name", F.explode(split_words("text")).alias("word")), ["doc_name", "word"])
+    files = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_docs"))
+    weight = F.col("n") * F.log(F.lit(float(n_files)) / F.col("n_docs"))
+    return per_file.join(files, "word").select("doc_name", "word", "n", "n_docs", weight.alias("weight"))

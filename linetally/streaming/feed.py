@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions.codec import decode_utf8
 from linetally.functions.split import field_at, split_fields, split_words
+from linetally.functions.times import clock_micros
 from linetally.operators.records import match_all
 from linetally.plans.common import REC7, layout
 from linetally.plans.merge_jobs import merge_counts, merge_first_lines, replace_rows
@@ -39,15 +40,8 @@ def feed_stream(spark: SparkSession, data_dir: str, glob: str | None = "feed_mes
 
 
 def ntz_to_instant(col):
-    """A time without zone as the instant with the same UTC wall clock, whatever the session zone.
-
-    The wall-clock fields of a time without zone are read as they are and
-    turned into epoch microseconds with integer arithmetic.
-    """
-    days = F.datediff(col.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
-    seconds = days * 86_400 + F.hour(col).cast("long") * 3_600 + F.minute(col).cast("long") * 60 + F.second(col).cast("long")
-    fraction = F.date_format(col, "SSSSSS").cast("long")
-    return F.timestamp_micros(seconds * 1_000_000 + fraction)
+    """A time without zone as the instant with the same UTC wall clock, whatever the session zone."""
+    return F.timestamp_micros(clock_micros(col))
 
 
 def instant_to_ntz(col):
