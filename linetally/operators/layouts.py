@@ -13,9 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Layouts and rule sets are parameters, not data; refuse a table that is not.
-MAX_CONFIG_ROWS = 100_000
-
 
 class LayoutError(ValueError):
     """A field name that a layout does not define, or defines twice."""
@@ -46,11 +43,8 @@ class Layout:
 
 
 def collect_config(df: DataFrame) -> list:
-    """The rows of a configuration table; refuses tables larger than configuration can be."""
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"configuration table has more than {MAX_CONFIG_ROWS} rows")
-    return rows
+    """The rows of a configuration table, which become column expressions."""
+    return df.collect()
 
 
 def load_layouts(field_lists: DataFrame) -> dict[str, Layout]:

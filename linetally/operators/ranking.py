@@ -7,11 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linetally.session import ensure_checkpoint_dir
-
-# One row per partition is broadcast back to the rows; more partitions than
-# this are joined through a shuffle instead.
-MAX_BROADCAST_PARTITIONS = 200_000
+from linetally.session import broadcast_if_small, ensure_checkpoint_dir
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], out: str = "seq", start: int = 0) -> DataFrame:
@@ -35,9 +31,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str = "seq", start:
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    if tagged.rdd.getNumPartitions() <= MAX_BROADCAST_PARTITIONS:
-        offsets = F.broadcast(offsets)
-    numbered = tagged.join(offsets, "_part")
+    numbered = tagged.join(broadcast_if_small(offsets, tagged.rdd.getNumPartitions()), "_part")
     position = F.col("_before") + F.col("_row") - F.col("_first") + F.lit(start)
     cols = [c for c in df.columns]
     return numbered.select(position.alias(out), *cols)

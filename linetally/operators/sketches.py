@@ -1,69 +1,33 @@
 """Small summaries of large columns: heavy hitters and count-min estimates.
 
-Both are built from Spark jobs: every partition summarises its own rows, and
-the summaries are merged with an ordinary aggregation, so no task or driver
-holds more than a summary.
+Every task summarises its own rows and the summaries are merged by an aggregation, so no task or
+driver holds more than a summary.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.session import ensure_checkpoint_dir
-
-
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary over Arrow batches of one string column.
-
-    After every batch the counters are merged and, when more than
-    ``counters`` remain, all are lowered by the next largest count, the
-    standard merge of mergeable summaries. A word's count is then under its
-    true count by at most (rows seen) / (counters + 1). The last row of the
-    output carries the partition's row count under a NULL word.
-    """
-
-    def summarise(batches):
-        kept = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            words = batch["word"].dropna()
-            seen += len(words)
-            kept = kept.add(words.value_counts(), fill_value=0)
-            if len(kept) > counters:
-                cut = kept.nlargest(counters + 1).iloc[-1]
-                kept = kept[kept > cut] - cut
-        out = pd.DataFrame({"word": kept.index.astype(object), "n": kept.values.astype("int64")})
-        total = pd.DataFrame({"word": [None], "n": [seen]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarise
+from linetally.functions.split import column
 
 
 def heavy_hitters(words: DataFrame, col: str = "word", support: float = 0.01, error: float = 0.001) -> DataFrame:
     """Words making up at least ``support`` of all rows, with estimated counts.
 
-    N is the number of non-NULL rows. Each estimate lies under the true count
-    by at most N / (counters + 1) <= error / 2 * N, and a word is reported when
-    its estimate reaches support * N less that bound: every word with count
-    >= support * N is reported, and no word whose count is under the
-    threshold. Memory per task is bounded by the number of counters.
+    N is the number of non-NULL rows. Spark's frequent-items sketch follows enough items for its
+    estimates to exceed the true counts by at most ``error`` * N and never fall short of them, so
+    every word with count >= support * N is reported. A task holds one sketch of fixed size.
     """
-    counters = math.ceil(2.0 / error)
-    spark = words.sparkSession
-    ensure_checkpoint_dir(spark)
-    summaries = (
-        words.select(F.col(col).alias("word"))
-        .mapInPandas(_misra_gries(counters), "word string, n long")
-        .checkpoint(eager=True)
+    most = math.ceil(2 / support)
+    followed = max(most, math.ceil(4 / error))
+    found = words.where(column(col).isNotNull()).agg(
+        F.call_function("approx_top_k", column(col), F.lit(most), F.lit(followed)).alias("top"), F.count(F.lit(1)).alias("total")
     )
-    total = summaries.filter(F.col("word").isNull()).agg(F.sum("n")).head()[0] or 0
-    lowest = support * total - total / (counters + 1)
-    merged = summaries.filter(F.col("word").isNotNull()).groupBy("word").agg(F.sum("n").alias("est_n"))
-    return merged.filter((F.col("est_n") > 0) & (F.col("est_n") >= F.lit(lowest)))
+    items = found.select("total", F.inline("top").alias("word", "est_n"))
+    return items.where(F.col("est_n") >= F.lit(support) * F.col("total")).select("word", "est_n")
 
 
 def _cells(key: Column, depth: int, width: int, seed: int) -> Column:

@@ -19,36 +19,31 @@ from linetally.sinks.snapshots import SnapshotTable
 
 def merge_counts(table: SnapshotTable, batch_counts: DataFrame, keys: Sequence[str], batch_id: str, n: str = "n") -> DataFrame:
     """Add a batch's counts per key to the table, once per ``batch_id``."""
-    if not table.has_batch(batch_id):
-        stored = table.read()
-        merged = batch_counts.select(*keys, n) if stored is None else stored.unionByName(batch_counts.select(*keys, n))
-        table.commit(merged.groupBy(*keys).agg(F.sum(n).alias(n)), batch_id)
+    table.merge(batch_counts.select(*keys, n), keys, lambda rows: rows.groupBy(*keys).agg(F.sum(n).alias(n)), batch_id)
     return table.read()
 
 
 def merge_first_lines(table: SnapshotTable, batch_lines: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str], batch_id: str | None = None) -> DataFrame:
     """Keep per key the earliest line of the table and the batch."""
-    batch_firsts = first_per_key(batch_lines, list(keys), list(order), list(payload))
-    stored = table.read()
-    merged = batch_firsts if stored is None else stored.unionByName(batch_firsts)
-    table.commit(first_per_key(merged, list(keys), list(order), list(payload)), batch_id)
+
+    def firsts(lines: DataFrame) -> DataFrame:
+        return first_per_key(lines, list(keys), list(order), list(payload))
+
+    table.merge(firsts(batch_lines), keys, firsts, batch_id)
     return table.read()
 
 
-def replace_rows(table: SnapshotTable, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def replace_rows(table: SnapshotTable, updates: DataFrame, keys: Sequence[str], batch_id: str | None = None) -> DataFrame:
     """Upsert rows by key: an updated key's row replaces the stored one.
 
-    Keys are matched null-safely, so a NULL key is a key like any other.
-    Replaying the same updates gives the same table.
+    ``updates`` has one row per key. NULL is a key like any other, and replaying the same updates
+    gives the same table.
     """
-    stored = table.read()
-    if stored is None:
-        merged = updates
-    else:
-        same_key = None
-        for k in keys:
-            term = stored[k].eqNullSafe(updates[k])
-            same_key = term if same_key is None else same_key & term
-        merged = stored.join(updates, same_key, "left_anti").unionByName(updates)
-    table.commit(merged)
+    rest = [c for c in updates.columns if c not in keys]
+
+    def newest(rows: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct(*rest), F.coalesce("_is_update", F.lit(False))).alias("_row")
+        return rows.groupBy(*keys).agg(row).select(*keys, "_row.*")
+
+    table.merge(updates.withColumn("_is_update", F.lit(True)), keys, newest, batch_id)
     return table.read()

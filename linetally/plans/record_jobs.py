@@ -48,7 +48,7 @@ def record_keep_job(
 ) -> DataFrame:
     """Keep the lines whose fields equal every condition value and write them as text."""
     parsed = parsed_lines(spark, data_dir, list(conditions), layout_name)
-    kept = keep_matching(parsed, conditions).select(*RECORD_COLUMNS)
+    kept = computed_once(keep_matching(parsed, conditions).select(*RECORD_COLUMNS))
     write_lines(kept, output_folder(spark, out_dir, "record_keep_job"), "value")
     return kept
 
@@ -62,7 +62,7 @@ def record_drop_job(
 ) -> DataFrame:
     """Remove the lines on which every condition holds and write the rest as text."""
     parsed = parsed_lines(spark, data_dir, list(conditions), layout_name)
-    rest = drop_matching(parsed, conditions).select(*RECORD_COLUMNS)
+    rest = computed_once(drop_matching(parsed, conditions).select(*RECORD_COLUMNS))
     write_lines(rest, output_folder(spark, out_dir, "record_drop_job"), "value")
     return rest
 
@@ -80,7 +80,7 @@ def record_split_job(
     ``<out>/output=matched`` and ``<out>/output=unmatched``.
     """
     parsed = parsed_lines(spark, data_dir, list(conditions), layout_name)
-    routed = split_matching(parsed, conditions).select(*RECORD_COLUMNS, "matched")
+    routed = computed_once(split_matching(parsed, conditions).select(*RECORD_COLUMNS, "matched"))
     tagged = routed.select(
         F.when(F.col("matched"), F.lit("matched")).otherwise(F.lit("unmatched")).alias("output"),
         F.col("value").alias("line"),
@@ -134,9 +134,9 @@ def record_operator_demo_job(
     """One read of the lines feeding four tagged outputs: all, kept, count and first.
 
     The lines are read and parsed once into a Parquet table in the shared
-    folder. The four outputs are computed from that table, each branch
-    reading only the columns it needs, and written in one job, each tag to
-    its own folder ``<out>/tag=<tag>``.
+    folder. The counts and first lines are computed from that table once; all
+    and kept lines are read from it as they are. One job writes each tag to
+    its own folder ``<out>/lines/tag=<tag>``.
     """
     out = output_folder(spark, out_dir, "record_operator_demo_job")
     parsed = parsed_lines(spark, data_dir, [*conditions, *keys], layout_name)
@@ -148,7 +148,7 @@ def record_operator_demo_job(
     labelled = count_by_label(staged, list(keys))
     counts = labelled.select(F.lit("count").alias("tag"), count_line("label", "n").alias("line"))
     firsts = first_per_key(staged, list(keys), FILE_ORDER, ["value"]).select(F.lit("first").alias("tag"), F.col("value").alias("line"))
-    tagged = every.unionByName(kept).unionByName(counts).unionByName(firsts)
+    tagged = every.unionByName(kept).unionByName(computed_once(counts.unionByName(firsts)))
     write_tagged(tagged, f"{out}/lines")
     return tagged
 
@@ -169,8 +169,9 @@ def record_validation_quarantine(
     reason = F.when(F.col("value").isNull(), F.lit("null_line")).when(F.size(split_fields("value")) < width, F.lit("short"))
     checked = lines.withColumn("reason", reason)
     routed = checked.withColumn("route", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
-    routed.write.mode("errorifexists").partitionBy("route").parquet(output_folder(spark, out_dir, "record_validation_quarantine"))
-    return checked
+    out = output_folder(spark, out_dir, "record_validation_quarantine")
+    routed.write.mode("errorifexists").partitionBy("route").parquet(out)
+    return spark.read.schema(routed.schema).parquet(out).select(*checked.columns)
 
 
 def parse_records_lenient(spark: SparkSession, data_dir: str, layout_name: str = REC7) -> DataFrame:

@@ -27,10 +27,8 @@ def upsert_versions(table: SnapshotTable, versions: DataFrame) -> DataFrame:
     a late-arriving older version cannot bring a deleted key back. Merging
     the same versions again leaves the state as it was.
     """
-    state = table.read()
-    incoming = versions.select(*STORE_COLUMNS, "deleted")
-    merged = incoming if state is None else state.unionByName(incoming)
-    table.commit(latest_versions(merged, "row_key"))
+    newest = latest_versions(versions.select(*STORE_COLUMNS, "deleted"), "row_key")
+    table.merge(newest, ["row_key"], lambda rows: latest_versions(rows, "row_key"))
     return table.read().filter(~F.col("deleted")).select(*STORE_COLUMNS)
 
 

@@ -47,7 +47,7 @@ def word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ``<out>/pairs`` (one pair per distinct word); an existing folder is refused.
     """
     out = output_folder(spark, out_dir, "word_count_job")
-    tokens = text_tokens(spark, data_dir)
+    tokens = computed_once(text_tokens(spark, data_dir).select("word"))
     write_lines(tokens, f"{out}/words", "word")
     counts = computed_once(word_count(tokens))
     write_lines(counts, f"{out}/pairs", pair_line("word", "n"))
@@ -62,8 +62,8 @@ def top_words_text(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame
 def word_counts_sorted(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every word ranked by count, most frequent first, saved as ``(word,n)`` lines in rank order."""
     counts = text_word_counts(spark, data_dir)
-    ranked = number_rows(counts, [F.col("n").desc(), F.col("word").asc()], out="rank_no", start=1)
-    write_lines(ranked.sortWithinPartitions("rank_no"), output_folder(spark, out_dir, "word_counts_sorted"), pair_line("word", "n"))
+    ranked = computed_once(number_rows(counts, [F.col("n").desc(), F.col("word").asc()], out="rank_no", start=1))
+    write_lines(ranked.orderBy("rank_no"), output_folder(spark, out_dir, "word_counts_sorted"), pair_line("word", "n"))
     return ranked.select("rank_no", "word", "n")
 
 

@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name: str = "linetally") -> SparkSession:
@@ -59,3 +60,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path that does not exist yet, below the shared work folder."""
     return f"{work_root(spark)}/linetally/{name}-{uuid.uuid4().hex}"
+
+
+def broadcast_if_small(df: DataFrame, rows: int, row_bytes: int = 200) -> DataFrame:
+    """Mark ``df`` for a broadcast join if ``rows`` rows stay under the session's broadcast threshold.
+
+    For tables of one row per partition or file split, whose number is known beforehand. Larger
+    ones are joined in the ordinary way.
+    """
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return F.broadcast(df) if rows * row_bytes <= limit else df

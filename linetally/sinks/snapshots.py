@@ -1,64 +1,107 @@
-"""A table kept as numbered snapshots, for merges and idempotent batches.
-
-Plain Parquet cannot be rewritten in place while it is being read, so a merge
-writes the new state as the next snapshot folder and then appends one row to
-the table's commit log. Readers use the highest committed snapshot; a folder
-left behind by a failed merge is never committed and is overwritten by the
-next attempt. The log also records which batches went into the table, so a
-batch that is merged again, as after a restart, changes nothing.
+"""A table that merges rewrite in part, with every batch going in once.
+
+Plain Parquet cannot be rewritten in place while it is being read. The rows of a table are spread
+over buckets by a hash of their keys. A merge writes new files for the buckets that its changes
+touch, below a folder of its own, and then adds one row to the table's commit log. Readers take
+each bucket from the last commit that wrote it, so files of a failed merge are never read. The log
+also names the batches that went in, so a batch that is merged again, as after a restart, changes
+nothing.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
 
-LOG_SCHEMA = "version bigint, batch string"
+from linetally.functions.split import column
+
+LOG_SCHEMA = "number bigint, batch string, merge_id string, bucket_count int, touched array<int>, row_schema string"
 
 
 class SnapshotTable:
-    """A Parquet table kept as numbered snapshots under ``path`` with a commit log."""
+    """A Parquet table under ``path``, rewritten bucket by bucket.
+
+    ``buckets`` holds for a new table; size it so that one bucket is a few hundred MB. With
+    ``keep_replaced`` off, files that this object wrote and a later merge replaced are deleted:
+    results of ``read`` must then be used before the next merge.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16, keep_replaced: bool = True):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.buckets = buckets
+        self.keep_replaced = keep_replaced
+        self._own: set[str] = set()
 
-    @property
-    def _log_path(self) -> str:
-        return f"{self.path}/_commits"
-
-    def _data_path(self, version: int) -> str:
-        return f"{self.path}/data/v={version:012d}"
-
-    def _log(self) -> DataFrame | None:
+    def _log(self) -> DataFrame:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path)
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_commits")
         except AnalysisException:
-            return None
-
-    def version(self) -> int | None:
-        """The highest committed snapshot, None for a table never written."""
-        log = self._log()
-        if log is None:
-            return None
-        return log.agg(F.max("version")).head()[0]
+            return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def has_batch(self, batch: str) -> bool:
-        log = self._log()
-        return log is not None and not log.filter(F.col("batch") == batch).isEmpty()
+        return not self._log().where(F.col("batch") == batch).isEmpty()
+
+    def _last(self):
+        """The newest commit, None for a table never written."""
+        return self._log().orderBy(F.desc("number")).first()
+
+    def _places(self) -> dict[int, str]:
+        """For every bucket, the merge that wrote it last."""
+        written = self._log().select(F.explode("touched").alias("bucket"), "number", "merge_id")
+        return {r["bucket"]: r["m"] for r in written.groupBy("bucket").agg(F.max_by("merge_id", "number").alias("m")).collect()}
+
+    def _rows(self, places: dict[int, str], row_schema: str) -> DataFrame:
+        """The rows of the given buckets, each from its own merge."""
+        schema = StructType.fromJson(json.loads(row_schema))
+        if not places:
+            return self.spark.createDataFrame([], schema)
+        stored = StructType([*schema.fields]).add("merge_id", "string").add("bucket_no", "integer")
+        chosen = F.lit(False)
+        for merge_id in sorted(set(places.values())):
+            chosen |= (F.col("merge_id") == merge_id) & F.col("bucket_no").isin([b for b, m in places.items() if m == merge_id])
+        return self.spark.read.schema(stored).parquet(f"{self.path}/data").where(chosen).select(*[column(c) for c in schema.names])
 
     def read(self) -> DataFrame | None:
-        version = self.version()
-        if version is None:
-            return None
-        return self.spark.read.parquet(self._data_path(version))
-
-    def commit(self, df: DataFrame, batch: str | None = None) -> int:
-        """Write ``df`` as the next snapshot and record ``batch`` with it."""
-        current = self.version()
-        version = 0 if current is None else current + 1
-        df.write.mode("overwrite").parquet(self._data_path(version))
-        entry = self.spark.createDataFrame([(version, batch)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self._log_path)
-        return version
+        last = self._last()
+        return None if last is None else self._rows(self._places(), last["row_schema"])
+
+    def merge(self, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
+        """Put ``changes`` into the table, once per ``batch``.
+
+        ``combine`` takes the stored rows of the touched buckets together with the changes and
+        returns the rows that replace them, with ``keys``. Columns that only the changes have are
+        NULL in stored rows.
+        """
+        if batch is not None and self.has_batch(batch):
+            return
+        last = self._last()
+        count = self.buckets if last is None else last["bucket_count"]
+        bucket = F.pmod(F.xxhash64(*[column(k) for k in keys]), F.lit(count)).cast("int")
+        changes = changes.persist()
+        touched = [r[0] for r in changes.select(bucket).distinct().collect()]
+        replaced = {b: m for b, m in self._places().items() if b in touched}
+        both = changes if last is None else self._rows(replaced, last["row_schema"]).unionByName(changes, allowMissingColumns=True)
+        merged = combine(both)
+        merge_id = f"m{uuid.uuid4().hex}"
+        spread = merged.withColumn("bucket_no", bucket).hint("rebalance", "bucket_no")
+        spread.write.partitionBy("bucket_no").parquet(f"{self.path}/data/merge_id={merge_id}")
+        number = 0 if last is None else last["number"] + 1
+        entry = [(number, batch, merge_id, count, touched, merged.schema.json())]
+        self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
+        changes.unpersist()
+        if not self.keep_replaced:
+            self._delete({b: m for b, m in replaced.items() if m in self._own})
+        self._own.add(merge_id)
+
+    def _delete(self, places: dict[int, str]) -> None:
+        """Delete bucket folders that this object wrote."""
+        for bucket, merge_id in places.items():
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/data/merge_id={merge_id}/bucket_no={bucket}")
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)

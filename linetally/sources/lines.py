@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "\ufeff"
-
-# Split statistics are broadcast to the lines while there are at most this many splits.
-MAX_BROADCAST_SPLITS = 200_000
+from linetally.session import broadcast_if_small
+from linetally.sources.paths import absolute_path, decoded_path
 
 
 def from_lines(spark: SparkSession, lines: Iterable[str | None], seq_col: str = "seq", value_col: str = "value") -> DataFrame:
@@ -25,12 +22,6 @@ def from_lines(spark: SparkSession, lines: Iterable[str | None], seq_col: str =
     return spark.createDataFrame(rows, f"`{seq_col}` bigint, `{value_col}` string")
 
 
-def _qualified(path: str) -> str:
-    if "://" in path or path.startswith("file:"):
-        return path.rstrip("/")
-    return "file:" + os.path.abspath(path).rstrip("/")
-
-
 def read_lines(spark: SparkSession, path: str, ordered: bool = True) -> DataFrame:
     """One row per line of the text files below ``path``.
 
@@ -46,43 +37,21 @@ def read_lines(spark: SparkSession, path: str, ordered: bool = True) -> DataFram
     line count of the earlier splits of the same file. Only the per-split
     counts, one row per split, go through a window.
     """
-    root = _qualified(path)
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(path)
-        .select(
-            F.col("value"),
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-        )
-    )
-    rel = F.when(F.startswith(F.col("_path"), F.lit(root + "/")), F.substring(F.col("_path"), len(root) + 2, 1 << 30)).otherwise(
-        F.col("_path")
-    )
-    raw = raw.withColumn("file_name", rel)
+    root = absolute_path(spark, path).rstrip("/") + "/"
+    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    full_name = decoded_path(F.col("_metadata.file_path"))
+    name = F.when(F.startswith(full_name, F.lit(root)), F.substring(full_name, len(root) + 1, 1 << 30)).otherwise(full_name)
     if not ordered:
-        return raw.select("file_name", _strip_bom(F.col("value"), F.col("_block") == 0).alias("value"))
+        return raw.select(name.alias("file_name"), "value")
 
-    tagged = raw.withColumn("_row", F.monotonically_increasing_id())
-    splits = tagged.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select(
-        "_path",
-        "_block",
-        "_first",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+    tagged = raw.select(
+        name.alias("file_name"), F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"), "value"
     )
+    splits = tagged.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")
+    splits = splits.select("file_name", "_block", offset.alias("_offset"))
     # One row per file split: at most one per input partition plus one per file.
-    if raw.rdd.getNumPartitions() + len(raw.inputFiles()) <= MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
-    out = tagged.join(splits, ["_path", "_block"])
-    index = F.col("_offset") + F.col("_row") - F.col("_first")
-    return out.select(
-        "file_name",
-        index.alias("line_index"),
-        _strip_bom(F.col("value"), index == 0).alias("value"),
-    )
-
-
-def _strip_bom(value, at_file_start):
-    return F.when(at_file_start & F.startswith(value, F.lit(BYTE_ORDER_MARK)), F.substring(value, 2, 1 << 30)).otherwise(value)
+    splits = broadcast_if_small(splits, raw.rdd.getNumPartitions() + len(raw.inputFiles()))
+    numbered = tagged.join(splits, ["file_name", "_block"])
+    return numbered.select("file_name", (F.col("_offset") + F.col("_row")).alias("line_index"), "value")

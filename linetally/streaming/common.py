@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from linetally.plans.common import output_folder
 from linetally.sinks.snapshots import SnapshotTable
+from linetally.sources.paths import is_folder
 
 FEED_SCHEMA = "topic_name string, part_no int, msg_offset bigint, msg_key binary, payload binary, produced_at timestamp_ntz"
 RECORD_SCHEMA = "file_name string, line_no bigint, value string, loaded_at timestamp_ntz"
@@ -25,12 +26,6 @@ MAX_FILE_AGE = "36500d"
 RANGE_OFFSETS = 1_000_000
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, asked of the file system that Spark reads it from."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isDirectory()
-
-
 def parquet_stream(spark: SparkSession, folder: str, schema: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files landing in ``folder`` as a stream.
 

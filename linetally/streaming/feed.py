@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.codec import decode_utf8
@@ -111,7 +111,7 @@ def feed_keep_stream(
 def feed_word_count_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, glob: str | None = "feed_messages.parquet") -> DataFrame:
     """Word counts over the distinct messages' lines, merged into a table after every batch."""
     out, ckpt = job_folders(spark, out_dir, checkpoint, "feed_word_count")
-    table = SnapshotTable(spark, f"{out}/table")
+    table = SnapshotTable(spark, f"{out}/table", keep_replaced=False)
     lines = decoded_lines(feed_stream(spark, data_dir, glob)).select(*MESSAGE_ID, "line")
 
     def merge(batch: DataFrame, batch_id: str) -> None:
@@ -133,7 +133,7 @@ def feed_window_counts_stream(spark: SparkSession, data_dir: str, out_dir: str |
     hour whenever it arrives.
     """
     out, ckpt = job_folders(spark, out_dir, checkpoint, "feed_window_counts")
-    table = SnapshotTable(spark, f"{out}/table")
+    table = SnapshotTable(spark, f"{out}/table", keep_replaced=False)
     lines = decoded_lines(feed_stream(spark, data_dir, glob))
     keyed = lines.select(*MESSAGE_ID, F.window("produced_at", "1 hour").start.alias("window_start"), _site().alias("site"))
 
@@ -161,14 +161,14 @@ def feed_late_drop_stream(
     their rows in the result table.
     """
     out, ckpt = job_folders(spark, out_dir, checkpoint, "feed_late_drop")
-    table = SnapshotTable(spark, f"{out}/table")
+    table = SnapshotTable(spark, f"{out}/table", keep_replaced=False)
     messages = with_event_time(feed_stream(spark, data_dir, glob), allowed_delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
     lines = decoded_lines(messages)
     counts = lines.groupBy(F.window(EVENT_TIME, "1 hour").alias("w"), _site().alias("site")).agg(F.count(F.lit(1)).alias("n"))
     counts = counts.select(instant_to_ntz(F.col("w.start")).alias("window_start"), "site", "n")
 
     def merge(batch: DataFrame, batch_id: str) -> None:
-        replace_rows(table, batch, ["window_start", "site"])
+        replace_rows(table, batch, ["window_start", "site"], batch_id)
 
     run_batches(counts, ckpt, merge, "update")
     return table_or_empty(spark, table, "window_start timestamp_ntz, site string, n bigint")
@@ -182,7 +182,7 @@ def feed_first_per_site_stream(spark: SparkSession, data_dir: str, out_dir: str
     with it by keeping the smaller, which a replayed batch cannot change.
     """
     out, ckpt = job_folders(spark, out_dir, checkpoint, "feed_first_per_site")
-    table = SnapshotTable(spark, f"{out}/table")
+    table = SnapshotTable(spark, f"{out}/table", keep_replaced=False)
     keyed = feed_stream(spark, data_dir, glob).filter(F.col("msg_key").isNotNull()).select(
         F.col("msg_key").cast("string").alias("site_key"), "produced_at", *MESSAGE_ID
     )
@@ -228,3 +228,38 @@ def feed_validation_stream(
 
     run_batches(checked, ckpt, write)
     return landed_rows(spark, f"{out}/checked", checked.schema)
+
+
+def joined_periods(periods: DataFrame, silence_hours: int = 24) -> DataFrame:
+    """Periods of a site with less than ``silence_hours`` between them, made one."""
+    before = Window.partitionBy("site_key").orderBy("first_at", "last_at").rowsBetween(Window.unboundedPreceding, -1)
+    quiet = clock_micros("first_at") - F.max(clock_micros("last_at")).over(before)
+    so_far = Window.partitionBy("site_key").orderBy("first_at", "last_at").rowsBetween(Window.unboundedPreceding, 0)
+    marked = periods.withColumn("_new", F.when(quiet >= silence_hours * 3_600_000_000, 1).otherwise(0))
+    numbered = marked.withColumn("_period", F.sum("_new").over(so_far))
+    joined = numbered.groupBy("site_key", "_period").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n").alias("n")
+    )
+    return joined.drop("_period")
+
+
+def site_contact_periods_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, glob: str | None = "feed_messages.parquet") -> DataFrame:
+    """When each site was in contact: periods of messages parted by a day or more of silence.
+
+    A batch's new messages are gathered by site and hour and joined with the stored periods of
+    those sites, so a late message can lengthen a period or close the gap between two.
+    """
+    out, ckpt = job_folders(spark, out_dir, checkpoint, "site_contact_periods")
+    table = SnapshotTable(spark, f"{out}/table", keep_replaced=False)
+    keyed = feed_stream(spark, data_dir, glob).select(*MESSAGE_ID, decode_utf8("msg_key").alias("site_key"), "produced_at")
+    keyed = keyed.where("site_key is not null")
+
+    def merge(batch: DataFrame, batch_id: str) -> None:
+        new = land_new_messages(batch, batch_id, f"{out}/messages")
+        hours = new.groupBy("site_key", F.date_trunc("hour", "produced_at").alias("hour")).agg(
+            F.min("produced_at").alias("first_at"), F.max("produced_at").alias("last_at"), F.count(F.lit(1)).alias("n")
+        )
+        table.merge(hours.drop("hour"), ["site_key"], joined_periods, batch_id)
+
+    run_batches(keyed, ckpt, merge)
+    return table_or_empty(spark, table, "site_key string, first_at timestamp_ntz, last_at timestamp_ntz, n bigint")

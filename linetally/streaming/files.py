@@ -52,7 +52,7 @@ def record_count_stream_upsert(
     """Line counts per key, merged into the count table after every batch of landed files."""
     lay = layout(spark, data_dir, layout_name)
     out, ckpt = job_folders(spark, out_dir, checkpoint, "record_count_upsert")
-    table = SnapshotTable(spark, f"{out}/table")
+    table = SnapshotTable(spark, f"{out}/table", keep_replaced=False)
     lines = parquet_stream(spark, data_dir, RECORD_SCHEMA, glob, files_per_batch)
     parsed = parse_records(lines, lay, fields=list(keys), keep=[])
 
@@ -74,7 +74,7 @@ def text_word_count_stream(
 ) -> DataFrame:
     """Word counts over landed text files, merged into the count table after every batch."""
     out, ckpt = job_folders(spark, out_dir, checkpoint, "text_word_count")
-    table = SnapshotTable(spark, f"{out}/table")
+    table = SnapshotTable(spark, f"{out}/table", keep_replaced=False)
     words = parquet_stream(spark, data_dir, TEXT_SCHEMA, glob, files_per_batch).select(F.explode(split_words("text")).alias("word"))
 
     def merge(batch: DataFrame, batch_id: str) -> None:

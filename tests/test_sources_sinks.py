@@ -39,6 +39,17 @@ def test_read_lines_terminators_and_byte_order_mark(spark, scratch):
     assert [r["value"] for r in rows] == ["a", "b", "c", "", "d"]
 
 
+def test_read_lines_gives_names_as_they_are(spark, scratch):
+    # Made-up names with blanks, an accent, a plus and a percent sign, also in the folder's own name.
+    root = os.path.join(scratch, "in put é")
+    names = ["a b.txt", "été/c+d.txt", "50%20.txt"]
+    for name in names:
+        _write(os.path.join(root, name), "\ufeffx\n\ufeffy\n".encode())
+    for ordered in (True, False):
+        rows = read_lines(spark, root, ordered=ordered).collect()
+        assert sorted((r["file_name"], r["value"]) for r in rows) == sorted((n, v) for n in names for v in ("x", "\ufeffy"))
+
+
 def test_write_lines_refuses_existing_folder(spark, scratch):
     df = spark.createDataFrame([("x",), (None,)], "value string")
     out = os.path.join(scratch, "out")

@@ -76,3 +76,21 @@ def test_replace_rows_matches_null_keys(spark, scratch):
     replace_rows(table, spark.createDataFrame([("a", 1), (None, 1)], schema), ["site"])
     final = replace_rows(table, spark.createDataFrame([(None, 5)], schema), ["site"])
     assert sorted(final.collect(), key=str) == sorted([("a", 1), (None, 5)], key=str)
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
+    def files():
+        return {os.path.join(d, f) for d, _, found in os.walk(os.path.join(scratch, "t", "data")) for f in found if f.endswith(".parquet")}
+
+    table = SnapshotTable(spark, os.path.join(scratch, "t"), buckets=8, keep_replaced=False)
+    many = spark.createDataFrame([(f"k{i}", 1) for i in range(200)], "k string, n long")
+    merge_counts(table, many, ["k"], "first")
+    before = files()
+    final = merge_counts(table, spark.createDataFrame([("k7", 5)], "k string, n long"), ["k"], "second")
+    assert len(before - files()) == 1 and len(files() - before) == 1
+    assert {r["k"]: r["n"] for r in final.collect()} == {f"k{i}": 6 if i == 7 else 1 for i in range(200)}
+
+
+def test_merging_nothing_gives_an_empty_table(spark, scratch):
+    table = SnapshotTable(spark, os.path.join(scratch, "t"))
+    assert merge_counts(table, spark.createDataFrame([], "k string, n long"), ["k"], "none").collect() == []

@@ -1,8 +1,10 @@
 """Word operators: tokens, counts, top-k, lists and maps per group."""
 
+import os
 import pytest
 from pyspark.sql import functions as F
 
+from linetally.plans import text_jobs
 from linetally.operators import count_map_by, list_by, number_rows, sort_by_count, tokenize, top_by_count, word_count
 from linetally.sources import from_lines
 
@@ -72,3 +74,16 @@ def test_sort_by_count_with_and_without_limit(spark):
     counts = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5), ("d", 1)], "word string, n long")
     assert [r["word"] for r in sort_by_count(counts, ["word"]).collect()] == ["c", "a", "b", "d"]
     assert [r["word"] for r in sort_by_count(counts, ["word"], limit=2).collect()] == ["c", "a"]
+
+
+def test_ranking_is_written_in_order_without_broadcasts(spark, sf0001, scratch):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranked = text_jobs.word_counts_sorted(spark, sf0001, out_dir=os.path.join(scratch, "ranked"))
+        want = [f"({r['word']},{r['n']})" for r in ranked.orderBy("rank_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    parts = sorted(f for f in os.listdir(os.path.join(scratch, "ranked")) if f.startswith("part-"))
+    written = "".join(open(os.path.join(scratch, "ranked", f), encoding="utf-8", newline="").read() for f in parts)
+    assert written == "".join(line + "\n" for line in want)
