@@ -27,6 +27,22 @@ def test_held_out_languages_are_found(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_languages_never_learned_are_dropped(spark):
+    draw = random.Random(4)
+    schema = "doc_id long, lang string, text string"
+    model = train_language_model(spark.createDataFrame(sentences(1, 400), schema))
+    # Made-up gibberish beside two real sentences in languages that the model doesn't know.
+    foreign = [
+        " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40)),
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+    ]
+    known = sentences(2, 200)
+    docs = spark.createDataFrame([*known, *((1000 + i, None, text) for i, text in enumerate(foreign))], schema)
+    assert sorted(r.doc_id for r in drop_unknown_languages(docs, model).collect()) == [i for i, *_ in known]
+    assert {r.doc_id for r in identify_language(docs, model).where("ambiguous").collect()} == {1000, 1001, 1002}
+
+
 def test_texts_without_letters_are_undetermined(spark):
     docs = documents(spark)
     model = train_language_model(docs)
