@@ -1,8 +1,9 @@
 """Licence notices found through a positional index of rare licence words.
 
-Licence templates are indexed by word and position. Each text looks up the licence words that are
-rarest over all texts, shifts where it has them by their template position, and keeps the starts
-on which the words agree. There the template's key phrase must stand and the rest is compared.
+Licence templates are indexed by word and position. Each text looks up the words of a template's key
+phrase that are rarest over all texts, shifts where it has them by their template position, and
+keeps the starts on which the words agree. There the key phrase must stand and the rest is compared.
+Only words that every match holds take part, so no other word of a text can rule a match out.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.llm.batches import quoted
-from linetally.llm.quality import bound
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -72,21 +72,18 @@ def _template_score(words: Column, known: Column, template: tuple[str, str, str]
     _, key, notice = template
     parts, needed = notice.split(), key.split()
     lead = next(i for i in range(len(parts)) if parts[i : i + len(needed)] == needed)
-    ranked = F.array(*[F.lit(w) for w in rarity if w in parts])
-    spots = F.create_map(*[x for w in set(parts) for x in (F.lit(w), F.array(*[F.lit(i) for i, p in enumerate(parts) if p == w]))])
+    rare = [w for w in rarity if w in needed][:RARE_WORDS]
 
-    def starts(word: Column) -> Column:
+    def starts(word: str) -> Column:
         here = F.filter(F.transform(words, lambda w, i: F.when(w == word, i)), lambda i: i.isNotNull())
-        return F.flatten(F.transform(here, lambda i: F.transform(spots[word], lambda p: i - p)))
-
-    def agreed(rare: Column) -> Column:
-        return F.aggregate(F.slice(rare, 2, RARE_WORDS - 1), starts(rare[0]), lambda kept, w: F.array_intersect(kept, starts(w)))
+        spots = F.array(*[F.lit(lead + k) for k, w in enumerate(needed) if w == word])
+        return F.flatten(F.transform(here, lambda i: F.transform(spots, lambda p: i - p)))
 
     def share(at: Column) -> Column:
         return sum((F.when(F.coalesce(F.get(words, F.greatest(at + k, F.lit(0))), F.lit("")) == w, 1).otherwise(0) for k, w in enumerate(parts)), F.lit(0)) / len(parts)
 
-    rare = F.slice(F.array_intersect(ranked, known), 1, RARE_WORDS)
-    fit = F.filter(bound(rare, agreed), lambda at: (at + lead >= 0) & _stands(words, at + lead, needed))
+    agreed = reduce(F.array_intersect, map(starts, rare))
+    fit = F.filter(agreed, lambda at: (at + lead >= 0) & _stands(words, at + lead, needed))
     return F.when(_holds(known, key), F.coalesce(F.array_max(F.transform(fit, share)), F.lit(0.0))).otherwise(0.0)
 
 

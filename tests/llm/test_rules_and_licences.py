@@ -56,6 +56,14 @@ def test_licence_templates_add_exact_versions(spark):
     assert [r.score for r in found] == [1.0, 1.0, 0.0]
 
 
+def test_other_words_of_a_text_leave_its_licence_labels(spark):
+    # Made-up notices.
+    notice = "Released under the BSD license"
+    texts = [notice, f"{notice}, distributed as is.", f"{notice}. {'More text. ' * 50}Leaflets were distributed on these terms.", f"Terms of use. {notice}"]
+    found = scan_licences(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    assert [r.labels for r in found] == ["bsd"] * 4
+
+
 def test_mix_meets_the_targets(spark):
     docs = documents(spark).where("doc_id is null or doc_id <> 20")
     rows = mix_sources(docs).collect()
