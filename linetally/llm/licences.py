@@ -27,7 +27,7 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# (label, key phrase, usual notice)
+# (label, key phrase, usual notice or opening sentence of a licence text that doesn't name itself)
 TEMPLATES = (
     ("gpl-3.0", "general public license version 3", "licensed under the gnu general public license version 3"),
     ("lgpl", "lesser general public license", "licensed under the gnu lesser general public license"),
@@ -38,6 +38,31 @@ TEMPLATES = (
     ("mpl-2.0", "mozilla public license", "subject to the terms of the mozilla public license v 2 0"),
     ("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
     ("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
+    (
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
+    ),
+    (
+        "bsd",
+        "redistribution and use in source and binary forms",
+        "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+    ),
+    (
+        "isc",
+        "for any purpose with or without fee is hereby granted provided that the above copyright notice",
+        "distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice",
+    ),
+    (
+        "bsl-1.0",
+        "permission is hereby granted free of charge to any person or organization obtaining a copy",
+        "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation",
+    ),
+    (
+        "zlib",
+        "in no event will the authors be held liable for any damages arising from the use of this software",
+        "without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software",
+    ),
 )
 RARE_WORDS = 3
 
@@ -58,7 +83,7 @@ def _places(words: Column, known: Column, phrase: str) -> Column:
 
 
 def licence_words() -> list[str]:
-    return sorted({w for text in [*PHRASES, *(notice for *_, notice in TEMPLATES)] for w in text.split()})
+    return sorted({w for text in [*PHRASES, *(key for _, key, _ in TEMPLATES)] for w in text.split()})
 
 
 def word_rarity(known: DataFrame) -> list[str]:

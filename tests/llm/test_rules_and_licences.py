@@ -64,6 +64,20 @@ def test_other_words_of_a_text_leave_its_licence_labels(spark):
     assert [r.labels for r in found] == ["bsd"] * 4
 
 
+def test_licence_texts_without_a_name_are_found(spark):
+    texts = {
+        "mit": 'Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the "Software"), to deal',
+        "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "bsl-1.0": "Permission is hereby granted, free of charge, to any person or organization\nobtaining a copy of the software and accompanying documentation covered by",
+        "zlib": "This software is provided 'as-is', without any express or implied\nwarranty. In no event will the authors be held liable for any damages\narising from the use of this software.",
+        "": "Permission is hereby granted to enter the garden, free of charge.",
+    }
+    found = scan_licences(spark.createDataFrame(texts.items(), "doc_id string, text string")).collect()
+    assert {r.doc_id: r.labels for r in found} == {label: label for label in texts}
+    assert all(r.score == (1.0 if r.doc_id else 0.0) for r in found)
+
+
 def test_mix_meets_the_targets(spark):
     docs = documents(spark).where("doc_id is null or doc_id <> 20")
     rows = mix_sources(docs).collect()
