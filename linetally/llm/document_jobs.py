@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.contamination import find_contamination
+from linetally.llm.importance import resample_to_target
 from linetally.llm.language import identify_language, train_language_model
 from linetally.llm.licences import scan_licences
 from linetally.llm.mixing import mix_sources
 from linetally.llm.near_duplicates import join_near_duplicates
+from linetally.llm.packing import pack_texts
 from linetally.llm.quality import judge_quality
 from linetally.llm.repeats import remove_repeats
 from linetally.llm.toxicity import score_toxicity, train_toxicity_model
@@ -76,3 +78,15 @@ def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token records in training order; returns the index of the written shards."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     return read_training_order(docs, write_training_order(docs))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the twentieth that is drawn by it."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    drawn = resample_to_target(docs, read_table(spark, data_dir, "benchmark", ["text"]))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens stand among sequences of 4,096 tokens."""
+    return pack_texts(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
