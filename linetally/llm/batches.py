@@ -16,6 +16,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def with_computed(
     df: DataFrame, keep: Sequence[str], column: str, fields: str, compute: Callable[[pa.Array], Sequence]
 ) -> DataFrame:
@@ -27,7 +35,7 @@ def with_computed(
     added = StructType.fromDDL(fields)
     taken = {f.name.lower() for f in added}
     keep = [c for c in keep if c.lower() not in taken]
-    source = df.select(*[F.col(quoted(c)) for c in keep], *([] if column in keep else [F.col(quoted(column)).alias("_input")]))
+    source = df.select(*[F.col(quoted(c)) for c in keep], *([] if column in keep else [F.col(quoted(column)).alias(spare_name(df, "_input"))]))
     at = keep.index(column) if column in keep else len(keep)
     schema = StructType([*source.schema.fields[: len(keep)], *added.fields])
     names = [f.name for f in schema]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linetally.llm.batches import quoted, with_computed
+from linetally.llm.batches import quoted, spare_name, with_computed
 from linetally.llm.words import NOT_ALPHANUMERIC, Words, hashed_words, joined_ranges, mixed
 
 # Together these leave a hit in any 13 words of which up to three are replaced.
@@ -151,7 +151,7 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """The rows whose text shares no passage with the benchmark, as ``find_contamination`` judges."""
-    kept = docs
+    kept, hit_column = docs, spare_name(docs, "_leaks")
     for _, index in _blocks(benchmark, item, item_text):
 
         def leaks(column: pa.Array, index: SeedIndex = index) -> list:
@@ -160,5 +160,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
                 hit[[words.row + row for row, *_ in index.search(words, seen)]] = True
             return [hit]
 
-        kept = with_computed(kept, docs.columns, text, "_leaks boolean", leaks).where("not _leaks").drop("_leaks")
+        kept = with_computed(kept, docs.columns, text, f"{hit_column} boolean", leaks).where(~F.col(hit_column)).drop(hit_column)
     return kept

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.llm.batches import bounded_sample, quoted, with_computed
+from linetally.llm.batches import bounded_sample, quoted, spare_name, with_computed
 from linetally.llm.words import text_slices
 
 BUCKETS = 1 << 12
@@ -199,5 +199,6 @@ def identify_language(
 def drop_unknown_languages(docs: DataFrame, model: LanguageModel, text: str = "text", least_lead: float = 0.01) -> DataFrame:
     """The rows of ``docs`` whose language is known and not ambiguous, with the same columns."""
     decide = _decision(model, least_lead)
-    judged = with_computed(docs, docs.columns, text, "_unknown boolean", lambda column: decide(column)[2:])
-    return judged.where("not _unknown").drop("_unknown")
+    unknown = spare_name(docs, "_unknown")
+    judged = with_computed(docs, docs.columns, text, f"{unknown} boolean", lambda column: decide(column)[2:])
+    return judged.where(~F.col(unknown)).drop(unknown)

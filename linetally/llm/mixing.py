@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linetally.llm.batches import quoted
+from linetally.llm.batches import quoted, spare_name
 from linetally.session import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -177,10 +177,9 @@ def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source",
 
     Rows that a source has no room for are gone. Equal rows are repeated equally often.
     """
-    row = F.xxhash64(F.col(quoted(key)), F.col(quoted(text)), F.col(quoted(source)))
-    tagged = docs.withColumn("_row", row)
-    taken = mix_sources(tagged, text, source, "_row")
-    copies = taken.groupBy(F.col("_row").alias("_mixed")).agg(F.round(F.avg(F.try_divide("taken", "size"))).cast("int").alias("_copies"))
-    repeated = tagged.join(copies.where("_copies > 0"), F.col("_row") == F.col("_mixed"))
-    again = F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    return repeated.withColumn("_copy", again).select(*[F.col(quoted(c)) for c in docs.columns])
+    row, copies, copy = (spare_name(docs, name) for name in ("_row", "_copies", "_copy"))
+    tagged = docs.withColumn(row, F.xxhash64(F.col(quoted(key)), F.col(quoted(text)), F.col(quoted(source))))
+    taken = mix_sources(tagged, text, source, row)
+    often = taken.groupBy(row).agg(F.round(F.avg(F.try_divide("taken", "size"))).cast("int").alias(copies))
+    repeated = tagged.join(often.where(F.col(copies) > 0), row)
+    return repeated.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*[F.col(quoted(c)) for c in docs.columns])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.llm.batches import quoted, written
+from linetally.llm.batches import quoted, spare_name, written
 from linetally.llm.components import connected_components
 from linetally.llm.words import hashed_words, joined_ranges, mixed, span_hashes
 
@@ -88,6 +88,20 @@ def frequent_buckets(texts: DataFrame, size: int) -> np.ndarray:
     return frequent
 
 
+def sets_that_meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links from the least set of every part to the others that have it; ``set`` and ``part`` come in order."""
+    last_part, least = None, 0
+    for batch in batches:
+        sets, part = batch.column("set").to_numpy(), batch.column("part").to_numpy()
+        if not len(sets):
+            continue
+        new = np.append(part[0] != last_part, np.diff(part) != 0)
+        first = np.append(least, sets[new])[np.cumsum(new)]
+        last_part, least = part[-1], first[-1]
+        links = np.unique(np.stack([first, sets])[:, first != sets], axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(x)) for x in links], names=["a", "b"])
+
+
 def prefix_tree_overlaps(sets: Sequence[np.ndarray], others: Sequence[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each of ``sets`` with a similar one among ``others``: its index and theirs."""
     sizes, other_sizes = np.array([len(x) for x in sets]), np.array([len(x) for x in others])
@@ -141,24 +155,29 @@ def join_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets, counts, parts = [], [], []
-            for grams in shingle_sets(batch.column(1), size):
-                levels = _levels(percent, len(grams) * 100 // percent)
-                sets.append(int(span_hashes(grams, np.array([0]), np.array([len(grams)])).view(np.int64)[0]))
-                counts.append(len(grams))
-                parts.append(_signatures(grams, grams[~frequent[grams >> BUCKET_SHIFT]], percent, levels).view(np.int64))
-            lengths = np.concatenate([[0], np.cumsum([len(x) for x in parts])]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(lengths), pa.array(np.concatenate([*parts, np.zeros(0, np.int64)])))
-            columns = [batch.column(0), batch.column(2), pa.array(sets, pa.int64()), pa.array(counts, pa.int64()), lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["_row", "_key", "set", "n", "parts"])
+            sets = [(span_hashes(grams, np.array([0]), np.array([len(grams)]))[0], len(grams)) for grams in shingle_sets(batch.column(1), size)]
+            names, counts = np.array(sets, np.uint64).reshape(-1, 2).view(np.int64).T
+            columns = [batch.column(0), batch.column(2), pa.array(np.ascontiguousarray(names)), pa.array(np.ascontiguousarray(counts))]
+            yield pa.RecordBatch.from_arrays(columns, names=["_row", "_key", "set", "n"])
+
+    def cut_in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets, parts = [], [np.zeros(0, np.uint64)]
+            for grams in shingle_sets(batch.column(0), size):
+                sets.append(span_hashes(grams, np.array([0]), np.array([len(grams)]))[0])
+                parts.append(_signatures(grams, grams[~frequent[grams >> BUCKET_SHIFT]], percent, _levels(percent, len(grams) * 100 // percent)))
+            lengths = np.cumsum([len(x) for x in parts]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(lengths), pa.array(np.concatenate(parts).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.array(sets, np.uint64).view(np.int64)), lists], names=["set", "parts"])
 
     key_type = texts.schema["_key"].dataType.simpleString()
-    described = written(texts.mapInArrow(describe, f"_row long, _key {key_type}, set long, n long, parts array<long>"), "n-gram-sets")
+    described = written(texts.mapInArrow(describe, f"_row long, _key {key_type}, set long, n long"), "n-gram-sets")
     classes = described.where("n > 0").groupBy("set").agg(F.min("_key").alias("least"), F.count("*").alias("members"), F.min("_row").alias("_row"))
 
-    parts = described.select("set", F.explode("parts").alias("part"))
-    met = parts.groupBy("part").agg(F.min("set").alias("a"), F.max("set").alias("_most")).where("a < _most").select("part", "a")
-    groups = connected_components(parts.join(met, "part").select("a", F.col("set").alias("b")))
+    # The parts are by far the most rows here. They are shuffled and read a single time.
+    parts = texts.select("_text").mapInArrow(cut_in_parts, "set long, parts array<long>").select("set", F.explode("parts").alias("part"))
+    met = parts.repartition("part").sortWithinPartitions("part", "set").mapInArrow(sets_that_meet, "a long, b long")
+    groups = connected_components(met)
 
     # A group above the cell size is compared cell by cell, so that no task holds all of it.
     sized = written(groups.join(groups.groupBy("component").agg(F.ceil(F.count("*") / CELL_SETS).alias("cells")), "component"), "groups")
@@ -227,7 +246,8 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", percent: int = 80,
     Which row stays depends only on the rows themselves. Texts without words all stay, unless the
     whole row is repeated.
     """
-    tagged = docs.withColumn("_id", F.xxhash64(*[F.col(quoted(c)) for c in docs.columns]))
-    groups = join_near_duplicates(tagged, text, "_id", percent, size)
-    first = groups.where("_id = component_id").select("_id").distinct()
-    return tagged.join(first, "_id", "left_semi").dropDuplicates(["_id"]).drop("_id")
+    row = spare_name(docs, "_id")
+    tagged = docs.withColumn(row, F.xxhash64(*[F.col(quoted(c)) for c in docs.columns]))
+    groups = join_near_duplicates(tagged, text, row, percent, size)
+    first = groups.where(F.col(row) == F.col("component_id")).select(row).distinct()
+    return tagged.join(first, row, "left_semi").dropDuplicates([row]).drop(row)

@@ -1,5 +1,6 @@
 """Near-duplicate groups, repeated passages and components against brute force."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from linetally.llm import near_duplicates
 from linetally.llm.components import connected_components
 from linetally.llm.near_duplicates import drop_near_duplicates, join_near_duplicates, prefix_tree_overlaps
 from linetally.llm.repeats import remove_repeats
@@ -33,6 +35,34 @@ def test_groups_equal_brute_force(spark):
     assert Counter(map(tuple, join_near_duplicates(docs).collect())) == expected
 
 
+def near_copies(seed=3):
+    """Made-up texts: groups of copies with ever more words changed, which all share one frequent passage."""
+    draw = random.Random(seed)
+    body = lambda n: [f"w{draw.randrange(4000)}" for _ in range(n)]
+    passage = body(12)
+    for _ in range(12):
+        original = body(draw.choice([12, 40, 90]))
+        for changes in range(25):
+            copy = list(original)
+            for place in draw.sample(range(len(copy)), min(changes // 4, len(copy))):
+                copy[place] = draw.choice(["new", "other"])
+            yield " ".join(copy + passage * draw.randrange(2))
+
+
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
+def test_large_groups_equal_brute_force(spark, monkeypatch, size, percent):
+    monkeypatch.setattr(near_duplicates, "CELL_SETS", 8)
+    texts = list(near_copies())
+    sets = [{tuple(w[i : i + size]) for i in range(len(w) - size + 1)} for w in map(str.split, texts)]
+    links = [{j for j, y in enumerate(sets) if 100 * len(x & y) >= percent * len(x | y)} for x in sets]
+    least, before = [min(x) for x in links], None
+    while least != before:
+        before, least = least, [min(least[j] for j in x) for x in links]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: (r.component_id, r.n_links) for r in join_near_duplicates(docs, percent=percent, size=size).collect()}
+    assert found == {i: (least[i], len(x) - 1) for i, x in enumerate(links)}
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = documents(spark)
     kept = drop_near_duplicates(docs)
