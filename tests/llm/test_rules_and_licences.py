@@ -78,6 +78,18 @@ def test_licence_texts_without_a_name_are_found(spark):
     assert all(r.score == (1.0 if r.doc_id else 0.0) for r in found)
 
 
+def test_altered_licence_texts_are_found_by_position(spark):
+    # Made-up alterations: words replaced, added and left out, and the same words in another order.
+    original = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+    altered = "Permission is herewith granted, entirely free of charge, to any person obtaining a copy of this program and its documentation files"
+    scattered = "Any person obtaining a copy of the map may leave. " + "Other words stand here now. " * 9 + "Permission to open associated documentation files is hereby granted, free of charge, with this software."
+    conditions = "Redistribution in source and binary forms, with or without any modification, is permitted if the following conditions are met"
+    texts = {"original": original, "altered": f"{'Some text. ' * 40}{altered} {scattered}", "scattered": scattered, "conditions": conditions}
+    found = scan_licences(spark.createDataFrame(texts.items(), "doc_id string, text string")).collect()
+    assert {r.doc_id: r.labels for r in found} == {"original": "mit", "altered": "mit", "scattered": "", "conditions": "bsd"}
+    assert all(r.base_labels == "" for r in found) and all(0.7 <= r.score < 1 for r in found if r.doc_id in ("altered", "conditions"))
+
+
 def test_mix_meets_the_targets(spark):
     docs = documents(spark).where("doc_id is null or doc_id <> 20")
     rows = mix_sources(docs).collect()
