@@ -9,6 +9,7 @@ for a phrase would miss; the same words scattered over a text don't count.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -107,42 +108,56 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _near(words: Column, at: Column, size: int = 1) -> Column:
+def _near(words: Column, at: Column, size: int | Column = 1) -> Column:
     """The words around a place, with ``SLACK`` more on both sides."""
-    return F.slice(words, F.greatest(at + 1 - SLACK, F.lit(1)), size + 2 * SLACK)
-
-
-def _template_score(words: Column, known: Column, template: Template, rarity: Sequence[str]) -> Column:
+    return F.slice(words, F.greatest(at + 1 - SLACK, F.lit(1)), size + F.lit(2 * SLACK))
+
+
+def template_index(rarity: Sequence[str]) -> Column:
+    """All templates as one constant: their words from rare to frequent, and every word with its position."""
+    entries = []
+    for template in TEMPLATES:
+        parts = template.text.split()
+        keys = [key.split() for key in template.keys]
+        starts = [next(i for i in range(len(parts)) if parts[i : i + len(key)] == key) for key in keys]
+        entries.append(
+            {
+                "ranked": [w for w in rarity if w in parts],
+                "index": [{"word": w, "at": i} for i, w in enumerate(parts)],
+                "keys": [{"words": key, "at": at} for key, at in zip(keys, starts)],
+                "agreeing": min(AGREEING_WORDS, len(_words_of(template.keys))),
+                "least": template.least,
+            }
+        )
+    schema = "array<struct<ranked: array<string>, index: array<struct<word: string, at: int>>, keys: array<struct<words: array<string>, at: int>>, agreeing: int, least: double>>"
+    return F.from_json(F.lit(json.dumps(entries)), schema)
+
+
+def _template_score(words: Column, known: Column, template: Column) -> Column:
     """The best share of the template's words that stand together around its key phrases, else 0.
 
-    The template's index lists each word's positions. The text's own rarest words among them propose
-    where the template would begin; a start counts if several of these words agree on it.
+    The text's own rarest words among the template's propose where it would begin; a start counts if
+    several of these words agree on it.
     """
-    parts = template.text.split()
-    ranked = [w for w in rarity if w in parts]
-    index = F.array(*[F.struct(F.lit(w).alias("word"), F.lit(i).alias("at")) for i, w in enumerate(parts)])
-    needed = min(AGREEING_WORDS, len(_words_of(template.keys)))
+    index, ranked = template["index"], template["ranked"]
 
-    def has_key(start: Column, key: str) -> Column:
-        phrase = key.split()
-        at = next(i for i in range(len(parts)) if parts[i : i + len(phrase)] == phrase)
-        shifts = F.sequence(F.lit(-SLACK), F.lit(SLACK))
-        return F.exists(shifts, lambda d: F.slice(words, F.greatest(start + at + d + 1, F.lit(1)), len(phrase)) == F.lit(phrase))
+    def has_key(start: Column, key: Column) -> Column:
+        at = lambda d: F.greatest(start + key["at"] + d + 1, F.lit(1))
+        return F.exists(F.sequence(F.lit(-SLACK), F.lit(SLACK)), lambda d: F.slice(words, at(d), F.size(key["words"])) == key["words"])
 
     def agree(start: Column, rare: Column) -> Column:
         in_place = lambda w: F.exists(index, lambda p: (p["word"] == w) & F.array_contains(_near(words, start + p["at"]), w))
-        return F.size(F.filter(rare, in_place)) >= needed
+        return F.size(F.filter(rare, in_place)) >= template["agreeing"]
 
     def best(rare: Column) -> Column:
         found = F.filter(F.transform(words, lambda w, i: F.when(F.array_contains(rare, w), F.struct(w.alias("word"), i.alias("at")))), lambda h: h.isNotNull())
         starts = F.transform(found, lambda h: F.transform(F.filter(index, lambda p: p["word"] == h["word"]), lambda p: h["at"] - p["at"]))
-        fit = F.filter(F.array_distinct(F.flatten(starts)), lambda s: reduce(Column.__and__, [has_key(s, k) for k in template.keys]) & agree(s, rare))
-        share = lambda s: F.size(F.array_intersect(F.lit(ranked), _near(words, s, len(parts)))) / len(ranked)
-        return F.coalesce(F.array_max(F.transform(fit, share)), F.lit(0.0))
+        fit = F.filter(F.array_distinct(F.flatten(starts)), lambda s: F.forall(template["keys"], lambda k: has_key(s, k)) & agree(s, rare))
+        shares = F.transform(fit, lambda s: F.size(F.array_intersect(ranked, _near(words, s, F.size(index)))) / F.size(ranked))
+        return F.coalesce(F.array_max(F.filter(shares, lambda x: x >= template["least"])), F.lit(0.0))
 
-    score = _with(F.slice(F.array_intersect(F.lit(ranked), words), 1, RARE_WORDS), best)
-    score = F.when(reduce(Column.__and__, [_holds(known, key) for key in template.keys]), score).otherwise(0.0)
-    return _with(score, lambda x: F.when(x >= template.least, x).otherwise(0.0))
+    possible = F.forall(template["keys"], lambda k: F.forall(k["words"], lambda w: F.array_contains(known, w)))
+    return F.when(possible, _with(F.slice(F.array_intersect(ranked, words), 1, RARE_WORDS), best)).otherwise(0.0)
 
 
 def scan_licences(docs: DataFrame, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -164,7 +179,7 @@ def scan_licences(docs: DataFrame, text: str = "text", keep: Sequence[str] = ("d
         *[F.col(quoted(c)) for c in keep],
         F.size(words).cast("long").alias("n_words"),
         F.array(*[_places(words, known, phrase) for phrase in PHRASES]).alias("_places"),
-        F.array(*[_template_score(words, known, t, rarity) for t in TEMPLATES]).alias("_scores"),
+        F.transform(template_index(rarity), lambda t: _template_score(words, known, t)).alias("_scores"),
     )
     every = F.flatten("_places")
     base = [F.when(F.size(F.col("_places")[i]) > 0, label) for i, label in enumerate(PHRASES.values())]
