@@ -1,9 +1,7 @@
-"""Merging new batches of lines into stored count and first-line tables.
+"""Tables of counts and first lines that grow by batches.
 
-Both tables are snapshot tables in the shared folder. A count merge adds the
-batch's counts to the stored ones and records the batch id, so a repeated
-batch is not added twice. A first-line merge keeps, per key, whichever line
-comes first in file order, which is unchanged by merging a batch again.
+Every batch saves its own counts or first lines; the table is what all batches give together. A batch
+merged again under its name changes nothing.
 """
 
 from __future__ import annotations
@@ -14,36 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.operators.first import first_per_key
-from linetally.sinks.snapshots import SnapshotTable
+from linetally.sinks.batches import read_batches, write_batch
 
 
-def merge_counts(table: SnapshotTable, batch_counts: DataFrame, keys: Sequence[str], batch_id: str, n: str = "n") -> DataFrame:
-    """Add a batch's counts per key to the table, once per ``batch_id``."""
-    table.merge(batch_counts.select(*keys, n), keys, lambda rows: rows.groupBy(*keys).agg(F.sum(n).alias(n)), batch_id)
-    return table.read()
+def merge_counts(path: str, batch_counts: DataFrame, keys: Sequence[str], batch: str, n: str = "n") -> DataFrame:
+    """Add a batch's counts per key to the table below ``path`` and return the table."""
+    counts = batch_counts.select(*keys, n)
+    write_batch(counts, path, batch)
+    return read_batches(counts.sparkSession, path, counts.schema).groupBy(*keys).agg(F.sum(n).alias(n))
 
 
-def merge_first_lines(table: SnapshotTable, batch_lines: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str], batch_id: str | None = None) -> DataFrame:
-    """Keep per key the earliest line of the table and the batch."""
-
-    def firsts(lines: DataFrame) -> DataFrame:
-        return first_per_key(lines, list(keys), list(order), list(payload))
-
-    table.merge(firsts(batch_lines), keys, firsts, batch_id)
-    return table.read()
-
-
-def replace_rows(table: SnapshotTable, updates: DataFrame, keys: Sequence[str], batch_id: str | None = None) -> DataFrame:
-    """Upsert rows by key: an updated key's row replaces the stored one.
-
-    ``updates`` has one row per key. NULL is a key like any other, and replaying the same updates
-    gives the same table.
-    """
-    rest = [c for c in updates.columns if c not in keys]
-
-    def newest(rows: DataFrame) -> DataFrame:
-        row = F.max_by(F.struct(*rest), F.coalesce("_is_update", F.lit(False))).alias("_row")
-        return rows.groupBy(*keys).agg(row).select(*keys, "_row.*")
-
-    table.merge(updates.withColumn("_is_update", F.lit(True)), keys, newest, batch_id)
-    return table.read()
+def merge_first_lines(path: str, batch_lines: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str], batch: str) -> DataFrame:
+    """Add a batch's lines to the table below ``path``, which keeps the earliest of every key, and return it."""
+    firsts = first_per_key(batch_lines, list(keys), list(order), list(payload))
+    write_batch(firsts, path, batch)
+    return first_per_key(read_batches(firsts.sparkSession, path, firsts.schema), list(keys), list(order), list(payload))

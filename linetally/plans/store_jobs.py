@@ -10,7 +10,7 @@ from linetally.functions.times import clock_micros
 from linetally.operators.counts import count_by
 from linetally.operators.versions import current_rows, latest_versions
 from linetally.plans.common import output_folder, saved
-from linetally.sinks.snapshots import SnapshotTable
+from linetally.sinks.batches import read_batches, write_batch
 from linetally.sources.tables import read_table
 
 STORE_COLUMNS = ["row_key", "region", "site", "kind", "status", "reading_day", "level", "note", "version_at"]
@@ -20,22 +20,21 @@ def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "store_rows", [*STORE_COLUMNS, "deleted"])
 
 
-def upsert_versions(table: SnapshotTable, versions: DataFrame) -> DataFrame:
-    """Merge row versions into a current-state table keyed by ``row_key``.
+def upsert_versions(path: str, versions: DataFrame, batch: str) -> DataFrame:
+    """Add a batch of row versions to the table below ``path`` and return the live row of every key.
 
-    The table keeps the latest version of every key, deletions included, so
-    a late-arriving older version cannot bring a deleted key back. Merging
-    the same versions again leaves the state as it was.
+    Each batch saves its latest version of every key, deletions included, so
+    a late-arriving older version cannot bring a deleted key back. A batch
+    merged again under its name leaves the state as it was.
     """
     newest = latest_versions(versions.select(*STORE_COLUMNS, "deleted"), "row_key")
-    table.merge(newest, ["row_key"], lambda rows: latest_versions(rows, "row_key"))
-    return table.read().filter(~F.col("deleted")).select(*STORE_COLUMNS)
+    write_batch(newest, path, batch)
+    return current_rows(read_batches(newest.sparkSession, path, newest.schema), "row_key", STORE_COLUMNS)
 
 
 def store_latest_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge all store versions into the current-state table and return its live rows."""
-    table = SnapshotTable(spark, output_folder(spark, table_dir, "store_current"))
-    return upsert_versions(table, _versions(spark, data_dir))
+    return upsert_versions(output_folder(spark, table_dir, "store_current"), _versions(spark, data_dir), "all-versions")
 
 
 def store_current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs write their outputs, snapshot tables and stream checkpoints below it,
+    Jobs write their outputs, growing tables and stream checkpoints below it,
     so every executor sees them. Only a local session without the setting gets
     a fresh temporary folder, which is shared by construction there.
     """

@@ -23,3 +23,9 @@ def decoded_path(uri: Column) -> Column:
     """The path in a file URI, with spaces and accents as they are in the file's name."""
     encoded = F.regexp_replace(uri, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
 from linetally.plans.common import output_folder
-from linetally.sinks.snapshots import SnapshotTable
 from linetally.sources.paths import is_folder
 
 FEED_SCHEMA = "topic_name string, part_no int, msg_offset bigint, msg_key binary, payload binary, produced_at timestamp_ntz"
@@ -62,7 +61,8 @@ def land_new_messages(batch: DataFrame, name: str, path: str) -> DataFrame:
 
     A message is known by its id alone, however late a copy comes. Saved messages are partitioned
     by topic, partition and range of offsets, and only the ranges in the batch are looked at. A
-    replayed batch overwrites what it saved before.
+    replayed batch overwrites what it saved before. Messages of a partition are brought together
+    first, so that each becomes about one file.
     """
     spark = batch.sparkSession
     place = ["topic_name", "part_no", "offset_range"]
@@ -75,18 +75,11 @@ def land_new_messages(batch: DataFrame, name: str, path: str) -> DataFrame:
         known = spark.createDataFrame([], schema)
     ranges = batch.select(*place).distinct()
     known = known.join(ranges, place, "left_semi").select(*MESSAGE_ID)
-    batch.join(known, MESSAGE_ID, "left_anti").write.mode("overwrite").partitionBy(*place).parquet(own)
+    new = batch.join(known, MESSAGE_ID, "left_anti").hint("rebalance", *place)
+    new.write.mode("overwrite").partitionBy(*place).parquet(own)
     return spark.read.schema(batch.schema).parquet(own)
 
 
-def landed_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows saved below ``path``; none before the first batch."""
-    try:
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop; progress is kept in ``checkpoint``."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -100,9 +93,3 @@ def job_folders(spark: SparkSession, out_dir: str | None, checkpoint: str | None
     """The job's output folder and its checkpoint folder (inside the output unless given)."""
     out = output_folder(spark, out_dir, name)
     return out, checkpoint or f"{out}/_checkpoint"
-
-
-def table_or_empty(spark: SparkSession, table: SnapshotTable, schema: str) -> DataFrame:
-    """The table's latest snapshot, or an empty frame of ``schema`` before the first commit."""
-    df = table.read()
-    return df if df is not None else spark.createDataFrame([], schema)

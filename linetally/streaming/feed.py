@@ -12,23 +12,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linetally.functions.codec import decode_utf8
 from linetally.functions.split import field_at, split_fields, split_words
 from linetally.functions.times import clock_micros
+from linetally.operators.counts import count_by
+from linetally.operators.first import first_per_key
 from linetally.operators.records import match_all
 from linetally.plans.common import REC7, layout
-from linetally.plans.merge_jobs import merge_counts, merge_first_lines, replace_rows
-from linetally.sinks.snapshots import SnapshotTable
+from linetally.sinks.batches import read_batches, write_batch
 from linetally.streaming.common import (
     FEED_SCHEMA,
     MESSAGE_ID,
     job_folders,
     land_new_messages,
-    landed_rows,
     parquet_stream,
     run_batches,
-    table_or_empty,
 )
 
 EVENT_TIME = "event_time"
@@ -85,7 +85,7 @@ def feed_ingest_exactly_once(spark: SparkSession, data_dir: str, out_dir: str |
     out, ckpt = job_folders(spark, out_dir, checkpoint, "feed_ingest")
     lines = decoded_lines(feed_stream(spark, data_dir, glob)).select(*MESSAGE_ID, "line", "produced_at")
     run_batches(lines, ckpt, lambda batch, name: land_new_messages(batch, name, f"{out}/table"))
-    return landed_rows(spark, f"{out}/table", lines.schema)
+    return read_batches(spark, f"{out}/table", lines.schema)
 
 
 def feed_keep_stream(
@@ -105,21 +105,21 @@ def feed_keep_stream(
     fields = lines.select(*MESSAGE_ID, "line", *[field_at(split_fields("line"), p).alias(f) for f, p in positions.items()])
     kept = fields.filter(match_all(fields, conditions)).select(*MESSAGE_ID, "line")
     run_batches(kept, ckpt, lambda batch, name: land_new_messages(batch, name, f"{out}/table"))
-    return landed_rows(spark, f"{out}/table", kept.schema)
+    return read_batches(spark, f"{out}/table", kept.schema)
 
 
 def feed_word_count_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, glob: str | None = "feed_messages.parquet") -> DataFrame:
-    """Word counts over the distinct messages' lines, merged into a table after every batch."""
+    """Word counts over the distinct messages' lines, saved for every batch and summed on reading."""
     out, ckpt = job_folders(spark, out_dir, checkpoint, "feed_word_count")
-    table = SnapshotTable(spark, f"{out}/table", keep_replaced=False)
     lines = decoded_lines(feed_stream(spark, data_dir, glob)).select(*MESSAGE_ID, "line")
 
     def merge(batch: DataFrame, batch_id: str) -> None:
         words = land_new_messages(batch, batch_id, f"{out}/messages").select(F.explode(split_words("line")).alias("word"))
-        merge_counts(table, words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), ["word"], batch_id)
+        write_batch(count_by(words, ["word"]), f"{out}/table", batch_id)
 
     run_batches(lines, ckpt, merge)
-    return table_or_empty(spark, table, "word string, n bigint")
+    saved = read_batches(spark, f"{out}/table", StructType.fromDDL("word string, n bigint"))
+    return saved.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _site(line: str = "line"):
@@ -129,21 +129,20 @@ def _site(line: str = "line"):
 def feed_window_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, glob: str | None = "feed_messages.parquet") -> DataFrame:
     """Distinct messages per site per producer hour; late messages count in their own hour.
 
-    Each batch's counts are added to the table, so a late message updates an
-    hour whenever it arrives.
+    Each batch saves its own counts, which are summed on reading, so a late
+    message updates an hour whenever it arrives.
     """
     out, ckpt = job_folders(spark, out_dir, checkpoint, "feed_window_counts")
-    table = SnapshotTable(spark, f"{out}/table", keep_replaced=False)
     lines = decoded_lines(feed_stream(spark, data_dir, glob))
     keyed = lines.select(*MESSAGE_ID, F.window("produced_at", "1 hour").start.alias("window_start"), _site().alias("site"))
 
     def merge(batch: DataFrame, batch_id: str) -> None:
         new = land_new_messages(batch, batch_id, f"{out}/messages")
-        counts = new.groupBy("window_start", "site").agg(F.count(F.lit(1)).alias("n"))
-        merge_counts(table, counts, ["window_start", "site"], batch_id)
+        write_batch(count_by(new, ["window_start", "site"]), f"{out}/table", batch_id)
 
     run_batches(keyed, ckpt, merge)
-    return table_or_empty(spark, table, "window_start timestamp_ntz, site string, n bigint")
+    saved = read_batches(spark, f"{out}/table", StructType.fromDDL("window_start timestamp_ntz, site string, n bigint"))
+    return saved.groupBy("window_start", "site").agg(F.sum("n").alias("n"))
 
 
 def feed_late_drop_stream(
@@ -157,42 +156,35 @@ def feed_late_drop_stream(
     """Hourly site counts that ignore messages later than ``allowed_delay`` behind the newest time seen.
 
     A windowed streaming aggregation behind a watermark: rows older than the
-    watermark are dropped by Spark, and every batch's updated windows replace
-    their rows in the result table.
+    watermark are dropped by Spark. Every batch saves the windows it updated;
+    as their counts only grow, the largest one of a window is the current one.
     """
     out, ckpt = job_folders(spark, out_dir, checkpoint, "feed_late_drop")
-    table = SnapshotTable(spark, f"{out}/table", keep_replaced=False)
     messages = with_event_time(feed_stream(spark, data_dir, glob), allowed_delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
     lines = decoded_lines(messages)
     counts = lines.groupBy(F.window(EVENT_TIME, "1 hour").alias("w"), _site().alias("site")).agg(F.count(F.lit(1)).alias("n"))
     counts = counts.select(instant_to_ntz(F.col("w.start")).alias("window_start"), "site", "n")
 
-    def merge(batch: DataFrame, batch_id: str) -> None:
-        replace_rows(table, batch, ["window_start", "site"], batch_id)
-
-    run_batches(counts, ckpt, merge, "update")
-    return table_or_empty(spark, table, "window_start timestamp_ntz, site string, n bigint")
+    run_batches(counts, ckpt, lambda batch, name: write_batch(batch, f"{out}/table", name), "update")
+    return read_batches(spark, f"{out}/table", counts.schema).groupBy("window_start", "site").agg(F.max("n").alias("n"))
 
 
 def feed_first_per_site_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, glob: str | None = "feed_messages.parquet") -> DataFrame:
     """The earliest produced message of every site key, kept in a table as messages arrive.
 
     Earliest is the smallest produced_at, then topic, partition and offset.
-    The table is the per-key state: each batch's earliest messages are merged
-    with it by keeping the smaller, which a replayed batch cannot change.
+    Each batch saves its earliest message of every key; the earliest of
+    these are taken on reading, so a replayed batch changes nothing.
     """
     out, ckpt = job_folders(spark, out_dir, checkpoint, "feed_first_per_site")
-    table = SnapshotTable(spark, f"{out}/table", keep_replaced=False)
     keyed = feed_stream(spark, data_dir, glob).filter(F.col("msg_key").isNotNull()).select(
         F.col("msg_key").cast("string").alias("site_key"), "produced_at", *MESSAGE_ID
     )
     order = ["produced_at", *MESSAGE_ID]
 
-    def merge(batch: DataFrame, batch_id: str) -> None:
-        merge_first_lines(table, batch, ["site_key"], order, [], batch_id)
-
-    run_batches(keyed, ckpt, merge)
-    result = table_or_empty(spark, table, "site_key string, produced_at timestamp_ntz, topic_name string, part_no int, msg_offset bigint")
+    earliest = lambda messages: first_per_key(messages, ["site_key"], order, [])
+    run_batches(keyed, ckpt, lambda batch, name: write_batch(earliest(batch), f"{out}/table", name))
+    result = earliest(read_batches(spark, f"{out}/table", keyed.schema))
     return result.select("site_key", "topic_name", "part_no", "msg_offset", "produced_at")
 
 
@@ -227,7 +219,7 @@ def feed_validation_stream(
         bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
 
     run_batches(checked, ckpt, write)
-    return landed_rows(spark, f"{out}/checked", checked.schema)
+    return read_batches(spark, f"{out}/checked", checked.schema)
 
 
 def joined_periods(periods: DataFrame, silence_hours: int = 24) -> DataFrame:
@@ -246,11 +238,10 @@ def joined_periods(periods: DataFrame, silence_hours: int = 24) -> DataFrame:
 def site_contact_periods_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, glob: str | None = "feed_messages.parquet") -> DataFrame:
     """When each site was in contact: periods of messages parted by a day or more of silence.
 
-    A batch's new messages are gathered by site and hour and joined with the stored periods of
-    those sites, so a late message can lengthen a period or close the gap between two.
+    A batch's new messages are gathered by site and hour and saved. Periods are put together from the
+    hours of all batches, so a late message can lengthen a period or close the gap between two.
     """
     out, ckpt = job_folders(spark, out_dir, checkpoint, "site_contact_periods")
-    table = SnapshotTable(spark, f"{out}/table", keep_replaced=False)
     keyed = feed_stream(spark, data_dir, glob).select(*MESSAGE_ID, decode_utf8("msg_key").alias("site_key"), "produced_at")
     keyed = keyed.where("site_key is not null")
 
@@ -259,7 +250,8 @@ def site_contact_periods_stream(spark: SparkSession, data_dir: str, out_dir: str
         hours = new.groupBy("site_key", F.date_trunc("hour", "produced_at").alias("hour")).agg(
             F.min("produced_at").alias("first_at"), F.max("produced_at").alias("last_at"), F.count(F.lit(1)).alias("n")
         )
-        table.merge(hours.drop("hour"), ["site_key"], joined_periods, batch_id)
+        write_batch(hours.drop("hour"), f"{out}/table", batch_id)
 
     run_batches(keyed, ckpt, merge)
-    return table_or_empty(spark, table, "site_key string, first_at timestamp_ntz, last_at timestamp_ntz, n bigint")
+    schema = StructType.fromDDL("site_key string, first_at timestamp_ntz, last_at timestamp_ntz, n bigint")
+    return joined_periods(read_batches(spark, f"{out}/table", schema))

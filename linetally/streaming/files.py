@@ -10,13 +10,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from linetally.functions.split import split_words
+from linetally.operators.counts import count_by
 from linetally.operators.records import keep_matching, parse_records
 from linetally.plans.common import REC7, RECORD_COLUMNS, layout
-from linetally.plans.merge_jobs import merge_counts
-from linetally.sinks.snapshots import SnapshotTable
-from linetally.streaming.common import RECORD_SCHEMA, TEXT_SCHEMA, job_folders, landed_rows, parquet_stream, run_batches, run_to_end, table_or_empty
+from linetally.sinks.batches import read_batches, write_batch
+from linetally.streaming.common import RECORD_SCHEMA, TEXT_SCHEMA, job_folders, parquet_stream, run_batches, run_to_end
 
 
 def record_files_incremental_keep(
@@ -36,7 +37,15 @@ def record_files_incremental_keep(
     parsed = parse_records(lines, lay, fields=list(conditions), keep=RECORD_COLUMNS)
     kept = keep_matching(parsed, conditions).select(*RECORD_COLUMNS)
     run_to_end(kept.writeStream.format("parquet").option("path", f"{out}/table"), ckpt)
-    return landed_rows(spark, f"{out}/table", kept.schema)
+    return read_batches(spark, f"{out}/table", kept.schema)
+
+
+def _counted(stream: DataFrame, keys: Sequence[str], out: str, checkpoint: str) -> DataFrame:
+    """Rows per key of everything a stream brings. Every batch saves its own counts; they are summed on reading."""
+    rows = stream.select(*keys)
+    run_batches(rows, checkpoint, lambda batch, name: write_batch(count_by(batch, list(keys)), f"{out}/table", name))
+    saved = read_batches(rows.sparkSession, f"{out}/table", StructType([*rows.schema.fields, StructField("n", LongType())]))
+    return saved.groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
 def record_count_stream_upsert(
@@ -52,16 +61,10 @@ def record_count_stream_upsert(
     """Line counts per key, merged into the count table after every batch of landed files."""
     lay = layout(spark, data_dir, layout_name)
     out, ckpt = job_folders(spark, out_dir, checkpoint, "record_count_upsert")
-    table = SnapshotTable(spark, f"{out}/table", keep_replaced=False)
     lines = parquet_stream(spark, data_dir, RECORD_SCHEMA, glob, files_per_batch)
     parsed = parse_records(lines, lay, fields=list(keys), keep=[])
 
-    def merge(batch: DataFrame, batch_id: str) -> None:
-        counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        merge_counts(table, counts, list(keys), batch_id)
-
-    run_batches(parsed, ckpt, merge)
-    return table_or_empty(spark, table, ", ".join(f"{k} string" for k in keys) + ", n bigint")
+    return _counted(parsed, keys, out, ckpt)
 
 
 def text_word_count_stream(
@@ -74,11 +77,6 @@ def text_word_count_stream(
 ) -> DataFrame:
     """Word counts over landed text files, merged into the count table after every batch."""
     out, ckpt = job_folders(spark, out_dir, checkpoint, "text_word_count")
-    table = SnapshotTable(spark, f"{out}/table", keep_replaced=False)
     words = parquet_stream(spark, data_dir, TEXT_SCHEMA, glob, files_per_batch).select(F.explode(split_words("text")).alias("word"))
 
-    def merge(batch: DataFrame, batch_id: str) -> None:
-        merge_counts(table, batch.groupBy("word").agg(F.count(F.lit(1)).alias("n")), ["word"], batch_id)
-
-    run_batches(words, ckpt, merge)
-    return table_or_empty(spark, table, "word string, n bigint")
+    return _counted(words, ["word"], out, ckpt)

@@ -4,9 +4,8 @@ import datetime as dt
 import os
 
 from linetally.operators import count_by
-from linetally.plans.merge_jobs import merge_counts, merge_first_lines, replace_rows
+from linetally.plans.merge_jobs import merge_counts, merge_first_lines
 from linetally.plans.store_jobs import STORE_COLUMNS, upsert_versions
-from linetally.sinks import SnapshotTable
 
 SCHEMA = "row_key string, region string, site string, kind string, status string, reading_day date, level int, note string, version_at timestamp_ntz, deleted boolean"
 
@@ -25,30 +24,30 @@ def test_latest_version_wins_and_deletions_remove(spark, scratch):
         version("b|1|1", 3, "ok", deleted=True),
         version("c|1|1", 5, "warn"),
     ]
-    table = SnapshotTable(spark, os.path.join(scratch, "state"))
-    current = upsert_versions(table, spark.createDataFrame(rows, SCHEMA))
+    table = os.path.join(scratch, "state")
+    current = upsert_versions(table, spark.createDataFrame(rows, SCHEMA), "first")
     assert sorted((r["row_key"], r["status"]) for r in current.collect()) == [("a|1|1", "fail"), ("c|1|1", "warn")]
     assert current.columns == STORE_COLUMNS
-    again = upsert_versions(table, spark.createDataFrame(rows, SCHEMA))
+    again = upsert_versions(table, spark.createDataFrame(rows, SCHEMA), "again")
     assert sorted(again.collect()) == sorted(current.collect())
 
 
 def test_an_older_version_cannot_revive_a_deleted_key(spark, scratch):
-    table = SnapshotTable(spark, os.path.join(scratch, "state"))
-    upsert_versions(table, spark.createDataFrame([version("b|1|1", 3, "ok", deleted=True)], SCHEMA))
-    late = upsert_versions(table, spark.createDataFrame([version("b|1|1", 1, "ok")], SCHEMA))
+    table = os.path.join(scratch, "state")
+    upsert_versions(table, spark.createDataFrame([version("b|1|1", 3, "ok", deleted=True)], SCHEMA), "first")
+    late = upsert_versions(table, spark.createDataFrame([version("b|1|1", 1, "ok")], SCHEMA), "late")
     assert late.count() == 0
 
 
 def test_tied_versions_give_one_whole_row(spark, scratch):
     rows = [version("a|1|1", 2, "ok"), version("a|1|1", 2, "fail")]
-    table = SnapshotTable(spark, os.path.join(scratch, "state"))
-    (row,) = upsert_versions(table, spark.createDataFrame(rows, SCHEMA)).collect()
+    table = os.path.join(scratch, "state")
+    (row,) = upsert_versions(table, spark.createDataFrame(rows, SCHEMA), "first").collect()
     assert row["status"] in ("ok", "fail")
 
 
 def test_count_merge_adds_each_batch_once(spark, scratch):
-    table = SnapshotTable(spark, os.path.join(scratch, "counts"))
+    table = os.path.join(scratch, "counts")
     old = spark.createDataFrame([("s1", "ok"), ("s1", "ok"), (None, "ok")], "site string, status string")
     new = spark.createDataFrame([("s1", "ok"), (None, "ok"), ("s2", None)], "site string, status string")
     merge_counts(table, count_by(old, ["site", "status"]), ["site", "status"], "old")
@@ -58,39 +57,28 @@ def test_count_merge_adds_each_batch_once(spark, scratch):
 
 
 def test_first_line_merge_keeps_the_earliest(spark, scratch):
-    table = SnapshotTable(spark, os.path.join(scratch, "firsts"))
+    table = os.path.join(scratch, "firsts")
     schema = "kind string, file_name string, line_no long, value string"
     old = spark.createDataFrame([("k", "f2", 1, "x"), (None, "f2", 2, "y")], schema)
     new = spark.createDataFrame([("k", "f1", 9, "z"), ("j", "f3", 1, "w")], schema)
-    merge_first_lines(table, old, ["kind"], ["file_name", "line_no"], ["value"])
-    final = merge_first_lines(table, new, ["kind"], ["file_name", "line_no"], ["value"])
-    again = merge_first_lines(table, new, ["kind"], ["file_name", "line_no"], ["value"])
+    merge_first_lines(table, old, ["kind"], ["file_name", "line_no"], ["value"], "old")
+    final = merge_first_lines(table, new, ["kind"], ["file_name", "line_no"], ["value"], "new")
+    again = merge_first_lines(table, new, ["kind"], ["file_name", "line_no"], ["value"], "new")
     want = [("j", "f3", 1, "w"), ("k", "f1", 9, "z"), (None, "f2", 2, "y")]
     assert sorted((tuple(r) for r in final.collect()), key=str) == sorted((tuple(r) for r in again.collect()), key=str)
     assert sorted((tuple(r) for r in final.collect()), key=str) == sorted(want, key=str)
 
 
-def test_replace_rows_matches_null_keys(spark, scratch):
-    table = SnapshotTable(spark, os.path.join(scratch, "rows"))
-    schema = "site string, n long"
-    replace_rows(table, spark.createDataFrame([("a", 1), (None, 1)], schema), ["site"])
-    final = replace_rows(table, spark.createDataFrame([(None, 5)], schema), ["site"])
-    assert sorted(final.collect(), key=str) == sorted([("a", 1), (None, 5)], key=str)
-
-
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
-    def files():
-        return {os.path.join(d, f) for d, _, found in os.walk(os.path.join(scratch, "t", "data")) for f in found if f.endswith(".parquet")}
-
-    table = SnapshotTable(spark, os.path.join(scratch, "t"), buckets=8, keep_replaced=False)
-    many = spark.createDataFrame([(f"k{i}", 1) for i in range(200)], "k string, n long")
-    merge_counts(table, many, ["k"], "first")
-    before = files()
-    final = merge_counts(table, spark.createDataFrame([("k7", 5)], "k string, n long"), ["k"], "second")
-    assert len(before - files()) == 1 and len(files() - before) == 1
-    assert {r["k"]: r["n"] for r in final.collect()} == {f"k{i}": 6 if i == 7 else 1 for i in range(200)}
-
-
 def test_merging_nothing_gives_an_empty_table(spark, scratch):
-    table = SnapshotTable(spark, os.path.join(scratch, "t"))
+    table = os.path.join(scratch, "t")
     assert merge_counts(table, spark.createDataFrame([], "k string, n long"), ["k"], "none").collect() == []
+
+
+def test_an_interrupted_batch_is_written_again(spark, scratch):
+    table = os.path.join(scratch, "t")
+    counts = spark.createDataFrame([("k", 2)], "k string, n long")
+    merge_counts(table, counts, ["k"], "a b:1")
+    (folder,) = [d for d in os.listdir(table) if d.startswith("batch=")]
+    os.remove(os.path.join(table, folder, "_SUCCESS"))
+    assert merge_counts(table, counts, ["k"], "a b:1").collect() == [("k", 2)]
+    assert merge_counts(table, spark.createDataFrame([("k", 9)], "k string, n long"), ["k"], "a b:1").collect() == [("k", 2)]
