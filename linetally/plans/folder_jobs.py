@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from linetally.operators.first import first_per_key
 from linetally.operators.layouts import Layout
 from linetally.operators.records import keep_matching, parse_records
-from linetally.operators.text import tokenize, word_count
+from linetally.operators.text import sort_by_count, tokenize, word_count
 from linetally.plans.common import computed_once, output_folder
 from linetally.plans.record_jobs import FAILED_PUMPS, record_counts
-from linetally.sinks.text import count_line, pair_line, write_lines
+from linetally.sinks.text import count_line, write_lines, write_pairs
 from linetally.sources.lines import read_lines
 
 
@@ -51,5 +51,5 @@ def record_folder_report(
 def word_folder_counts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Count every word of all text files in ``folder``; save ``(word,n)`` lines, most frequent first."""
     counts = computed_once(word_count(tokenize(read_lines(spark, folder, ordered=False), "value", keep=[])))
-    write_lines(counts.orderBy(F.desc("n"), "word"), output_folder(spark, out_dir, "word_folder_counts"), pair_line("word", "n"))
+    write_pairs(sort_by_count(counts, ["word"]), output_folder(spark, out_dir, "word_folder_counts"))
     return counts

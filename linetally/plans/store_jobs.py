@@ -68,7 +68,8 @@ def store_version_history(spark: SparkSession, data_dir: str, out_dir: str | Non
     A version is valid until the next later one of its key; versions of the same time share their
     period. The state at a moment is found by filtering on the two times.
     """
-    later = Window.partitionBy("row_key").orderBy("_at").rangeBetween(1, Window.unboundedFollowing)
+    # From the newest version back, later ones lie before a row: the window only ever grows.
+    later = Window.partitionBy("row_key").orderBy(F.col("_at").desc()).rangeBetween(Window.unboundedPreceding, -1)
     versions = _versions(spark, data_dir).distinct().withColumn("_at", clock_micros("version_at"))
     history = versions.withColumn("valid_to", F.min("version_at").over(later))
     columns = [c for c in STORE_COLUMNS if c != "version_at"]

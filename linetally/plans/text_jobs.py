@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.split import split_words
-from linetally.operators.counts import count_by, count_map_by
+from linetally.operators.counts import count_by, count_map_by, list_by
 from linetally.operators.ranking import number_rows
 from linetally.operators.sketches import heavy_hitters
 from linetally.operators.text import tokenize, top_by_count, word_count
 from linetally.plans.common import computed_once, output_folder, text_lines
-from linetally.sinks.text import count_line, pair_line, write_lines
+from linetally.sinks.text import count_line, pair_line, write_lines, write_pairs
 
 
 def text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     tokens = computed_once(text_tokens(spark, data_dir).select("word"))
     write_lines(tokens, f"{out}/words", "word")
     counts = computed_once(word_count(tokens))
-    write_lines(counts, f"{out}/pairs", pair_line("word", "n"))
+    write_pairs(counts, f"{out}/pairs")
     return counts
 
 
@@ -77,8 +77,7 @@ def word_list_per_doc_text(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = text_lines(spark, data_dir).select(
         "doc_name", "line_no", F.coalesce(split_words("text"), F.array().cast("array<string>")).alias("words")
     )
-    gathered = lines.groupBy("doc_name").agg(F.sort_array(F.collect_list(F.struct("line_no", "words"))).alias("_lines"))
-    return gathered.select("doc_name", F.flatten(F.transform("_lines", lambda x: x["words"])).alias("words"))
+    return list_by(lines, "words", ["line_no"], ["doc_name"]).select("doc_name", F.flatten("items").alias("words"))
 
 
 def word_count_map_per_doc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +87,9 @@ def word_count_map_per_doc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_pairs_written(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the word counts as ``(word,n)`` lines in a new folder."""
-    lines = computed_once(text_word_counts(spark, data_dir).select(pair_line("word", "n").alias("line")))
-    write_lines(lines, output_folder(spark, out_dir, "word_pairs_written"), "line")
-    return lines
+    counts = computed_once(text_word_counts(spark, data_dir))
+    write_pairs(counts, output_folder(spark, out_dir, "word_pairs_written"))
+    return counts.select(pair_line("word", "n").alias("line"))
 
 
 def word_count_lines_written(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

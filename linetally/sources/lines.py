@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linetally.session import broadcast_if_small
+from linetally.session import broadcast_if_small, ensure_checkpoint_dir
 from linetally.sources.paths import absolute_path, decoded_path
 
 
@@ -35,7 +35,9 @@ def read_lines(spark: SparkSession, path: str, ordered: bool = True) -> DataFram
     whole file into one task: every file split is read as a contiguous run
     of row ids, so a line's position is its offset inside the split plus the
     line count of the earlier splits of the same file. Only the per-split
-    counts, one row per split, go through a window.
+    counts, one row per split, go through a window. The lines are read once
+    and checkpointed with their row ids, so that it doesn't matter if Spark
+    would cut the files in another way the next time.
     """
     root = absolute_path(spark, path).rstrip("/") + "/"
     raw = spark.read.option("recursiveFileLookup", "true").text(path)
@@ -44,14 +46,15 @@ def read_lines(spark: SparkSession, path: str, ordered: bool = True) -> DataFram
     if not ordered:
         return raw.select(name.alias("file_name"), "value")
 
+    ensure_checkpoint_dir(spark)
     tagged = raw.select(
         name.alias("file_name"), F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"), "value"
-    )
+    ).checkpoint()
     splits = tagged.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")
     splits = splits.select("file_name", "_block", offset.alias("_offset"))
     # One row per file split: at most one per input partition plus one per file.
-    splits = broadcast_if_small(splits, raw.rdd.getNumPartitions() + len(raw.inputFiles()))
+    splits = broadcast_if_small(splits, tagged.rdd.getNumPartitions() + len(raw.inputFiles()))
     numbered = tagged.join(splits, ["file_name", "_block"])
     return numbered.select("file_name", (F.col("_offset") + F.col("_row")).alias("line_index"), "value")

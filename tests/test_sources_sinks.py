@@ -5,7 +5,8 @@ import os
 import pytest
 from pyspark.errors import PySparkException
 
-from linetally.sinks import field_line, pair_line, write_lines
+from linetally.operators import sort_by_count
+from linetally.sinks import field_line, pair_line, write_lines, write_pairs
 from linetally.sources import read_lines, read_pairs
 from linetally.sources.pairs import split_pairs
 
@@ -31,6 +32,26 @@ def test_read_lines_keeps_file_and_line_order(spark, scratch):
     assert {r["file_name"] for r in rows} == {"a.txt", "sub/b.txt"}
 
 
+def test_read_lines_does_not_depend_on_how_files_are_cut(spark, scratch):
+    _write(os.path.join(scratch, "in", "a.txt"), b"".join(f"line {i:05d}\n".encode() for i in range(3000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        lines = read_lines(spark, os.path.join(scratch, "in"))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")  # as when executors join
+        rows = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert all(r["value"] == f"line {r['line_index']:05d}" for r in rows) and len(rows) == 3000
+
+
+def test_write_pairs_of_sorted_counts(spark, scratch):
+    counts = spark.createDataFrame([("a", 1), (None, 7), ("b,c", 7)], "word string, n long")
+    out = os.path.join(scratch, "pairs")
+    write_pairs(sort_by_count(counts, ["word"]).coalesce(1), out)
+    assert [r["value"] for r in spark.read.text(out).collect()] == ["(b,c,7)", "(null,7)", "(a,1)"]
+
+
 def test_read_lines_terminators_and_byte_order_mark(spark, scratch):
     # Made-up file bytes: a byte-order mark and all three line terminators.
     root = os.path.join(scratch, "in")

@@ -2,10 +2,13 @@
 
 import datetime as dt
 import os
+import time
+
+from pyspark.sql import functions as F
 
 from linetally.operators import count_by
 from linetally.plans.merge_jobs import merge_counts, merge_first_lines
-from linetally.plans.store_jobs import STORE_COLUMNS, upsert_versions
+from linetally.plans.store_jobs import STORE_COLUMNS, store_version_history, upsert_versions
 
 SCHEMA = "row_key string, region string, site string, kind string, status string, reading_day date, level int, note string, version_at timestamp_ntz, deleted boolean"
 
@@ -82,3 +85,21 @@ def test_an_interrupted_batch_is_written_again(spark, scratch):
     os.remove(os.path.join(table, folder, "_SUCCESS"))
     assert merge_counts(table, counts, ["k"], "a b:1").collect() == [("k", 2)]
     assert merge_counts(table, spark.createDataFrame([("k", 9)], "k string, n long"), ["k"], "a b:1").collect() == [("k", 2)]
+
+
+def test_history_gives_each_version_its_period(spark, scratch):
+    rows = [version("a", 1, "ok"), version("a", 1, "ok"), version("a", 3, "fail"), version("a", 3, "warn"), version("a", 9, "ok", True), version("b", 2, "ok")]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(os.path.join(scratch, "store_rows.parquet"))
+    found = sorted((r.row_key, r.status, r.valid_from.hour, r.valid_to and r.valid_to.hour) for r in store_version_history(spark, scratch).collect())
+    assert found == [("a", "fail", 3, 9), ("a", "ok", 1, 3), ("a", "ok", 9, None), ("a", "warn", 3, 9), ("b", "ok", 2, None)]
+
+
+def test_history_of_a_key_with_very_many_versions(spark, scratch):
+    version_at = F.timestamp_seconds(F.col("id") + 1_760_000_000).cast("timestamp_ntz")
+    same = {"row_key": "a", "region": "r", "site": "a", "kind": "k", "status": "ok", "level": 1, "note": "n", "deleted": False}
+    rows = spark.range(60_000).select(*[F.lit(v).alias(k) for k, v in same.items()], F.lit("2026-01-01").cast("date").alias("reading_day"), version_at.alias("version_at"))
+    rows.write.parquet(os.path.join(scratch, "store_rows.parquet"))
+    began = time.monotonic()
+    seconds = F.timestamp_diff("SECOND", "valid_from", "valid_to")
+    assert store_version_history(spark, scratch).groupBy(seconds.alias("s")).count().orderBy("s").collect() == [(None, 1), (1, 59_999)]
+    assert time.monotonic() - began < 30
