@@ -23,8 +23,10 @@ def write_batch(rows: DataFrame, path: str, batch: str) -> None:
         rows.write.mode("overwrite").parquet(folder)
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The rows of all batches saved below ``path``; none before the first batch."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     try:
         return spark.read.schema(schema).parquet(path).select(*[column(c) for c in schema.names])
     except AnalysisException as missing:

@@ -10,21 +10,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from linetally.functions.codec import decode_utf8
 from linetally.functions.split import field_at, split_fields, split_words
 from linetally.functions.times import clock_micros
 from linetally.operators.counts import count_by
 from linetally.operators.first import first_per_key
+from linetally.operators.periods import contact_hours, joined_periods, silences
 from linetally.operators.records import match_all
 from linetally.plans.common import REC7, layout
 from linetally.sinks.batches import read_batches, write_batch
 from linetally.streaming.common import (
     FEED_SCHEMA,
     MESSAGE_ID,
+    RECORD_SCHEMA,
     job_folders,
     land_new_messages,
     parquet_stream,
@@ -32,6 +33,7 @@ from linetally.streaming.common import (
 )
 
 EVENT_TIME = "event_time"
+HOURS_SCHEMA = "site_key string, first_at timestamp_ntz, last_at timestamp_ntz, n bigint"
 
 
 def feed_stream(spark: SparkSession, data_dir: str, glob: str | None = "feed_messages.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -118,7 +120,7 @@ def feed_word_count_stream(spark: SparkSession, data_dir: str, out_dir: str | No
         write_batch(count_by(words, ["word"]), f"{out}/table", batch_id)
 
     run_batches(lines, ckpt, merge)
-    saved = read_batches(spark, f"{out}/table", StructType.fromDDL("word string, n bigint"))
+    saved = read_batches(spark, f"{out}/table", "word string, n bigint")
     return saved.groupBy("word").agg(F.sum("n").alias("n"))
 
 
@@ -141,7 +143,7 @@ def feed_window_counts_stream(spark: SparkSession, data_dir: str, out_dir: str |
         write_batch(count_by(new, ["window_start", "site"]), f"{out}/table", batch_id)
 
     run_batches(keyed, ckpt, merge)
-    saved = read_batches(spark, f"{out}/table", StructType.fromDDL("window_start timestamp_ntz, site string, n bigint"))
+    saved = read_batches(spark, f"{out}/table", "window_start timestamp_ntz, site string, n bigint")
     return saved.groupBy("window_start", "site").agg(F.sum("n").alias("n"))
 
 
@@ -222,19 +224,6 @@ def feed_validation_stream(
     return read_batches(spark, f"{out}/checked", checked.schema)
 
 
-def joined_periods(periods: DataFrame, silence_hours: int = 24) -> DataFrame:
-    """Periods of a site with less than ``silence_hours`` between them, made one."""
-    before = Window.partitionBy("site_key").orderBy("first_at", "last_at").rowsBetween(Window.unboundedPreceding, -1)
-    quiet = clock_micros("first_at") - F.max(clock_micros("last_at")).over(before)
-    so_far = Window.partitionBy("site_key").orderBy("first_at", "last_at").rowsBetween(Window.unboundedPreceding, 0)
-    marked = periods.withColumn("_new", F.when(quiet >= silence_hours * 3_600_000_000, 1).otherwise(0))
-    numbered = marked.withColumn("_period", F.sum("_new").over(so_far))
-    joined = numbered.groupBy("site_key", "_period").agg(
-        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n").alias("n")
-    )
-    return joined.drop("_period")
-
-
 def site_contact_periods_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, glob: str | None = "feed_messages.parquet") -> DataFrame:
     """When each site was in contact: periods of messages parted by a day or more of silence.
 
@@ -247,11 +236,69 @@ def site_contact_periods_stream(spark: SparkSession, data_dir: str, out_dir: str
 
     def merge(batch: DataFrame, batch_id: str) -> None:
         new = land_new_messages(batch, batch_id, f"{out}/messages")
-        hours = new.groupBy("site_key", F.date_trunc("hour", "produced_at").alias("hour")).agg(
-            F.min("produced_at").alias("first_at"), F.max("produced_at").alias("last_at"), F.count(F.lit(1)).alias("n")
-        )
-        write_batch(hours.drop("hour"), f"{out}/table", batch_id)
+        write_batch(contact_hours(new), f"{out}/table", batch_id)
 
     run_batches(keyed, ckpt, merge)
-    schema = StructType.fromDDL("site_key string, first_at timestamp_ntz, last_at timestamp_ntz, n bigint")
-    return joined_periods(read_batches(spark, f"{out}/table", schema))
+    return joined_periods(read_batches(spark, f"{out}/table", HOURS_SCHEMA))
+
+
+def site_silence_alarms_stream(
+    spark: SparkSession,
+    data_dir: str,
+    silence_hours: int = 24,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    glob: str | None = "feed_messages.parquet",
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Sites that fell silent: an alarm ``silence_hours`` after a message that no other one followed.
+
+    The time is that of the newest message of the whole feed, so an alarm doesn't wait for the silent
+    site. Every batch saves the hours in which it heard of each site. Alarms are read off the hours of
+    all batches: a late message that fills a silence takes its alarm back, the next message of the
+    site gives ``back_at``, and a copy or a repeated batch changes nothing.
+    """
+    out, ckpt = job_folders(spark, out_dir, checkpoint, "site_silence_alarms")
+    heard = feed_stream(spark, data_dir, glob, files_per_batch).select(decode_utf8("msg_key").alias("site_key"), "produced_at")
+    run_batches(heard, ckpt, lambda batch, name: write_batch(contact_hours(batch), f"{out}/table", name))
+    hours = read_batches(spark, f"{out}/table", HOURS_SCHEMA)
+    now = F.lit(hours.agg(F.max("last_at").cast("string")).first()[0]).cast("timestamp_ntz")
+    quiet = silences(joined_periods(hours.where("site_key is not null"), silence_hours))
+    alarm_at = F.col("silent_from") + F.make_dt_interval(hours=F.lit(silence_hours))
+    alarms = quiet.select("site_key", F.col("silent_from").alias("silent_since"), alarm_at.alias("alarm_at"), F.col("silent_to").alias("back_at"))
+    return alarms.where(F.col("alarm_at") <= now)
+
+
+def feed_export_match_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    feed_glob: str | None = "feed_messages.parquet",
+    lines_glob: str | None = "record_lines.parquet",
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """When each reading of the feed was confirmed by an exported line, and each line by the feed.
+
+    Messages and lines match on site, kind, status and day. Both streams save what they bring as it
+    arrives. The earliest time of every reading on one side is found first and then looked up from the
+    other, so a reading that very many messages and lines share never becomes pairs of them. Late
+    arrivals count, copies don't. An unconfirmed message or line has a NULL ``confirmed_at``.
+    """
+    out, ckpt = job_folders(spark, out_dir, checkpoint, "feed_export_match")
+    reading = ["site", "kind", "status", "day"]
+    fields = [field_at(split_fields("line"), i + 1).alias(name) for i, name in enumerate(reading)]
+    messages = decoded_lines(feed_stream(spark, data_dir, feed_glob, files_per_batch)).select(*MESSAGE_ID, F.col("produced_at").alias("at"), *fields)
+    exported = parquet_stream(spark, data_dir, RECORD_SCHEMA, lines_glob, files_per_batch).withColumnRenamed("value", "line").where("line is not null")
+    exported = exported.select("file_name", "line_no", F.col("loaded_at").alias("at"), *fields)
+    sides = {}
+    for source, stream, key in (("feed", messages, MESSAGE_ID), ("export", exported, ["file_name", "line_no"])):
+        run_batches(stream, f"{ckpt}/{source}", lambda batch, name: write_batch(batch.dropDuplicates(key), f"{out}/{source}", name))
+        sides[source] = read_batches(spark, f"{out}/{source}", stream.schema).dropDuplicates(key).withColumn("source", F.lit(source))
+
+    def confirmed(side: DataFrame, other: DataFrame) -> DataFrame:
+        first = other.dropna(subset=reading).groupBy(*reading).agg(F.min("at").alias("confirmed_at"))
+        return side.drop("at").join(first, reading, "left").drop(*reading)
+
+    both = confirmed(sides["feed"], sides["export"]).unionByName(confirmed(sides["export"], sides["feed"]), allowMissingColumns=True)
+    return both.select("source", *MESSAGE_ID, "file_name", "line_no", "confirmed_at")
