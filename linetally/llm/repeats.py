@@ -68,7 +68,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", keep: Sequence[str] = ("
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
     seeds = written(texts.select("_row", "_text").mapInArrow(seed, "_row long, anchor long, span long, start int, n int"), "seeds")
-    again = seeds.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Saved first, so that both sides of the join are plain shuffles and Spark can split a frequent anchor.
+    again = written(seeds.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
     repeated = written(seeds.join(again, "anchor"), "repeated-seeds")
 
     one = F.min(F.struct("_row", "start", "n")).alias("one")
@@ -92,7 +93,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", keep: Sequence[str] = ("
     asked = open_.groupBy("_row").agg(F.collect_list(F.struct("start", "n", "open")).alias("spans"))
     looked = texts.select("_row", "_text").join(asked, "_row").dropDuplicates(["_row"])
     windows = written(looked.mapInArrow(extend, "_row long, window long, start int, open boolean"), "windows")
-    twice = windows.groupBy("window").count().where("count > 1").select("window")
+    twice = written(windows.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
     matched = windows.where("open").join(twice, "window").select("_row", "start", F.lit(1).alias("n"))
     covered = settled.select("_row", "start", "n").unionByName(matched)
     covered = covered.groupBy("_row").agg(F.collect_list(F.struct("start", "n")).alias("_covered"))
