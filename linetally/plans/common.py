@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linetally.operators.layouts import Layout, load_layout
-from linetally.session import new_folder
+from linetally.session import new_folder, saved_once
 from linetally.sources.tables import read_table
 
 RECORD_COLUMNS = ["file_name", "line_no", "value"]
@@ -45,4 +45,4 @@ def computed_once(df: DataFrame) -> DataFrame:
     A job that writes its result as text and also returns it would otherwise read and compute
     everything twice; a lost executor does not send it back to the input either.
     """
-    return saved(df, new_folder(df.sparkSession, "computed"))
+    return saved_once(df)

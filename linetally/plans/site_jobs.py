@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.codec import decode_utf8
+from linetally.functions.times import clock_micros
 from linetally.operators.counts import count_by
+from linetally.operators.medians import exact_medians
 from linetally.operators.periods import contact_hours, joined_periods, silences
+from linetally.operators.running import with_max_before
+from linetally.operators.sequences import frequent_sequences
 from linetally.plans.common import REC7, computed_once
 from linetally.plans.record_jobs import exact_date, parsed_lines
 from linetally.sources.tables import read_table
@@ -120,3 +128,78 @@ def store_values_during_silence(spark: SparkSession, data_dir: str, silence_hour
     shared = F.filter("silences", lambda s: (s["silent_to"] > F.col("version_at")) & (F.col("until").isNull() | (s["silent_from"] < F.col("until"))))
     found = values.join(lists, "site").select("site", F.explode(shared).alias("s"), "row_key", "version_at")
     return found.select("site", "s.silent_from", "s.silent_to", "row_key", "version_at")
+
+
+def site_reporting_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's median and longest time between feed messages, in microseconds.
+
+    Shows how long a silence may last before it means trouble. A site's messages are put in order by
+    day, and the median comes from histograms, so a busy site is never sorted whole.
+    """
+    messages = read_table(spark, data_dir, "feed_messages", ["topic_name", "part_no", "msg_offset", "msg_key", "produced_at"]).distinct()
+    heard = messages.select(decode_utf8("msg_key").alias("site_key"), F.to_date("produced_at").alias("day"), clock_micros("produced_at").alias("at"))
+    ordered = with_max_before(heard.where("site_key is not null"), ["site_key"], "day", ["at"], "at", "before")
+    intervals = computed_once(ordered.select("site_key", (F.col("at") - F.col("before")).alias("us")))
+    longest = intervals.groupBy("site_key").agg(F.count(F.lit(1)).alias("n_messages"), F.max("us").alias("longest_us"))
+    medians = exact_medians(intervals.where("us is not null"), "site_key", "us", "median_us")
+    return longest.join(medians, "site_key", "left").select("site_key", "n_messages", "median_us", "longest_us")
+
+
+def frequent_status_sequences(spark: SparkSession, data_dir: str, least_share: float = 0.01) -> DataFrame:
+    """Orders of statuses that at least ``least_share`` of all store keys pass through.
+
+    Shows what usually comes before a failure and after it.
+    """
+    versions = read_table(spark, data_dir, "store_rows", ["row_key", "status", "version_at", "deleted"])
+    keys = versions.select("row_key").distinct().count()
+    live = versions.where("not deleted and status is not null")
+    return frequent_sequences(live, "row_key", "status", "version_at", keys * least_share).withColumnRenamed("events", "statuses")
+
+
+def level_periods(lines: np.ndarray, failed: np.ndarray, cost: float) -> list[int]:
+    """Where to begin new periods so that constant failure shares fit best, at ``cost`` for each period.
+
+    The best division up to a day extends the best one up to some earlier day. All sums of a period
+    come from running totals.
+    """
+    n, f = (np.concatenate([[0], np.cumsum(x)]).astype(float) for x in (lines, failed))
+    best, last = np.zeros(len(n)), np.zeros(len(n), int)
+    for end in range(1, len(n)):
+        total, bad = n[end] - n[:end], f[end] - f[:end]
+        good = total - bad
+        fit = bad * np.log(np.maximum(bad, 1) / total) + good * np.log(np.maximum(good, 1) / total)
+        costs = best[:end] + cost - 2 * fit
+        last[end] = costs.argmin()
+        best[end] = costs[last[end]]
+    starts, end = [], len(n) - 1
+    while end:
+        end = int(last[end])
+        starts.append(end)
+    return starts[::-1]
+
+
+def site_failure_shifts(spark: SparkSession, data_dir: str, cost: float = 10.0, layout_name: str = REC7) -> DataFrame:
+    """Periods in which a site's share of failed readings kept to one level; each start is a shift.
+
+    A higher ``cost`` of a period finds fewer shifts. Lines are first counted per site and day, so a
+    site's task holds one row for each of its days.
+    """
+    parsed = parsed_lines(spark, data_dir, ["site", "day", "status"], layout_name).distinct().where("site is not null")
+    dated = parsed.withColumn("day", exact_date("day")).where("day is not null")
+    daily = dated.groupBy("site", "day").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce(F.col("status") == "fail", F.lit(False))).alias("f"))
+    series = daily.groupBy("site").agg(F.sort_array(F.collect_list(F.struct("day", "n", "f"))).alias("days"))
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for site, days in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                n, f = (np.array([d[x] for d in days]) for x in ("n", "f"))
+                starts = level_periods(n, f, cost)
+                for a, b in zip(starts, [*starts[1:], len(days)]):
+                    rows.append((site, days[a]["day"], days[b - 1]["day"], int(n[a:b].sum()), int(f[a:b].sum())))
+            kinds = [pa.string(), pa.date32(), pa.date32(), pa.int64(), pa.int64()]
+            columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays(columns, names=["site", "first_day", "last_day", "n_lines", "n_failed"])
+
+    periods = series.mapInArrow(divide, "site string, first_day date, last_day date, n_lines long, n_failed long")
+    return periods.withColumn("failed_share", F.col("n_failed") / F.col("n_lines"))

@@ -62,6 +62,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/linetally/{name}-{uuid.uuid4().hex}"
 
 
+def saved_once(df: DataFrame) -> DataFrame:
+    """``df`` saved as Parquet in the shared work folder and read back, so that it is computed once."""
+    path = new_folder(df.sparkSession, "computed")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, rows: int, row_bytes: int = 200) -> DataFrame:
     """Mark ``df`` for a broadcast join if ``rows`` rows stay under the session's broadcast threshold.
 

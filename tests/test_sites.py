@@ -2,11 +2,17 @@
 
 import datetime as dt
 import itertools
+import math
 import os
+import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
-from linetally.plans.site_jobs import one_edit_apart, record_subtotal_report, site_day_gaps, sites_per_period, store_values_during_silence
+from linetally.operators.medians import exact_medians
+from linetally.operators.sequences import frequent_sequences
+from linetally.plans.site_jobs import level_periods, one_edit_apart, record_subtotal_report, site_day_gaps, site_failure_shifts, sites_per_period, store_values_during_silence
 from linetally.streaming.common import FEED_SCHEMA, RECORD_SCHEMA
 from linetally.streaming.feed import feed_export_match_stream, site_silence_alarms_stream
 
@@ -101,3 +107,48 @@ def test_values_in_force_during_a_silence(spark, scratch):
     land(spark, scratch, "store_rows.parquet", [(k, hour(at), gone) for k, at, gone in versions], "row_key string, version_at timestamp_ntz, deleted boolean")
     found = sorted((r.silent_from, r.row_key, r.version_at) for r in store_values_during_silence(spark, scratch).collect())
     assert found == [(hour(0), "a|1", hour(0)), (hour(0), "a|2", hour(29)), (hour(40), "a|2", hour(29))]
+
+
+def test_medians_equal_sorting(spark):
+    draw = random.Random(1)
+    groups = {f"k{n}": [draw.choice([0, 7, draw.randrange(2**17), draw.randrange(2**47)]) for _ in range(n)] for n in range(1, 40)}
+    rows = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "k string, v long")
+    assert dict(map(tuple, exact_medians(rows, "k", "v").collect())) == {k: sorted(vs)[(len(vs) - 1) // 2] for k, vs in groups.items()}
+
+
+def test_frequent_sequences_equal_enumeration(spark):
+    draw = random.Random(2)
+    events = {k: [(draw.choice("abc"), draw.randrange(6)) for _ in range(draw.randrange(1, 6))] for k in range(30)}
+    passed = Counter()
+    for rows in events.values():
+        ordered = sorted({(at, e) for e, at in rows})
+        some = (c for n in range(1, 6) for c in itertools.combinations(ordered, n))
+        passed.update({tuple(e for _, e in c) for c in some if all(x[0] < y[0] for x, y in zip(c, c[1:]))})
+    table = spark.createDataFrame([(k, *e) for k, es in events.items() for e in es], "k long, e string, at long")
+    found = {tuple(r.events): r.n_keys for r in frequent_sequences(table, "k", "e", "at", 4).collect()}
+    assert found == {s: n for s, n in passed.items() if n >= 4} and max(map(len, found)) > 1
+    assert frequent_sequences(table, "k", "e", "at", 31).count() == 0
+
+
+def test_levels_cost_no_more_than_any_other_division():
+    draw = random.Random(3)
+
+    def price(lines, failed, starts):
+        total = 0
+        for a, b in zip(starts, [*starts[1:], len(lines)]):
+            n, f = sum(lines[a:b]), sum(failed[a:b])
+            total += 10 - 2 * sum(x * math.log(x / n) for x in (f, n - f) if x)
+        return total
+
+    for _ in range(60):
+        lines = [draw.randrange(1, 40) for _ in range(8)]
+        failed = [min(n, int(n * (0.1 if i < draw.randrange(3, 6) else 0.9))) for i, n in enumerate(lines)]
+        cheapest = min(price(lines, failed, [0, *cuts]) for k in range(8) for cuts in itertools.combinations(range(1, 8), k))
+        assert math.isclose(price(lines, failed, level_periods(np.array(lines), np.array(failed), 10.0)), cheapest)
+
+
+def test_a_planted_shift_is_found(spark, exports):
+    lines = [("g", 100 * day + i, f"r,x,k,{'fail' if i < (1 if day < 11 else 15) else 'ok'},2026-01-{day:02},1,n", hour(0)) for day in range(1, 21) for i in range(20)]
+    spark.createDataFrame(lines + lines[:30], RECORD_SCHEMA).write.mode("append").parquet(os.path.join(exports, "record_lines.parquet"))
+    found = [tuple(r) for r in site_failure_shifts(spark, exports).where("site = 'x'").orderBy("first_day").collect()]
+    assert found == [("x", dt.date(2026, 1, 1), dt.date(2026, 1, 10), 200, 10, 0.05), ("x", dt.date(2026, 1, 11), dt.date(2026, 1, 20), 200, 150, 0.75)]
