@@ -47,11 +47,11 @@ class SeedIndex:
     filter_bits: int
 
     @classmethod
-    def build(cls, texts: pa.Array) -> SeedIndex:
+    def build(cls, texts: pa.Array, least_words: int = LEAST_WORDS) -> SeedIndex:
         items: list[np.ndarray] = []
         for words in hashed_words(texts, NOT_ALPHANUMERIC, lower=True):
             items += [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])]
-        short = {len(x) for x in items if LEAST_WORDS <= len(x) < WINDOW}
+        short = {len(x) for x in items if least_words <= len(x) < WINDOW}
         masks = [*MASKS, *(tuple(range(n)) for n in sorted(short))]
         found = [(np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int))]
         for i, x in enumerate(items):
@@ -98,7 +98,7 @@ class SeedIndex:
         return seen
 
 
-def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[tuple[pa.Array, SeedIndex]]:
+def _blocks(benchmark: DataFrame, item: str, text: str, least_words: int) -> Iterator[tuple[pa.Array, SeedIndex]]:
     """Seed indexes over blocks of about 8 MB of benchmark text, so that each fits in every task."""
     rows = benchmark.select(F.col(quoted(item)).alias("item"), F.col(quoted(text)).alias("text")).where("text is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -106,16 +106,22 @@ def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[tuple[pa.Arr
     for block in range(blocks):
         table = rows.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item", "text").toArrow()
         if len(table):
-            yield table["item"].combine_chunks(), SeedIndex.build(table["text"].combine_chunks())
+            yield table["item"].combine_chunks(), SeedIndex.build(table["text"].combine_chunks(), least_words)
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    item: str = "item_id",
+    item_text: str = "text",
+    least_words: int = LEAST_WORDS,
 ) -> DataFrame:
     """One row for each text and benchmark item that share a passage.
 
-    A passage counts from 13 aligned words on of which at least 10 are equal; items of 5 to 12
-    words must occur whole, and shorter ones prove nothing. Words are runs of letters and digits,
+    A passage counts from 13 aligned words on of which at least 10 are equal; shorter
+    items must occur whole, and those under ``least_words`` prove nothing. Words are runs of letters and digits,
     A-Z folded. Columns: the key, the item, ``first_word``, ``n_words`` and ``n_equal`` of the
     longest passage. Texts without such a passage, NULL texts and NULL items give no row.
     """
@@ -142,17 +148,19 @@ def find_contamination(
 
         return source.mapInArrow(run, schema)
 
-    found = [searched(ids, index) for ids, index in _blocks(benchmark, item, item_text)]
+    found = [searched(ids, index) for ids, index in _blocks(benchmark, item, item_text, least_words)]
     result = docs.sparkSession.createDataFrame([], schema)
     for part in found:
         result = part if part is found[0] else result.unionByName(part)
     return result
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text", least_words: int = LEAST_WORDS
+) -> DataFrame:
     """The rows whose text shares no passage with the benchmark, as ``find_contamination`` judges."""
     kept, hit_column = docs, spare_name(docs, "_leaks")
-    for _, index in _blocks(benchmark, item, item_text):
+    for _, index in _blocks(benchmark, item, item_text, least_words):
 
         def leaks(column: pa.Array, index: SeedIndex = index) -> list:
             hit, seen = np.zeros(len(column), bool), index.bitmap()
