@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.codec import decode_utf8
+from linetally.functions.split import field_at, split_fields, split_words
 from linetally.functions.times import clock_micros
 from linetally.operators.counts import count_by
 from linetally.operators.medians import exact_medians
 from linetally.operators.periods import contact_hours, joined_periods, silences
 from linetally.operators.running import with_max_before
 from linetally.operators.sequences import frequent_sequences
-from linetally.plans.common import REC7, computed_once
+from linetally.plans.common import REC7, computed_once, output_folder, record_lines, saved
 from linetally.plans.record_jobs import exact_date, parsed_lines
 from linetally.sources.tables import read_table
 
@@ -203,3 +204,60 @@ def site_failure_shifts(spark: SparkSession, data_dir: str, cost: float = 10.0,
 
     periods = series.mapInArrow(divide, "site string, first_day date, last_day date, n_lines long, n_failed long")
     return periods.withColumn("failed_share", F.col("n_failed") / F.col("n_lines"))
+
+
+def store_time_in_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours that the store's rows of each site stood in each status, to compare downtime.
+
+    A state lasts until the key's next one, the last until the newest time in the table. Times after a
+    deletion count nowhere. Of several rows of a key at the same moment, the smallest status holds.
+    """
+    versions = read_table(spark, data_dir, "store_rows", ["row_key", "status", "deleted", "version_at"])
+    states = versions.withColumn("at", clock_micros("version_at")).groupBy("row_key", "at").agg(F.max("deleted").alias("deleted"), F.min("status").alias("status"))
+    states = computed_once(states)
+    newest = states.agg(F.max("at")).first()[0]
+    until = F.coalesce(F.lead("at").over(Window.partitionBy("row_key").orderBy("at")), F.lit(newest))
+    lasting = states.withColumn("us", until - F.col("at")).where("not deleted and us > 0")
+    times = lasting.groupBy(F.substring_index("row_key", "|", 1).alias("site"), "status").agg(F.sum("us").alias("us"))
+    return times.select("site", "status", (F.col("us") / 3_600_000_000).alias("hours"))
+
+
+def failure_note_words(spark: SparkSession, data_dir: str, layout_name: str = REC7) -> DataFrame:
+    """Note words with how much more common they are in failed readings, as hints to causes.
+
+    ``lift`` compares a word's share of failed lines with its share of all lines; NULL without failures.
+    """
+    parsed = parsed_lines(spark, data_dir, ["status", "note"], layout_name).distinct().where("note is not null")
+    failed = F.coalesce(F.col("status") == "fail", F.lit(False)).alias("failed")
+    lines = computed_once(parsed.select(failed, F.array_distinct(F.array_remove(split_words("note"), "")).alias("words")))
+    total = lines.agg(F.count(F.lit(1)).alias("n"), F.count_if("failed").alias("failed")).first()
+    words = lines.select("failed", F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_lines"), F.count_if("failed").alias("n_failed"))
+    lift = F.try_divide(F.col("n_failed"), F.lit(total["failed"])) / (F.col("n_lines") / F.lit(total["n"]))
+    return words.withColumn("lift", lift)
+
+
+def latest_status_all_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The last known status of every site and kind over exports, feed and store, saved as a table.
+
+    The latest report has the greatest day, then time of report, then line number; of equal ones the
+    smallest status and source hold. Reports lacking a field or a real date don't count.
+    """
+    names = ["site", "kind", "status", "day"]
+    from_text = [field_at(split_fields("line"), i + 1).alias(name) for i, name in enumerate(names)]
+
+    def reports(table: DataFrame, source: str, at: str, line_no: Column) -> DataFrame:
+        return table.select(*names, clock_micros(at).alias("at"), F.col(at).alias("reported_at"), line_no.cast("long").alias("line_no"), F.lit(source).alias("source"))
+
+    lines = record_lines(spark, data_dir, ["line_no", "value", "loaded_at"]).withColumnRenamed("value", "line")
+    lines = lines.select("line_no", "loaded_at", *from_text).withColumn("day", exact_date("day"))
+    messages = read_table(spark, data_dir, "feed_messages", ["payload", "produced_at"]).withColumn("line", decode_utf8("payload"))
+    messages = messages.select("produced_at", *from_text).withColumn("day", exact_date("day"))
+    store = read_table(spark, data_dir, "store_rows", ["site", "kind", "status", "reading_day", "version_at", "deleted"]).where("not deleted")
+    every = reports(lines, "export", "loaded_at", F.col("line_no"))
+    every = every.unionByName(reports(messages, "feed", "produced_at", F.lit(0)))
+    every = every.unionByName(reports(store.withColumnRenamed("reading_day", "day"), "store", "version_at", F.lit(0)))
+    latest_first = [-F.unix_date("day"), -F.col("at"), -F.col("line_no")]
+    report = F.struct(*[c.alias(f"_{i}") for i, c in enumerate(latest_first)], "status", "source", "day", "reported_at")
+    board = every.dropna(subset=names).groupBy("site", "kind").agg(F.min(report).alias("r"))
+    board = board.select("site", "kind", "r.status", "r.day", "r.reported_at", "r.source")
+    return saved(board, output_folder(spark, out_dir, "latest_status"))
