@@ -27,7 +27,7 @@ def test_shards_hold_all_texts(spark, tmp_path):
     docs = spark.read.parquet(str(tmp_path / "docs"))
     path = write_training_order(docs, length=16, out_dir=str(tmp_path / "shards"), shard_bytes=4096)
     kind = record_type(16)
-    files = sorted(glob.glob(f"{path}/shard=*/part-*"), key=lambda f: int(f.split("shard=")[1].split("/")[0]))
+    files = sorted(glob.glob(f"{path}/kind=tokens/shard=*/part-*"), key=lambda f: int(f.split("shard=")[1].split("/")[0]))
     records = np.concatenate([np.fromfile(f, kind) for f in files])
     assert len(files) > 5 and set(records["end"]) == {10}
     encoding = tokenizer(read_vocabulary(default_vocabulary()))
@@ -37,6 +37,15 @@ def test_shards_hold_all_texts(spark, tmp_path):
     index = read_training_order(docs, path, length=16).orderBy("slot").collect()
     assert [r.slot for r in index] == list(range(len(records)))
     assert [r.doc_id for r in index] == records["doc_id"].tolist()
+    sizes = {r.doc_id: len(encoding.encode_ordinary(r.text or "")) + 1 for r in docs.where("doc_id is not null").collect()}
+    begun = Counter(d for r in index for d, start in zip(r.doc_ids, r.starts) if start >= 0)
+    assert begun == Counter(-1 if r.doc_id is None else r.doc_id for r in docs.collect())
+    for r in index:
+        assert r.doc_ids[0] == r.doc_id and r.starts == sorted(r.starts) and r.starts[-1] < r.n_tokens
+        ends = [*r.starts[1:], r.n_tokens]
+        closed = [end - 1 for end in ends if end > 0 and records["tokens"][r.slot][end - 1] == encoding.n_vocab]
+        assert closed == [e - 1 for e in ends[:-1]] + [r.n_tokens - 1] * (len(closed) == len(ends))
+        assert all(end - start <= sizes.get(d, 1 << 40) for d, start, end in zip(r.doc_ids, r.starts, ends))
     for r in records[:200]:
         start = encoding.decode([t for t in r["tokens"][: r["n_tokens"]].tolist()[:1] if t < encoding.n_vocab])
         assert r["doc_id"] == -1 or any(start.strip("�") in (x.text or "") for x in docs.where(f"doc_id = {r['doc_id']}").collect()[:1])
