@@ -24,6 +24,13 @@ def spare_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for results that take much more room than their input."""
+    for batch in batches:
+        for row in range(0, len(batch), rows):
+            yield batch.slice(row, rows)
+
+
 def with_computed(
     df: DataFrame, keep: Sequence[str], column: str, fields: str, compute: Callable[[pa.Array], Sequence]
 ) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.llm.batches import quoted, spare_name, written
+from linetally.llm.batches import in_slices, quoted, spare_name, written
 from linetally.llm.components import connected_components
 from linetally.llm.words import hashed_words, joined_ranges, mixed, span_hashes
 
@@ -74,7 +74,7 @@ def frequent_buckets(texts: DataFrame, size: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(BUCKETS, np.int64)
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [*shingle_sets(batch.column(0), size)]
             sums += np.bincount((np.concatenate(sets) >> BUCKET_SHIFT).astype(np.int64), minlength=BUCKETS) if sets else 0
         held = np.flatnonzero(sums)
@@ -154,14 +154,14 @@ def join_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     frequent = frequent_buckets(texts.select("_text"), size)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [(span_hashes(grams, np.array([0]), np.array([len(grams)]))[0], len(grams)) for grams in shingle_sets(batch.column(1), size)]
             names, counts = np.array(sets, np.uint64).reshape(-1, 2).view(np.int64).T
             columns = [batch.column(0), batch.column(2), pa.array(np.ascontiguousarray(names)), pa.array(np.ascontiguousarray(counts))]
             yield pa.RecordBatch.from_arrays(columns, names=["_row", "_key", "set", "n"])
 
     def cut_in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets, parts = [], [np.zeros(0, np.uint64)]
             for grams in shingle_sets(batch.column(0), size):
                 sets.append(span_hashes(grams, np.array([0]), np.array([len(grams)]))[0])
@@ -184,7 +184,7 @@ def join_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     members = sized.join(classes, sized.node == classes.set).select("_row", "set", "members", "component", "cells")
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = pa.array([x.tobytes() for x in shingle_sets(batch.column(0), size)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], sets], names=["set", "members", "component", "cells", "grams"])
 

@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 SLICE_ROWS = 1024
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -38,7 +38,7 @@ def _known_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = _known_powers(1 << max(20, int(size).bit_length()))
+    up, down = _known_powers(1 << max(18, int(size).bit_length()))
     return up[:size], down[:size]
 
 
