@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from linetally.operators import count_by, first_per_key, keep_matching, number_rows, parse_records
-from linetally.plans import record_jobs, table_jobs, text_jobs
+from linetally.plans import record_jobs, rule_jobs, table_jobs, text_jobs
 from linetally.plans.common import layout, record_lines
 from linetally.sources import read_lines, read_table
 
@@ -65,3 +65,9 @@ def test_global_numbering_windows_only_partition_counts(spark, sf0001):
     window_lines = [line for line in text.splitlines() if "Window [" in line]
     assert window_lines and all("_n" in line for line in window_lines)
     assert "BroadcastHashJoin" in text
+
+
+def test_first_lines_of_key_sets_are_found_without_sorting_lines_per_key_set(spark, sf0001):
+    text = plan(rule_jobs.key_set_first_records(spark, sf0001))
+    assert "HashAggregate" in text
+    assert "SortAggregate" not in text
