@@ -9,7 +9,8 @@ all sets at once and leaves a subtree when no set can still overlap enough with
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from linetally.llm.words import hashed_words, joined_ranges, mixed, span_hashes
 
 SHINGLE_WORDS = 3
 CELL_SETS = 512
+PART_TURNS = 2
+PIECE_GRAMS = 1 << 18
 BUCKETS = 1 << 18
 BUCKET_SHIFT = np.uint64(64 - 18)
 
@@ -110,6 +113,7 @@ def prefix_tree_overlaps(sets: Sequence[np.ndarray], others: Sequence[np.ndarray
     rank[np.argsort(-counts, kind="stable")] = np.arange(len(grams))  # frequent n-grams first: long shared beginnings
     place = rank[place]
     held, owner = place[: other_sizes.sum()], np.repeat(np.arange(len(others)), other_sizes)
+    piece = PIECE_GRAMS // len(others) + 1  # n-grams looked up at once: every set may hold each of them
     order = np.argsort(held, kind="stable")
     owner, begins = owner[order], np.searchsorted(held[order], np.arange(len(grams) + 1))
     paths = [np.sort(x) for x in np.split(place[other_sizes.sum() :], np.cumsum(sizes)[:-1])]
@@ -127,7 +131,10 @@ def prefix_tree_overlaps(sets: Sequence[np.ndarray], others: Sequence[np.ndarray
         low, high, depth, overlap = nodes.pop()
         end = sizes[low] if high - low == 1 else shared[low + 1 : high].min()
         step = paths[low][depth:end]
-        overlap = overlap + np.bincount(owner[joined_ranges(begins[step], begins[step + 1] - begins[step])], minlength=len(others))
+        overlap = overlap.copy()
+        for at in range(0, len(step), piece):
+            some = step[at : at + piece]
+            overlap += np.bincount(owner[joined_ranges(begins[some], begins[some + 1] - begins[some])], minlength=len(others))
         most = overlap + np.minimum(sizes[low:high].max() - end, other_sizes - overlap)
         if not np.any((100 + percent) * most >= percent * (sizes[low:high].min() + other_sizes)):
             continue
@@ -160,36 +167,39 @@ def join_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
             columns = [batch.column(0), batch.column(2), pa.array(np.ascontiguousarray(names)), pa.array(np.ascontiguousarray(counts))]
             yield pa.RecordBatch.from_arrays(columns, names=["_row", "_key", "set", "n"])
 
-    def cut_in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            sets, parts = [], [np.zeros(0, np.uint64)]
-            for grams in shingle_sets(batch.column(0), size):
-                sets.append(span_hashes(grams, np.array([0]), np.array([len(grams)]))[0])
-                parts.append(_signatures(grams, grams[~frequent[grams >> BUCKET_SHIFT]], percent, _levels(percent, len(grams) * 100 // percent)))
-            lengths = np.cumsum([len(x) for x in parts]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(lengths), pa.array(np.concatenate(parts).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.array(sets, np.uint64).view(np.int64)), lists], names=["set", "parts"])
+    def cut_in_parts(turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in in_slices(batches):
+                sets, parts = [], [np.zeros(0, np.uint64)]
+                for grams in shingle_sets(batch.column(0), size):
+                    sets.append(span_hashes(grams, np.array([0]), np.array([len(grams)]))[0])
+                    found = _signatures(grams, grams[~frequent[grams >> BUCKET_SHIFT]], percent, _levels(percent, len(grams) * 100 // percent))
+                    parts.append(found[found % np.uint64(PART_TURNS) == turn])
+                lengths = np.cumsum([len(x) for x in parts]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(lengths), pa.array(np.concatenate(parts).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.array(sets, np.uint64).view(np.int64)), lists], names=["set", "parts"])
+
+        return cut
 
     key_type = texts.schema["_key"].dataType.simpleString()
     described = written(texts.mapInArrow(describe, f"_row long, _key {key_type}, set long, n long"), "n-gram-sets")
     classes = described.where("n > 0").groupBy("set").agg(F.min("_key").alias("least"), F.count("*").alias("members"), F.min("_row").alias("_row"))
 
-    # The parts are by far the most rows here. They are shuffled and read a single time.
-    parts = texts.select("_text").mapInArrow(cut_in_parts, "set long, parts array<long>").select("set", F.explode("parts").alias("part"))
-    met = parts.repartition("part").sortWithinPartitions("part", "set").mapInArrow(sets_that_meet, "a long, b long")
-    groups = connected_components(met)
+    # The parts are by far the most rows here. Each is shuffled and read a single time, and in turns:
+    # the shuffle files of one turn are gone before the next, so the disk holds only a share of them.
+    met = []
+    for turn in range(PART_TURNS):
+        parts = texts.select("_text").mapInArrow(cut_in_parts(turn), "set long, parts array<long>").select("set", F.explode("parts").alias("part"))
+        links = parts.repartition("part").sortWithinPartitions("part", "set").mapInArrow(sets_that_meet, "a long, b long")
+        met.append(written(links, "sets-that-meet"))
+    groups = connected_components(reduce(DataFrame.unionByName, met))
 
     # A group above the cell size is compared cell by cell, so that no task holds all of it.
     sized = written(groups.join(groups.groupBy("component").agg(F.ceil(F.count("*") / CELL_SETS).alias("cells")), "component"), "groups")
     members = sized.join(classes, sized.node == classes.set).select("_row", "set", "members", "component", "cells")
 
-    def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            sets = pa.array([x.tobytes() for x in shingle_sets(batch.column(0), size)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], sets], names=["set", "members", "component", "cells", "grams"])
-
-    sets = texts.select("_row", "_text").join(members, "_row").select("_text", "set", "members", "component", "cells")
-    sets = sets.mapInArrow(rebuild, "set long, members long, component long, cells long, grams binary").dropDuplicates(["set"])
+    # Texts move, not their n-grams, which take more room. Equal rows lie together after the join.
+    sets = texts.select("_row", "_text").join(members, "_row").dropDuplicates(["_row"]).select("_text", "set", "members", "component", "cells")
     own = F.pmod("set", F.col("cells"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("cells") - 1))
     placed = (
@@ -205,7 +215,7 @@ def join_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
         table = table.sort_by([("cell", "ascending"), ("side", "ascending"), ("set", "ascending")]).combine_chunks()
         cell, side = table["cell"].to_numpy(), table["side"].to_numpy()
         ids, weight = table["set"].to_numpy(), table["members"].to_numpy()
-        grams = [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
+        grams = [x for chunk in table["_text"].chunks for x in shingle_sets(chunk, size)]
         root, links = ids.copy(), np.zeros(len(ids), np.int64)
         edges = np.concatenate([[0], np.flatnonzero(np.diff(cell)) + 1, [len(cell)]])
         for a, b in zip(edges, edges[1:]):
