@@ -67,7 +67,24 @@ def test_global_numbering_windows_only_partition_counts(spark, sf0001):
     assert "BroadcastHashJoin" in text
 
 
-def test_first_lines_of_key_sets_are_found_without_sorting_lines_per_key_set(spark, sf0001):
-    text = plan(rule_jobs.key_set_first_records(spark, sf0001))
-    assert "HashAggregate" in text
-    assert "SortAggregate" not in text
+def test_first_lines_of_key_sets_are_found_without_sorting_lines_per_key_set(spark, scratch):
+    lines = [("f2", 1, "a,x"), ("f1", 2, "a,x"), ("f1", 2, "a,x"), ("f1", 10, ",x"), ("f1", 3, None), ("f1", 4, ",")]
+    spark.createDataFrame(lines, "file_name string, line_no long, value string").write.parquet(f"{scratch}/record_lines.parquet")
+    spark.createDataFrame([("L", 0, "p"), ("L", 1, "q")], "list_name string, pos int, field_name string").write.parquet(f"{scratch}/field_lists.parquet")
+    keys = [(1, "L", 0, "q"), (2, "L", 0, "Q"), (2, "L", 1, "p"), (3, "L", 0, "none")]
+    spark.createDataFrame(keys, "key_set_id long, list_name string, pos int, field_name string").write.parquet(f"{scratch}/key_sets.parquet")
+    first = rule_jobs.key_set_first_records(spark, scratch)
+    assert "HashAggregate" in plan(first)
+    assert "SortAggregate" not in plan(first)
+    assert sorted(map(repr, map(tuple, first.collect()))) == sorted(
+        map(
+            repr,
+            [
+                (1, ["x"], "f1", 2, "a,x"),
+                (1, [None], "f1", 3, None),
+                (2, ["x", "a"], "f1", 2, "a,x"),
+                (2, ["x", ""], "f1", 10, ",x"),
+                (2, [None, None], "f1", 3, None),
+            ],
+        )
+    )
