@@ -8,7 +8,9 @@ items of many, and pack them in the same way, until one task has them all or not
 from __future__ import annotations
 
 import os
+import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -18,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from linetally.llm.batches import quoted, written
 from linetally.llm.tokens import read_vocabulary
-from linetally.llm.words import joined_ranges, text_slices
+from linetally.llm.words import WHITE_SPACE, joined_ranges, text_slices
 
 SEQUENCE_TOKENS = 4096
 SPARE_TOKENS = 8
@@ -30,9 +33,23 @@ HELD_BYTES = 128 << 20
 MERGED_BINS = 50_000
 KNOWN_WORDS = 1 << 20
 
-_END = b"\xff"  # never part of UTF-8
+# Repeated words are looked up once for each slice of texts, so larger slices ask less often.
+TEXT_SLICE = 4 << 20
+TEXT_SLICE_ROWS = 1 << 16
+
+_SPACE = np.isin(np.arange(256), list(WHITE_SPACE))
 _LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz"))
 _SYMBOL = np.array([33 <= c < 127 and not chr(c).isalnum() and chr(c) != "'" for c in range(256)])
+# Small Latin, Greek and Cyrillic letters, which folding leaves as they are.
+_SMALL = "".join(chr(c) for first, last in ("az", "ßö", "øÿ", "αω", "аџ") for c in range(ord(first), ord(last) + 1))
+_PLAIN = re.compile(f"[{_SMALL}]+")
+
+
+def _byte_letters() -> str:
+    """The letter by which a byte-level vocabulary writes each byte: its own one if that can be printed."""
+    letters = sorted(ByteLevel.alphabet())
+    others = iter([c for c in letters if ord(c) > 255])
+    return "".join(chr(b) if chr(b) in letters else next(others) for b in range(256))
 
 
 def default_tokenizer() -> str:
@@ -63,29 +80,63 @@ class WordTokenizer:
 
     def __init__(self, content: bytes, end_id: int):
         self._tokenizer, self._end_id = Tokenizer.from_str(content.decode()), end_id
+        self._model, self._letters = self._tokenizer.model, _byte_letters()
+        # Tokenizers that change or cut words of small letters get every word themselves.
+        self._has_plain = all(self._plain_ids(w.encode()) == self._tokenizer.encode(w, add_special_tokens=False).ids for w in [_SMALL, *_SMALL])
         self._forget()
 
     def _forget(self) -> None:
         self._numbers, self._ids, self._first = _Numbers(), array("I", [self._end_id]), array("q", [0, 1])
-        self._numbers[_END] = 0
+        self._numbers[b""] = 0  # the end of a text
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """First row, bounds of each row's tokens, and the tokens of consecutive rows; NULL is empty."""
-        for row, bounds, data in text_slices(column):
-            whole, cuts = data.tobytes(), np.zeros(0, np.int64)
-            if b"<|" not in whole:
-                data = np.frombuffer(whole.lower(), np.uint8)
-                cuts = np.flatnonzero(_LETTER[data[:-1]] & _SYMBOL[data[1:]]) + 1
-            ends = np.tile(np.frombuffer(b" " + _END + b" ", np.uint8), len(bounds) - 1)
-            places = np.concatenate([cuts, np.repeat(bounds[1:], 3)])
-            words = np.insert(data, places, np.concatenate([np.full(len(cuts), 32, np.uint8), ends])).tobytes().split()
-            yield row, *self._tokens(np.fromiter(map(self._numbers.__getitem__, words), np.int64, len(words)))
+        for row, bounds, data in text_slices(column, TEXT_SLICE, TEXT_SLICE_ROWS):
+            words, ends = self._words(bounds, data)
+            found = words.dictionary_encode()
+            distinct = found.dictionary.to_numpy(zero_copy_only=False)
+            numbers = np.fromiter(map(self._numbers.__getitem__, distinct), np.int64, len(distinct))
+            yield row, *self._tokens(np.insert(numbers[found.indices.to_numpy()], ends, 0))
             if len(self._numbers) > KNOWN_WORDS:
                 self._forget()
 
+    def _words(self, bounds: np.ndarray, data: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The parts of all texts, and how many there are up to the end of each text."""
+        whole = data.tobytes()
+        folded = np.frombuffer(whole.lower(), np.uint8)
+        cuts = _LETTER[folded[:-1]] & _SYMBOL[folded[1:]]
+        if b"<|" in whole:
+            opened = np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|")))
+            kept = np.zeros(len(bounds) - 1, bool)
+            kept[np.searchsorted(bounds, opened, "right") - 1] = True
+            kept = np.repeat(kept, np.diff(bounds))
+            folded = np.where(kept, data, folded)
+            cuts &= ~kept[1:]
+        inside = ~_SPACE[folded]
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1] | cuts
+        edges = bounds[bounds < len(data)]
+        begins[edges] = inside[edges]
+        letters = folded[inside]
+        starts = np.append(np.flatnonzero(begins[inside]), len(letters)).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(letters)])
+        return words, np.searchsorted(np.flatnonzero(begins), bounds[1:])
+
+    def _plain_ids(self, word: bytes) -> list[int]:
+        return [t.id for t in self._model.tokenize(charmap_decode(word, "strict", self._letters)[0])]
+
+    def _new_ids(self) -> Iterator[list[int]]:
+        """The tokens of each new word. Those of small letters go straight to the model, which is much faster."""
+        words = [w.decode() for w in self._numbers.new]
+        plain = [self._has_plain and _PLAIN.fullmatch(w) is not None for w in words]
+        others = [w for w, p in zip(words, plain) if not p]
+        encoded = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        for word, is_plain in zip(self._numbers.new, plain):
+            yield self._plain_ids(word) if is_plain else next(encoded).ids
+
     def _tokens(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        for found in self._tokenizer.encode_batch_fast([w.decode() for w in self._numbers.new], add_special_tokens=False):
-            self._ids.extend(found.ids)
+        for ids in self._new_ids():
+            self._ids.extend(ids)
             self._first.append(len(self._ids))
         self._numbers.new.clear()
         first = np.frombuffer(self._first, np.int64)

@@ -84,7 +84,9 @@ class Words:
         return np.arange(len(rows)) - begins[rows] + self.first[:-1][rows], rows
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(
+    column: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Consecutive rows of a string column as (first row, row bounds, bytes); NULL is empty."""
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
@@ -93,8 +95,8 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(column):
-        end = int(np.searchsorted(bounds, bounds[row] + SLICE_BYTES, "right")) - 1
-        end = min(max(end, row + 1), row + SLICE_ROWS, len(column))
+        end = int(np.searchsorted(bounds, bounds[row] + max_bytes, "right")) - 1
+        end = min(max(end, row + 1), row + max_rows, len(column))
         yield row, bounds[row : end + 1] - bounds[row], data[bounds[row] : bounds[end]]
         row = end
 

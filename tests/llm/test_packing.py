@@ -7,10 +7,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from linetally.llm import packing
-from linetally.llm.packing import best_fit, default_tokenizer, pack_texts, packed_sequences, word_tokenizer
+from linetally.llm.packing import WordTokenizer, best_fit, default_tokenizer, pack_texts, packed_sequences, word_tokenizer
 from linetally.llm.tokens import read_vocabulary
 from tests.llm.texts import SCHEMA, documents
 
@@ -31,6 +31,45 @@ def test_tokens_equal_those_of_whole_texts(plain, texts):
     assert found == [[*plain.encode(t, add_special_tokens=False).ids, 1] for t in texts]
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text("abefhinrstßéÿαςωайџ", min_size=1), max_size=20))
+def test_words_of_small_letters_get_the_same_tokens(plain, words):
+    encoder = word_tokenizer(read_vocabulary(default_tokenizer()), 1)
+    [(_, _, tokens)] = encoder.encode(pa.array([" ".join(words)]))
+    assert tokens.tolist() == [*plain.encode(" ".join(words), add_special_tokens=False).ids, 1]
+
+
+class Asked:
+    """A tokenizer that notes which words it is asked for."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.words = tokenizer, []
+
+    def encode_batch_fast(self, words, **options):
+        self.words += words
+        return self.tokenizer.encode_batch_fast(words, **options)
+
+
+def test_only_words_that_may_change_are_normalised(plain):
+    encoder = WordTokenizer(read_vocabulary(default_tokenizer()), 1)
+    encoder._tokenizer = asked = Asked(plain)
+    # Made-up texts; "<|x|>" only looks like a control token.
+    texts = ["The bear, der Bär, медведь. Don't", "a <|x|> The"]
+    found = [tokens[a:b].tolist() for _, bounds, tokens in encoder.encode(pa.array(texts)) for a, b in zip(bounds, bounds[1:])]
+    assert found == [[*plain.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    assert sorted(asked.words) == sorted([",", "медведь.", "don't", "<|x|>", "The"])
+
+
+def test_tokenizers_that_change_small_letters():
+    letters = {c: i for i, c in enumerate(["?", *"abcdefghijklmnopqrstuvwxyz"], 2)}
+    tokenizer = Tokenizer(models.WordPiece(letters | {f"##{c}": i + 30 for c, i in letters.items()}, unk_token="?"))
+    tokenizer.normalizer, tokenizer.pre_tokenizer = normalizers.BertNormalizer(), pre_tokenizers.BertPreTokenizer()
+    text = "Un été à la mer"
+    [(_, _, tokens)] = WordTokenizer(tokenizer.to_str().encode(), 1).encode(pa.array([text]))
+    assert tokens.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    assert letters["?"] not in tokens
+
+
 @given(st.lists(st.integers(1, 50), max_size=60))
 def test_best_fit_fills_bins_without_gaps(sizes):
     bins, offsets, fill = best_fit(np.array(sizes, np.int64), 50)
